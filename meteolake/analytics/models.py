@@ -10,6 +10,7 @@ import math
 from datetime import date
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -166,7 +167,7 @@ def cluster_station_climates(climates: DataFrame, k: int = CLIMATE_TYPES) -> Dat
 
     features = (standardized(name, *scale) for name, scale in zip(CLIMATE_FEATURES, scales))
     points = checkpoint(
-        climates.withColumn("features", F.array(*features))
+        climates.withColumn("features", array_to_vector(F.array(*features)))
         .repartition(math.ceil(n_stations / _STATIONS_PER_TASK) + 1, "base")
         .sortWithinPartitions("base")
     )

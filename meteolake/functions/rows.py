@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 def arrival(landed_at: Column, source_id: Column, position: Column | None = None) -> Column:
     """A line's place in the order of arrival. See `schemas.ARRIVAL`."""
-    return F.struct(
-        landed_at.alias("landed_at"),
-        source_id.cast("bigint").alias("source_id"),
-        (F.lit(0) if position is None else position).cast("bigint").alias("position"),
+    place = F.lit(0) if position is None else position
+    return F.named_struct(
+        *(F.lit("landed_at"), landed_at),
+        *(F.lit("source_id"), source_id.cast("bigint")),
+        *(F.lit("position"), place.cast("bigint")),
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from meteolake.functions import dates, weather
 from meteolake.functions.numbers import normalized
+from meteolake.functions.rows import computed_once
 from meteolake.schemas import CLOCK_COLUMNS, FEED_TIME_ZONE, WIND_COLUMNS
 
 _PERIOD_PARSERS = {"day": dates.parse_day, "month": dates.parse_month}
@@ -84,4 +85,5 @@ def drop_empty_records(
     keep = F.coalesce(*values).isNotNull()
     for name in key:
         keep &= F.col(name).isNotNull()
-    return rows.where(keep)
+    # From a plain filter over n computed columns, Catalyst would infer 2**n constraints.
+    return rows.withColumn("_keep", computed_once(keep)).where("_keep").drop("_keep")

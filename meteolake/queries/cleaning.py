@@ -88,11 +88,11 @@ def reduce_period_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily records that a collection would land, with their url. Nothing is written."""
+    """The daily records that a collection would land. Nothing is written."""
     responses = Captures(spark, data_dir).read(API_RESPONSES)
     parsed = payloads.parse_responses(responses.where(F.col("dataset") == DAILY.name))
     records = payloads.clean_observations(payloads.station_year_files(parsed), DAILY)
-    return records.drop("extra", ARRIVAL)
+    return records.drop("extra", "url", ARRIVAL)
 
 
 def resolve_province_codes(spark: SparkSession, data_dir: str) -> DataFrame:

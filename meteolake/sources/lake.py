@@ -64,9 +64,10 @@ def declared_columns(scan: DataFrame, dataset: Dataset, *more: Column) -> DataFr
             return F.when(matches(text, NUMBER + r"(?:[eE][+-]?[0-9]+)?"), text.try_cast("double"))
         return text
 
-    fields = (field(name).alias(name) for name in dataset.fields)
+    # As with `computed_once`, the generator keeps later filters from repeating the lookups.
+    fields = F.inline(F.array(F.struct(*(field(name).alias(name) for name in dataset.fields))))
     readable = scan.where(F.col("record").isNotNull())
-    return readable.select(*folder_columns(dataset).values(), *fields, *more)
+    return readable.select(*folder_columns(dataset).values(), fields, *more)
 
 
 def unreadable_lines(scan: DataFrame) -> DataFrame:
