@@ -1,7 +1,7 @@
 WITH steps AS (
     SELECT
         municipio, fecha, elaborado, temperatura_maxima AS tmax,
-        tmax - lag(tmax) OVER (PARTITION BY municipio, fecha ORDER BY elaborado) AS step
+        tmax::BIGINT - lag(tmax) OVER (PARTITION BY municipio, fecha ORDER BY elaborado) AS step
     FROM {{load_forecasts}}
     WHERE temperatura_maxima IS NOT NULL
 )
@@ -10,7 +10,7 @@ SELECT
     first(tmax ORDER BY elaborado) AS first_tmax,
     last(tmax ORDER BY elaborado) AS last_tmax,
     count(*) FILTER (step <> 0) AS n_changes,
-    first(step ORDER BY abs(step) DESC NULLS LAST, elaborado) AS largest_step,
+    first(try_cast(step AS INT) ORDER BY abs(step) DESC NULLS LAST, elaborado) AS largest_step,
     first(elaborado ORDER BY abs(step) DESC NULLS LAST, elaborado) AS largest_step_at
 FROM steps
 GROUP BY municipio, fecha

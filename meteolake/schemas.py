@@ -17,6 +17,7 @@ FEED_TIME_ZONE = "Europe/Madrid"
 LOOKBACK_DAYS = 10
 OUTLOOK_DAYS = 7
 MUNICIPALITY_CODE_LENGTH = 5
+CODE_LENGTHS = {"provincia": 2, "municipio": MUNICIPALITY_CODE_LENGTH}
 
 # Every raw line carries its place in the order of arrival: when it landed, the id of the line,
 # response or document that brought it, and its position there. Merges pick winners by it.

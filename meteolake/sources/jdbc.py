@@ -38,8 +38,8 @@ class Database:
         if mode not in _SAVE_MODES:
             raise ValueError(f"mode must be one of {sorted(_SAVE_MODES)}, not {mode!r}")
         writer = rows.write.options(batchsize=self.batch_size, numPartitions=self.connections)
-        if text_lengths:
-            declared = ", ".join(f"{name} VARCHAR({n})" for name, n in text_lengths.items())
+        if lengths := {name: n for name, n in (text_lengths or {}).items() if name in rows.columns}:
+            declared = ", ".join(f"{name} VARCHAR({n})" for name, n in lengths.items())
             writer = writer.option("createTableColumnTypes", declared)
         writer.jdbc(self.url, table, _SAVE_MODES[mode], dict(self.properties))
 

@@ -205,7 +205,7 @@ def read_raw_stations(folder):
 def discover_dataset(folder):
     values, partitions = defaultdict(list), set()
     for path, objects in lake_files(folder).items():
-        dataset, *folders, _ = path.split("/")
+        dataset, *folders = path.rsplit("/", 1)[0].split("/")
         for pairs in objects if path.endswith(".json.gz") else []:
             partitions |= {(dataset, name.split("=")[0]) for name in folders if "=" in name}
             for key, value in pairs:

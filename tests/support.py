@@ -1,4 +1,4 @@
-"""Comparing results, and opening captured tables in DuckDB."""
+"""Building small tables, comparing results, and opening captured tables in DuckDB."""
 
 import math
 from datetime import datetime, timezone
@@ -7,8 +7,12 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from meteolake.queries.definitions import definition
+from meteolake.schemas import ddl_of
+from meteolake.sources.captures import CAPTURE_OF
 
 
 def connect(folder):
@@ -38,6 +42,29 @@ def tuples(rows, *columns):
     return sorted(picked, key=lambda row: [_sortable(value) for value in row])
 
 
+def table_of(spark, schema, rows):
+    """A DataFrame from dicts, in which absent columns are null, or from tuples."""
+    struct = StructType.fromDDL(schema if isinstance(schema, str) else ddl_of(schema.types))
+    named = [row if isinstance(row, dict) else dict(zip(struct.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
+
+
+def captured_rows(spark, capture, rows):
+    """Rows of a captured table that arrived in the given order, unless they say otherwise."""
+    moment = utc("2024-03-31")
+    numbered = [{capture.id: n, capture.time: moment, **row} for n, row in enumerate(rows)]
+    return table_of(spark, capture.schema, numbered)
+
+
+def lines_of(spark, dataset, rows):
+    capture = CAPTURE_OF[dataset]
+    return capture.as_lines(captured_rows(spark, capture, rows))
+
+
+def plan_of(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def utc(text):
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
 
