@@ -85,26 +85,34 @@ def station_outages(daily: DataFrame) -> DataFrame:
 
 
 def observation_revisions(lines: DataFrame, stations: DataFrame) -> DataFrame:
-    """The station-days whose decoded values changed from one landed line to the next."""
-    usable = curate.of_known_stations(curate.usable_history(lines, DAILY), stations)
-    versions = curate.decode_measures(usable, DIAS).select(
-        *DIAS.key, ARRIVAL, F.struct(*DIAS.measures).alias("measures")
+    """The station-days whose decoded values changed from one landed line to the next.
+
+    Most landings repeat the text of the last, so lines are decoded only where the text differs.
+    """
+    versions = curate.usable_history(lines, DAILY).select(
+        *DIAS.key, ARRIVAL, F.struct(*DIAS.measures).alias("raw")
     )
-    linked = with_previous(versions, DIAS.key, ARRIVAL, ["measures"], has_hot_key(lines, DIAS.key))
-    is_change = F.col("previous.measures") != F.col("measures")
+    linked = with_previous(versions, DIAS.key, ARRIVAL, ["raw"], has_hot_key(lines, DIAS.key))
+    both = F.transform(
+        F.array("previous.raw", "raw"),
+        lambda raw: F.struct(*(curate.decode(DIAS, name, raw[name]) for name in DIAS.measures)),
+    )
+    is_change = F.when(F.col("previous.raw") != F.col("raw"), F.size(F.array_distinct(both)) > 1)
     landed_at = F.col(f"{ARRIVAL}.landed_at")
-    return (
-        linked.groupBy(*DIAS.key)
+    revised = (
+        linked.withColumn("changed_at", F.when(is_change, landed_at))
+        .groupBy(*DIAS.key)
         .agg(
             F.count("*").alias("n_lines"),
-            F.count_if(is_change).alias("n_changes"),
+            F.count("changed_at").alias("n_changes"),
             F.min(landed_at).alias("first_landed_at"),
-            F.max(F.when(is_change, landed_at)).alias("last_change_at"),
-            F.min_by("measures.tmed", ARRIVAL).alias("first_tmed"),
-            F.max_by("measures.tmed", ARRIVAL).alias("last_tmed"),
+            F.max("changed_at").alias("last_change_at"),
+            curate.decode(DIAS, "tmed", F.min_by("raw.tmed", ARRIVAL)).alias("first_tmed"),
+            curate.decode(DIAS, "tmed", F.max_by("raw.tmed", ARRIVAL)).alias("last_tmed"),
         )
         .where(F.col("n_changes") > 0)
     )
+    return curate.of_known_stations(revised, stations)
 
 
 def reconcile_monthly_with_daily(monthly: DataFrame, daily: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from meteolake.functions.numbers import number, plain_number
-from meteolake.functions.text import matches
+from meteolake.functions.text import PADDING, matches
 
 # Tokens with a known meaning, and the values that stand for them in the curated tables.
 SEVERAL_TIMES_TOKEN, SEVERAL_TIMES = "varias", -1.0
@@ -17,12 +17,14 @@ ACCUMULATED_TOKEN = "Acum"
 NO_DATA_TOKEN = "nodato"
 
 WET_DAY_MM = 0.1
+_CLOCK = PADDING + r"[+-]?+[0-9]++(?:[:.][0-9]++)?+" + PADDING
 _KMH_PER_METRE_PER_SECOND = Decimal("3.6")
 
 
 def clock_time(text: Column) -> Column:
     """`14:30` as 14.30 (not fractional hours), a bare hour as itself, `Varias` as -1."""
-    reading = number(F.replace(text, F.lit(":"), F.lit(".")), "decimal(4,2)").cast("double")
+    pointed = F.replace(text, F.lit(":"), F.lit("."))
+    reading = F.when(matches(text, _CLOCK), pointed.try_cast("decimal(4,2)").cast("double"))
     return F.coalesce(reading, F.when(F.lower(text) == SEVERAL_TIMES_TOKEN, SEVERAL_TIMES))
 
 

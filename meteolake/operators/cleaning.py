@@ -86,4 +86,5 @@ def drop_empty_records(
     for name in key:
         keep &= F.col(name).isNotNull()
     # From a plain filter over n computed columns, Catalyst would infer 2**n constraints.
-    return rows.withColumn("_keep", computed_once(keep)).where("_keep").drop("_keep")
+    flagged = rows.withColumn("_keep", keep).withColumn("_keep", computed_once(F.col("_keep")))
+    return flagged.where("_keep").drop("_keep")

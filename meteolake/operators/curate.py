@@ -46,12 +46,14 @@ _DECODER_BY_NAME = {
 }
 
 
+def decode(table: TableSpec, name: str, raw: Column) -> Column:
+    """Raw text as a value of the table's measure `name`, or null."""
+    return _DECODER_BY_NAME.get(name, _DECODER_BY_TYPE[table.types[name]])(raw)
+
+
 @cache
 def _decoders(table: TableSpec) -> Mapping[str, Column]:
-    return {
-        name: _DECODER_BY_NAME.get(name, _DECODER_BY_TYPE[table.types[name]])(F.col(name))
-        for name in table.measures
-    }
+    return {name: decode(table, name, F.col(name)) for name in table.measures}
 
 
 @cache

@@ -30,10 +30,13 @@ def reload_years(
     return sorted(set(range(first_year, as_of.year + 1)) - closed)
 
 
-def lookback_cutoff(stored: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> date | None:
-    """The day that lies `lookback_days` before the newest stored issue, if there is one."""
-    (newest_day,) = stored.agg(issue_date(F.max("elaborado"))).first()
-    return newest_day and newest_day - timedelta(days=lookback_days)
+def newest_issue_date(forecasts: DataFrame) -> date | None:
+    return forecasts.agg(issue_date(F.max("elaborado"))).first()[0]
+
+
+def lookback_cutoff(newest_issue: date | None, lookback_days: int = LOOKBACK_DAYS) -> date | None:
+    """The day from which issues are read again. With nothing stored there is no limit."""
+    return newest_issue and newest_issue - timedelta(days=lookback_days)
 
 
 def issued_after(issue_text: Column, cutoff: Column) -> Column:

@@ -10,7 +10,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteolake.operators import curate
@@ -33,6 +33,10 @@ class LoadReport:
     n_quarantined: int
 
 
+def _misfits() -> Column:
+    return F.sum(MISFITS).alias(MISFITS)
+
+
 def _load(
     warehouse: Warehouse, spec: TableSpec, merge: Callable[[Table], Written], rejects: DataFrame
 ) -> LoadReport:
@@ -41,7 +45,7 @@ def _load(
         lambda: merge(warehouse.table(spec)),
         lambda: warehouse.quarantine(spec.name, rejects),
     )
-    report = LoadReport(spec.name, written.n_rows, written.totals.get(MISFITS, 0), n_quarantined)
+    report = LoadReport(spec.name, written.n_rows, written.observed.get(MISFITS, 0), n_quarantined)
     log.info("%s", report)
     return report
 
@@ -62,7 +66,7 @@ def load_history(
 
     def merge(table: Table) -> Written:
         rows = curate.curate_history(lines, stations, dataset, count_misfits=True)
-        return table.upsert(rows, known_unique=True, totals=[MISFITS], notes=notes)
+        return table.upsert(rows, known_unique=True, observe=[_misfits()], notes=notes)
 
     return _load(warehouse, dataset.table, merge, curate.history_rejects(lines, stations, dataset))
 
@@ -80,12 +84,14 @@ def backfill_history(warehouse: Warehouse, dataset: Dataset, lines: DataFrame) -
     return repairs.drop(ARRIVAL)
 
 
-def load_forecasts(warehouse: Warehouse, lines: DataFrame) -> LoadReport:
+def load_forecasts(
+    warehouse: Warehouse, lines: DataFrame, notes: Notes | None = None
+) -> LoadReport:
     """Add the forecasts that are not stored yet. What was once issued never changes."""
 
     def merge(table: Table) -> Written:
         rows = curate.curate_forecasts(lines, count_misfits=True)
-        return table.insert_new(rows, known_unique=True, totals=[MISFITS])
+        return table.insert_new(rows, known_unique=True, observe=[_misfits()], notes=notes)
 
     return _load(warehouse, PREDICCION, merge, curate.forecast_rejects(lines))
 

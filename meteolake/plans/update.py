@@ -73,11 +73,24 @@ def _select_history(
     return lines, {"as_of": as_of.isoformat(), "years": years}
 
 
-def _select_forecasts(warehouse: Warehouse, source: RawSource, options: UpdateOptions) -> DataFrame:
+def _select_forecasts(
+    warehouse: Warehouse, source: RawSource, options: UpdateOptions
+) -> tuple[DataFrame, Notes]:
+    """The lines to load, and a note of the newest stored issue for the table's commit.
+
+    With that note, the next run looks for a newer issue only in the partitions changed since.
+    """
     if options.full_reload:
-        return source.lines(FORECASTS)
-    cutoff = incremental.lookback_cutoff(warehouse.read(PREDICCION), options.lookback_days)
-    return source.lines(FORECASTS, incremental.issued_after(F.col("elaborado"), F.lit(cutoff)))
+        return source.lines(FORECASTS), {}
+    table = warehouse.table(PREDICCION)
+    commit = table.commit()
+    version, noted = commit.notes.get("newest_issue", (0, None))
+    unsearched = table.read(commit.changed_since(table.commit(version)), commit)
+    found = [noted and date.fromisoformat(noted), incremental.newest_issue_date(unsearched)]
+    newest = max(filter(None, found), default=None)
+    cutoff = incremental.lookback_cutoff(newest, options.lookback_days)
+    lines = source.lines(FORECASTS, incremental.issued_after(F.col("elaborado"), F.lit(cutoff)))
+    return lines, {"newest_issue": [commit.version, str(newest)]} if newest else {}
 
 
 def _require_clean(warehouse: Warehouse, selected: dict[Dataset, DataFrame]) -> None:
@@ -114,8 +127,8 @@ def load_changes(
     if history or STATIONS in datasets:
         selected[STATIONS] = source.lines(STATIONS)
     if FORECASTS in datasets:
-        selected[FORECASTS] = _select_forecasts(warehouse, source, options)
-        loads.append(partial(load.load_forecasts, warehouse, selected[FORECASTS]))
+        selected[FORECASTS], notes = _select_forecasts(warehouse, source, options)
+        loads.append(partial(load.load_forecasts, warehouse, selected[FORECASTS], notes))
     if options.strict:
         _require_clean(warehouse, selected)
     first = [load.load_stations(warehouse, selected[STATIONS])] if STATIONS in selected else []

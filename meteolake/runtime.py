@@ -9,12 +9,16 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meteolake.sources.filesystem import Location
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SPLIT_BYTES = 128 * 2**20
 
 
 def build_session(
@@ -25,6 +29,8 @@ def build_session(
         SparkSession.builder.appName("meteolake")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        # Recording the Python line of every column operation triples the time to build a plan.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=dict(settings or {}))
     )
     return (builder.master(master) if master else builder).getOrCreate()
@@ -85,13 +91,17 @@ def task_count(spark: SparkSession) -> int:
 
 
 def spread(documents: DataFrame) -> DataFrame:
-    """Share documents among all cores before parsing them, if they come from few files.
+    """Share documents among all cores before parsing them, if their files are few and small.
 
-    Markup compresses so well that one small file is minutes of parsing. Input with at least a
-    file per core is left as it is.
+    Markup compresses so well that one split of a file is minutes of parsing. Input that fills
+    the cores by itself is left as it is, and so is never shuffled for this.
     """
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    return documents if len(documents.inputFiles()) >= cores else documents.repartition(cores)
+    spark, files = documents.sparkSession, documents.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if not 0 < len(files) < cores:
+        return documents
+    n_bytes = sum(Location(spark, unquote(file)).size() for file in files)
+    return documents.repartition(cores) if n_bytes < cores * _SPLIT_BYTES else documents
 
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,6 +122,10 @@ class Captures:
 
     def stations(self) -> DataFrame:
         """What a full load would leave in `bases`, computed without a warehouse."""
+        return self._stations
+
+    @cached_property
+    def _stations(self) -> DataFrame:
         return curate.curate_stations(self.lines(STATIONS))
 
     def daily(self) -> DataFrame:

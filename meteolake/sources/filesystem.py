@@ -27,6 +27,9 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def size(self) -> int:
+        return self._files.getFileStatus(self._path).getLen()
+
     def names(self) -> list[str]:
         """The entries of this folder, sorted. A missing folder has none."""
         if not self.exists():

@@ -55,6 +55,11 @@ def folder_of(dataset: Dataset) -> Column:
     return F.concat_ws("/", F.lit(dataset.name), *steps)
 
 
+def readable_lines(scan: DataFrame) -> DataFrame:
+    """The lines of a scan that are complete JSON objects."""
+    return scan.where(F.col("record").isNotNull())
+
+
 def declared_columns(scan: DataFrame, dataset: Dataset, *more: Column) -> DataFrame:
     """The readable lines of a scan, with one column per folder and declared field."""
 
@@ -66,8 +71,8 @@ def declared_columns(scan: DataFrame, dataset: Dataset, *more: Column) -> DataFr
 
     # As with `computed_once`, the generator keeps later filters from repeating the lookups.
     fields = F.inline(F.array(F.struct(*(field(name).alias(name) for name in dataset.fields))))
-    readable = scan.where(F.col("record").isNotNull())
-    return readable.select(*folder_columns(dataset).values(), fields, *more)
+    records = readable_lines(scan).withColumn("record", computed_once(lower_keys(F.col("record"))))
+    return records.select(*folder_columns(dataset).values(), fields, *more)
 
 
 def unreadable_lines(scan: DataFrame) -> DataFrame:
@@ -114,7 +119,6 @@ class Lake:
             (lines if where is None else lines.where(where))
             .withColumn("position", F.monotonically_increasing_id())
             .withColumn("record", computed_once(parse_object(F.col("line"))))
-            .withColumn("record", computed_once(lower_keys(F.col("record"))))
         )
 
     def read(self, dataset: Dataset, where: Column | None = None) -> DataFrame:

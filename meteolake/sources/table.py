@@ -15,16 +15,17 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
-from typing import Any
+from typing import Any, Literal
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from meteolake.operators.merge import one_per_key, require_unique_keys, unseen_rows
 from meteolake.runtime import cached, no_rows
-from meteolake.schemas import TableSpec, ddl_of
+from meteolake.schemas import ARRIVAL, TableSpec, ddl_of
 from meteolake.sources.filesystem import Location
 
 _PARTITION = "part"
@@ -50,11 +51,11 @@ class Commit:
 
 @dataclass(frozen=True)
 class Written:
-    """What one write put on disk, with the sums of the columns it was asked to total."""
+    """What one write put on disk, and the aggregates that were observed on the way."""
 
     writes: Writes
     n_rows: int
-    totals: Mapping[str, int]
+    observed: Mapping[str, Any]
 
 
 class Table:
@@ -74,7 +75,7 @@ class Table:
         self, partitions: Collection[str] | None = None, at: Commit | Written | None = None
     ) -> DataFrame:
         """The table's rows as of the newest commit, or those of one commit or write."""
-        return self._scan((at or self.commit()).writes, partitions).select(*self.spec.columns)
+        return self._scan((at or self.commit()).writes, partitions).drop(ARRIVAL)
 
     def overwrite(
         self, rows: DataFrame, partitions: Collection[str] | None = None, notes: Notes | None = None
@@ -93,7 +94,7 @@ class Table:
         batch: DataFrame,
         *,
         known_unique: bool = False,
-        totals: Sequence[str] = (),
+        observe: Sequence[Column] = (),
         notes: Notes | None = None,
     ) -> Written:
         """Let batch rows replace the stored rows with their keys, whole. Other rows stay.
@@ -103,13 +104,8 @@ class Table:
         if not known_unique:
             require_unique_keys(batch, self.spec.key)
         base = self.commit()
-        written = self._write(batch, totals)
-        touched = written.writes
-        if overlap := touched.keys() & base.writes.keys():
-            incoming, stored = self._scan(touched, overlap), self._scan(base.writes, overlap)
-            survivors = self._write(unseen_rows(incoming, stored, self.spec.key))
-            touched = _combined(touched, survivors.writes)
-        self._publish(base, {**base.writes, **touched}, notes)
+        written = self._write(batch, observe)
+        self._publish(base, self._superseding(base, written, written.writes), notes)
         return written
 
     def insert_new(
@@ -117,7 +113,7 @@ class Table:
         batch: DataFrame,
         *,
         known_unique: bool = False,
-        totals: Sequence[str] = (),
+        observe: Sequence[Column] = (),
         notes: Notes | None = None,
     ) -> Written:
         """Add one row for each key that is not stored yet. Stored files are never rewritten.
@@ -127,30 +123,32 @@ class Table:
         base, key = self.commit(), self.spec.key
         if key and not known_unique:
             batch = one_per_key(batch, key)
-        if key and base.writes:
-            with cached(batch):
-                stored = self._scan(base.writes, self._partitions_of(batch))
-                written = self._write(unseen_rows(stored, batch, key), totals)
-        else:
-            written = self._write(batch, totals)
+        with self._stored_beside(batch, base) as stored:
+            written = self._write(unseen_rows(stored, batch, key) if key else batch, observe)
         self._publish(base, _combined(base.writes, written.writes), notes)
         return written
 
-    def merge(
-        self, batch: DataFrame, pick: Callable[[DataFrame, Sequence[str]], DataFrame]
-    ) -> Written:
-        """For each key keep the stored row or the batch's one row, whichever `pick` chooses.
+    def merge(self, batch: DataFrame, keep: Literal["newest", "oldest"]) -> Written:
+        """For each key keep the stored row or the batch's one row, going by their arrival.
 
-        With `newest` or `oldest`, the outcome does not depend on the order of the batches, and a
-        batch that comes twice changes nothing.
+        The outcome does not depend on the order of the batches, and a batch that comes twice writes
+        nothing. A partition is rewritten only if one of its stored rows loses.
         """
+        base, key = self.commit(), list(self.spec.key)
+        own, rival = F.col(ARRIVAL), F.col("rival")
+        wins = rival.isNull() | {"newest": own > rival, "oldest": own < rival}[keep]
+        contested = F.collect_set(F.when(rival.isNotNull(), F.col(_PARTITION).cast("string")))
+        with self._stored_beside(batch, base) as stored:
+            winners = batch.join(stored.select(*key, own.alias("rival")), key, "left").where(wins)
+            written = self._write(winners, [contested.alias("contested")])
+        self._publish(base, self._superseding(base, written, written.observed.get("contested", ())))
+        return written
+
+    def compact(self, max_writes: int = 8) -> Written:
+        """Rewrite the partitions that many small batches have split. No row changes."""
         base = self.commit()
-        if base.writes:
-            with cached(batch.select(*self.spec.stored_types)) as incoming:
-                stored = self._scan(base.writes, self._partitions_of(incoming))
-                written = self._write(pick(stored.unionByName(incoming), self.spec.key))
-        else:
-            written = self._write(batch)
+        split = {name for name, writes in base.writes.items() if len(writes) > max_writes}
+        written = self._write(self._scan(base.writes, split))
         self._publish(base, {**base.writes, **written.writes})
         return written
 
@@ -176,12 +174,25 @@ class Table:
         rule = self.spec.partition_by
         return rule() if rule else F.lit(_WHOLE_TABLE)
 
-    def _partitions_of(self, rows: DataFrame) -> set[str]:
-        """Partitions are spans of the calendar, so this is a short list for any number of rows."""
-        if not self.spec.partition_by:
-            return {_WHOLE_TABLE}
-        values = rows.select(self._partition().alias(_PARTITION)).distinct()
-        return {name for (name,) in values.select(F.col(_PARTITION).cast("string")).collect()}
+    @contextmanager
+    def _stored_beside(self, batch: DataFrame, base: Commit) -> Iterator[DataFrame]:
+        """The stored rows in the batch's partitions. Finding those keeps the batch cached."""
+        if not (base.writes and self.spec.partition_by):
+            yield self._scan(base.writes)
+            return
+        with cached(batch):
+            # Partitions are spans of the calendar, so they are few for any number of rows.
+            values = batch.select(self._partition().alias(_PARTITION)).distinct()
+            names = {name for (name,) in values.select(F.col(_PARTITION).cast("string")).collect()}
+            yield self._scan(base.writes, names)
+
+    def _superseding(self, base: Commit, written: Written, contested: Collection[str]) -> Writes:
+        """The table with a write added, and the stored rows with its keys taken out."""
+        kept = {name: writes for name, writes in base.writes.items() if name not in contested}
+        if rewritten := base.writes.keys() - kept.keys():
+            new, stored = (self._scan(part.writes, rewritten) for part in (written, base))
+            kept |= self._write(unseen_rows(new, stored, self.spec.key)).writes
+        return _combined(kept, written.writes)
 
     def _folders(self, writes: Writes, partitions: Collection[str] | None = None) -> list[str]:
         return [
@@ -197,26 +208,26 @@ class Table:
             return self.spark.read.schema(schema).parquet(*folders)
         return no_rows(self.spark, schema)
 
-    def _write(self, rows: DataFrame, totals: Sequence[str] = ()) -> Written:
+    def _write(self, rows: DataFrame, observe: Sequence[Column] = ()) -> Written:
         """Write rows to a new folder, sorted by key so that Parquet statistics prune reads."""
         write_id = uuid.uuid4().hex
         folder = self.location / f"data/{write_id}"
-        counts = Observation()
+        observation = Observation()
         # Rebalancing splits a large partition over many tasks and gathers the small ones.
         balance_by = [_PARTITION] if self.spec.partition_by else []
         (
-            rows.select(*self.spec.stored_types, *totals, self._partition().alias(_PARTITION))
+            rows.withColumn(_PARTITION, self._partition())
             .hint("rebalance", *balance_by)
-            .observe(counts, F.count("*").alias("n_rows"), *(F.sum(c).alias(c) for c in totals))
-            .drop(*totals)
+            .observe(observation, F.count("*").alias("n_rows"), *observe)
+            .select(*self.spec.stored_types, _PARTITION)
             .sortWithinPartitions(_PARTITION, *self.spec.key)
             .write.partitionBy(_PARTITION)
             .parquet(folder.path)
         )
         prefix = f"{_PARTITION}="
         names = [name.removeprefix(prefix) for name in folder.names() if name.startswith(prefix)]
-        sums = dict(counts.get) if names else dict.fromkeys(["n_rows", *totals], 0)
-        return Written({name: [write_id] for name in names}, sums.pop("n_rows"), sums)
+        observed = dict(observation.get) if names else {}
+        return Written({name: [write_id] for name in names}, observed.pop("n_rows", 0), observed)
 
     def _publish(self, base: Commit, writes: Writes, notes: Notes | None = None) -> None:
         commit = Commit(base.version + 1, writes, {**base.notes, **(notes or {})})

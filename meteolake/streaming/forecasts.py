@@ -11,8 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from meteolake.functions.dates import issue_date, utc_day
 from meteolake.operators import curate
-from meteolake.operators.incremental import issued_after, lookback_cutoff
-from meteolake.operators.merge import oldest
+from meteolake.operators.incremental import issued_after, newest_issue_date
 from meteolake.plans.refresh import refresh_forecast_rollups
 from meteolake.runtime import cached, together
 from meteolake.schemas import ARRIVAL, FORECASTS, LOOKBACK_DAYS, PREDICCION
@@ -33,7 +32,7 @@ def _stored_frontier(table: Table) -> Mapping[str, str]:
     commit = table.commit()
     if _FRONTIER in commit.notes:
         return commit.notes[_FRONTIER]
-    newest_issue = lookback_cutoff(table.read(at=commit), lookback_days=0)
+    newest_issue = newest_issue_date(table.read(at=commit))
     return {str(date.min): str(newest_issue)} if newest_issue else {}
 
 
@@ -80,7 +79,7 @@ def merge_forecast_lines(warehouse: Warehouse, lines: DataFrame) -> None:
     """Merge one batch into `prediccion`, where the oldest line wins, and refresh its rollup."""
     together(
         warehouse.spark,
-        lambda: warehouse.table(PREDICCION).merge(curate.curate_forecasts(lines), oldest),
+        lambda: warehouse.table(PREDICCION).merge(curate.curate_forecasts(lines), "oldest"),
         lambda: warehouse.quarantine(PREDICCION.name, curate.forecast_rejects(lines)),
     )
     refresh_forecast_rollups(warehouse)
@@ -94,7 +93,7 @@ def stream_municipality_forecast(stream: DataFrame, warehouse: Warehouse) -> Dat
 
 
 def stream_forecast_documents(stream: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep the served forecasts current straight from fetched XML. Broken documents are kept aside."""
+    """Keep the served forecasts current from fetched XML, setting broken documents aside."""
 
     def on_batch(docs: DataFrame, _batch_id: int) -> None:
         with cached(bulletins.parse_documents(docs).drop("body")) as parsed:

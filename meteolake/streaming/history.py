@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from meteolake.operators import curate
-from meteolake.operators.merge import newest
 from meteolake.plans.refresh import refresh_history_rollups
 from meteolake.runtime import together
 from meteolake.schemas import BASES, Dataset
@@ -28,7 +27,7 @@ def merge_history_lines(warehouse: Warehouse, dataset: Dataset, lines: DataFrame
     rejects = curate.history_rejects(lines, stations, dataset)
     together(
         warehouse.spark,
-        lambda: table.merge(curate.curate_history(lines, stations, dataset), newest),
+        lambda: table.merge(curate.curate_history(lines, stations, dataset), "newest"),
         lambda: warehouse.quarantine(dataset.table.name, rejects),
     )
 

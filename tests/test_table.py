@@ -8,8 +8,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from meteolake.functions.rows import arrival
 from meteolake.operators.merge import KeyViolation
-from meteolake.schemas import TableSpec, columns_of
+from meteolake.schemas import ARRIVAL, TableSpec, columns_of
 from meteolake.sources.warehouse import Warehouse
 from tests.support import table_of, tuples
 
@@ -79,16 +80,37 @@ def test_overwriting_a_partition_with_nothing_empties_it(table, batch):
     assert tuples(table.read()) == [(A, 1)]
 
 
-def test_of_two_writers_the_slower_one_fails(table, batch):
-    def overtaken(rows, _key):
-        table.upsert(batch((A, 7)))
-        return rows
-
+def test_of_two_writers_the_slower_one_fails(warehouse, table, batch, monkeypatch):
+    slower, seen = warehouse.table(READINGS), table.commit()
+    monkeypatch.setattr(slower, "commit", lambda: seen)
+    table.upsert(batch((A, 7)))
     with pytest.raises(FileExistsError):
-        table.merge(batch((D, 4)), overtaken)
+        slower.upsert(batch((D, 4)))
     assert tuples(table.read()) == [(A, 7), (B, 2), (C, 3)]
 
 
+def test_a_merge_by_arrival_rewrites_only_partitions_in_which_a_row_loses(warehouse, batch):
+    table = warehouse.table(replace(READINGS, keeps_arrival=True))
+
+    def merge(*rows):
+        by_value = arrival(F.timestamp_seconds("value"), F.lit(0))
+        return table.merge(batch(*rows).withColumn(ARRIVAL, by_value), "newest").n_rows
+
+    merge((A, 5), (B, 5))
+    first = table.commit().writes
+    assert [merge((A, 6), (B, 4), (C, 1)) for _ in range(2)] == [2, 0]
+    assert tuples(table.read()) == [(A, 6), (B, 5), (C, 1)]
+    second = table.commit().writes
+    assert first["2023"][0] in second["2023"] and first["2022"][0] not in second["2022"]
+
+
+def test_compaction_joins_small_writes_and_keeps_the_rows(table, batch):
+    table.upsert(batch((B, 9)))
+    assert list(table.compact(max_writes=1).writes) == ["2023"]
+    assert tuples(table.read()) == [(A, 1), (B, 9), (C, 3)]
+    assert len(table.read().inputFiles()) == 2
+
+
 BATCHES = st.dictionaries(st.sampled_from([A, B, C, D]), st.none() | st.integers(0, 9))
 
 
