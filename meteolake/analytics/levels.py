@@ -24,6 +24,9 @@ from meteolake.runtime import task_count
 # Tasks carry this module's functions with them, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_SHARD = "provincia string, months array<int>, terms binary"
+_SERIES = "provincia string, fecha date, n_stations long, plain_mean double, adjusted_mean double"
+
 # Sorted months, and a matrix with a row per month. The first columns are sums over the stations
 # that report in it. The rest are its links to each month: the sum of 1 / length of their records.
 _Terms = tuple[np.ndarray, np.ndarray]
@@ -123,10 +126,7 @@ def adjusted_province_series(monthly: DataFrame, stations: DataFrame) -> DataFra
             F.col("record.tm_mes").alias("readings"),
         )
         .groupBy("provincia", "shard")
-        .applyInArrow(_sum_shard, "provincia string, months array<int>, terms binary")
+        .applyInArrow(_sum_shard, _SHARD)
         .groupBy("provincia")
-        .applyInArrow(
-            _solve_province,
-            "provincia string, fecha date, n_stations long, plain_mean double, adjusted_mean double",
-        )
+        .applyInArrow(_solve_province, _SERIES)
     )

@@ -7,7 +7,6 @@ examples once however many there are.
 from __future__ import annotations
 
 import math
-from datetime import date
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from meteolake.functions import geo
 from meteolake.operators.components import connected_components
+from meteolake.operators.joins import skewed_join
 from meteolake.operators.merge import first_rows
 from meteolake.runtime import checkpoint
 
@@ -22,6 +23,8 @@ LAPSE_DEGREES_PER_METRE = 0.0065
 
 _TOP_LEVEL = geo.GRID_LEVELS - 1
 _MILLIMETRE_DIGITS = 6
+# Cells above this level, of 25 km, may hold a large share of all places and are salted.
+_LAST_UNSALTED_LEVEL = 11
 
 
 def _places_of(stations: DataFrame) -> DataFrame:
@@ -74,6 +77,33 @@ def _search_radii(places: DataFrame, k: int) -> DataFrame:
     return places.join(radii, "place", "left").withColumn("radius", radius)
 
 
+def _within_radius(searches: DataFrame, places: DataFrame) -> DataFrame:
+    """For each search's `place`, the `ids` and `distance_km` of the places within its `radius`.
+
+    A search looks at the level whose cells just span its circle. Only remote places look at large
+    cells, so repeating their searches for every salt costs little.
+    """
+    radius, level = F.col("radius"), F.col("level")
+    spanning = F.ceil(F.log2(2 * radius / geo.FINEST_CELL_KM)).cast("int")
+    n_salts = F.pow(2.0, F.greatest(level - _LAST_UNSALTED_LEVEL, F.lit(0))).cast("int")
+    wanted = (
+        searches.withColumn("level", F.least(F.greatest(spanning, F.lit(0)), F.lit(_TOP_LEVEL)))
+        .withColumn("side", _side(level))
+        .withColumn("cell", F.explode(geo.cells_around(F.col("point"), radius, F.col("side"))))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    )
+    offered = (
+        _on_every_level(places)
+        .withColumn("salt", F.pmod(F.hash("place"), n_salts))
+        .select(F.col("place").alias("other"), "ids", "level", "cell", "salt")
+    )
+    return (
+        wanted.join(offered, ["level", "cell", "salt"])
+        .withColumn("distance_km", geo.distance_km(F.col("place"), F.col("other")))
+        .where(F.col("distance_km") <= radius)
+    )
+
+
 def nearest_stations(stations: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     """The exact `k` nearest other stations of each located station, however far away they are.
 
@@ -86,26 +116,11 @@ def nearest_stations(stations: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
         .groupBy("place")
         .agg(F.first("point").alias("point"), F.collect_list("id").alias("ids"))
     )
-    radius = F.col("radius")
-    level = F.ceil(F.log2(2 * radius / geo.FINEST_CELL_KM)).cast("int")
-    cells = geo.cells_around(F.col("point"), radius, F.col("side"))
-    searches = (
-        _search_radii(places.drop("ids"), k)
-        .withColumn("level", F.least(F.greatest(level, F.lit(0)), F.lit(_TOP_LEVEL)))
-        .withColumn("side", _side(F.col("level")))
-        .select("place", "radius", "level", F.explode(cells).alias("cell"))
-    )
-    targets = _on_every_level(places).select("level", "cell", "ids", F.col("place").alias("other"))
-    found = (
-        searches.join(targets, ["level", "cell"])
-        .withColumn("distance_km", geo.distance_km(F.col("place"), F.col("other")))
-        .where(F.col("distance_km") <= radius)
-        .select(
-            "place",
-            F.round("distance_km", _MILLIMETRE_DIGITS).alias("rank_km"),
-            F.explode("ids").alias("neighbour_id"),
-            "distance_km",
-        )
+    found = _within_radius(_search_radii(places.drop("ids"), k), places).select(
+        "place",
+        F.round("distance_km", _MILLIMETRE_DIGITS).alias("rank_km"),
+        F.explode("ids").alias("neighbour_id"),
+        "distance_km",
     )
     ranked = F.sort_array(F.collect_list(F.struct("rank_km", "neighbour_id", "distance_km")))
     nearest = (
@@ -115,7 +130,7 @@ def nearest_stations(stations: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     )
     others = F.slice(F.filter("nearest", lambda n: n["neighbour_id"] != F.col("id")), 1, k)
     return (
-        located.join(nearest, "place")
+        skewed_join(located, nearest, "place")
         .select("id", F.posexplode(others).alias("index", "n"))
         .select("id", (F.col("index") + 1).alias("neighbour_no"), "n.neighbour_id", "n.distance_km")
     )
@@ -141,13 +156,13 @@ def station_sites(stations: DataFrame, link_km: float = SITE_LINK_KM) -> DataFra
     )
     # A station without a place is a site of its own. The struct keeps nulls out of the join key.
     site = F.struct(F.coalesce("component", "node"), F.when(F.col("node").isNull(), F.col("id")))
-    labelled = members.join(connected_components(links), "node", "left").select(
+    labelled = skewed_join(members, connected_components(links), "node", how="left").select(
         "id", site.alias("site")
     )
     sites = labelled.groupBy("site").agg(
         F.min("id").alias("site_id"), F.count("*").alias("n_stations")
     )
-    return labelled.join(sites, "site").drop("site")
+    return skewed_join(labelled, sites, "site").drop("site")
 
 
 def fill_missing_temperatures(daily: DataFrame, stations: DataFrame) -> DataFrame:
@@ -165,13 +180,13 @@ def fill_missing_temperatures(daily: DataFrame, stations: DataFrame) -> DataFram
     )
     altitudes = stations.select("id", "altitud")
     rise = F.coalesce(F.col("donor_altitud") - F.col("altitud"), F.lit(0.0))
+    pairs = nearest_stations(stations).withColumnRenamed("neighbour_id", "donor")
     donors = (
-        nearest_stations(stations)
+        skewed_join(pairs, altitudes.toDF("donor", "donor_altitud"), "donor")
         .join(altitudes, "id")
-        .join(altitudes.toDF("neighbour_id", "donor_altitud"), "neighbour_id")
         .select(
             F.col("id").alias("base"),
-            F.col("neighbour_id").alias("donor"),
+            "donor",
             (LAPSE_DEGREES_PER_METRE * rise).alias("correction"),
             F.pow(F.greatest("distance_km", F.lit(1.0)), -2).alias("weight"),
         )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meteolake.operators.joins import skewed_join
 from meteolake.runtime import checkpoint
 
 
@@ -17,7 +18,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in ("a", "b"):
-        edges = edges.join(leaders.toDF(end, f"leader_{end}"), end)
+        edges = skewed_join(edges, leaders.toDF(end, f"leader_{end}"), end)
     ends = ("leader_a", "leader_b")
     moved = edges.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
     return moved.where(F.col("a") != F.col("b")).distinct()
@@ -35,7 +36,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         steps.append(_leaders(edges, len(steps)))
     labels = steps.pop()
     for leaders in reversed(steps):
-        labels = leaders.join(labels.toDF("component", "merged_into"), "component", "left").select(
+        merged = labels.toDF("component", "merged_into")
+        labels = skewed_join(leaders, merged, "component", how="left").select(
             "node", F.coalesce("merged_into", "component").alias("component")
         )
     return labels

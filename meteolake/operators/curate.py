@@ -7,9 +7,8 @@ times is decoded once. The `*_rejects` functions give the lines that a load must
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import cache, reduce
-from operator import add
+from collections.abc import Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +18,7 @@ from meteolake.functions.numbers import number, whole_number
 from meteolake.functions.rows import first_that_holds
 from meteolake.functions.text import has_content
 from meteolake.operators import cleaning
+from meteolake.operators.joins import skewed_join
 from meteolake.operators.merge import newest, oldest
 from meteolake.operators.provinces import resolve_province_codes
 from meteolake.schemas import (
@@ -52,29 +52,32 @@ def decode(table: TableSpec, name: str, raw: Column) -> Column:
 
 
 @cache
-def _decoders(table: TableSpec) -> Mapping[str, Column]:
-    return {name: decode(table, name, F.col(name)) for name in table.measures}
+def _decoded(table: TableSpec) -> Sequence[Column]:
+    return [decode(table, name, F.col(name)).alias(name) for name in table.measures]
 
 
 @cache
-def misfit_count(table: TableSpec) -> Column:
-    """How many of a raw line's measures say something that their column cannot hold."""
+def _misfit_count(table: TableSpec) -> Column:
+    """How many of the texts in the array `raw` said something that their column cannot hold."""
+    names = F.lit(list(table.measures))
+    is_null = F.array(*(F.isnull(name) for name in table.measures))
+    lost = F.zip_with("raw", is_null, lambda text, is_lost: F.when(is_lost, text))
 
-    def is_misfit(name: str) -> Column:
-        raw = F.col(name)
-        lost = _decoders(table)[name].isNull() & has_content(raw)
+    def is_misfit(text: Column, index: Column) -> Column:
         if table is PREDICCION:
-            return lost & (raw != weather.NO_DATA_TOKEN)
-        return lost & (raw != weather.ACCUMULATED_TOKEN) if name == "prec" else lost
+            return has_content(text) & (text != weather.NO_DATA_TOKEN)
+        return has_content(text) & ((text != weather.ACCUMULATED_TOKEN) | (names[index] != "prec"))
 
-    return reduce(add, (is_misfit(name).cast("int") for name in table.measures))
+    return F.size(F.filter(lost, is_misfit))
 
 
 def decode_measures(lines: DataFrame, table: TableSpec, count_misfits: bool = False) -> DataFrame:
-    """Lines with parsed keys as rows of `table`, with their arrival and maybe `n_misfits`."""
-    measures = [value.alias(name) for name, value in _decoders(table).items()]
-    misfits = [misfit_count(table).alias(MISFITS)] if count_misfits else []
-    return lines.select(*table.key, *measures, ARRIVAL, *misfits)
+    """Lines as their key, their decoded measures and their arrival, and maybe `n_misfits`."""
+    columns = [*table.key, *_decoded(table), ARRIVAL]
+    if not count_misfits:
+        return lines.select(*columns)
+    both = lines.select(*columns, F.array(*table.measures).alias("raw"))
+    return both.withColumn(MISFITS, _misfit_count(table)).drop("raw")
 
 
 def _rejects(lines: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
@@ -120,7 +123,7 @@ def of_known_stations(rows: DataFrame, stations: DataFrame) -> DataFrame:
 def flag_unknown_stations(rows: DataFrame, stations: DataFrame) -> DataFrame:
     """Add `is_unknown`, which is true where `base` is no station."""
     known = stations.select(F.col("id").alias("base"), F.lit(False).alias("is_unknown"))
-    return rows.join(known, "base", "left").fillna({"is_unknown": True})
+    return skewed_join(rows, known, "base", how="left").fillna({"is_unknown": True})
 
 
 def usable_history(lines: DataFrame, dataset: Dataset) -> DataFrame:
@@ -198,5 +201,7 @@ def fault_counts(lines: DataFrame, stations: DataFrame, dataset: Dataset) -> Dat
         rejects, usable = forecast_rejects(lines), usable_forecasts(lines)
     else:
         rejects, usable = history_rejects(lines, stations, dataset), usable_history(lines, dataset)
-    misfits = usable.where(misfit_count(dataset.table) > 0).select(F.lit("bad_value"))
-    return rejects.select("reason").union(misfits).groupBy("reason").count()
+    misfits = decode_measures(usable, dataset.table, count_misfits=True).agg(
+        F.lit("bad_value"), F.count_if(F.col(MISFITS) > 0)
+    )
+    return rejects.groupBy("reason").count().union(misfits).where(F.col("count") > 0)

@@ -8,9 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteolake.operators.merge import first_rows
+from meteolake.runtime import task_count
 
 HOT_KEY_ROWS = 1_000_000
 _PROBE_ROWS = 1_000
+# Ranges are dealt to tasks by hash, which evens out only if there are several for each.
+_RANGES_PER_TASK = 8
 
 
 def day_runs(days: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -58,7 +61,7 @@ def with_previous(
     is_inner = previous.isNotNull() & F.lead(order).over(inside).isNotNull()
     return (
         first_rows(rows, [*key, order], [order])
-        .repartitionByRange(*key, order)
+        .repartitionByRange(_RANGES_PER_TASK * task_count(rows.sparkSession), *key, order)
         .withColumn("_range", F.spark_partition_id())
         .withColumn("previous", F.lag(current).over(inside))
         .withColumn("_inner_range", F.when(is_inner, F.col("_range")))

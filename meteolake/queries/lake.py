@@ -72,6 +72,6 @@ def changed_partitions(
     """The folders with data uploaded since the last load. Without any, the load can be skipped."""
     log_rows = Captures(spark, data_dir).read(LAKE_FILES)
     changed = uploads.changed_partitions(log_rows, utc_midnight(last_load))
-    if changed.isEmpty():
+    if uploads.can_skip_load(changed):
         log.warning("no data has landed since %s, so the load can be skipped", last_load)
     return changed

@@ -9,7 +9,8 @@ SELECT DISTINCT
         lambda value: value <> 'nodato'
     )) > 0 AS has_measure,
     CASE WHEN regexp_full_match(
-            COLUMNS('^(prob|temp|hum|estado|sens|uv|cota).*'), '[ \t\r\n]*[+-]?\d+(\.0+)?[ \t\r\n]*')
+            COLUMNS('^(prob|temp|hum|estado|sens|uv|cota).*'),
+            '[ \t\r\n]*[+-]?\d+(\.0+)?[ \t\r\n]*')
         THEN try_cast(COLUMNS('^(prob|temp|hum|estado|sens|uv|cota).*')::DOUBLE AS INT) END AS '\0',
     CASE WHEN regexp_full_match(
             COLUMNS('^(viento|racha).*'), '[ \t\r\n]*[+-]?0*\d{1,4}(\.\d+)?[ \t\r\n]*')

@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -19,20 +19,21 @@ from meteolake.sources.filesystem import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SPLIT_BYTES = 128 * 2**20
+_TUNING = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # The JVM never compiles a longer method, which decoding 38 columns in one would be.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Recording the Python line of every column operation slows the building of wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session for the jobs. No result depends on these settings."""
-    builder = (
-        SparkSession.builder.appName("meteolake")
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        # Recording the Python line of every column operation triples the time to build a plan.
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=dict(settings or {}))
-    )
+    """A session tuned for the jobs. No result depends on its settings."""
+    builder = SparkSession.builder.appName("meteolake").config(map=_TUNING | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -46,15 +47,13 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a single-machine session may leave it unset, and then gets a temporary folder.
     """
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not is_local(spark):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="meteolake-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not is_local(spark):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="meteolake-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -64,7 +63,10 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
+    context, folder = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)
+    # Spark applies the setting by itself only if it was there when the session started.
+    if urlsplit(folder).path not in (context.getCheckpointDir() or ""):
+        context.setCheckpointDir(folder)
     return rows.checkpoint()
 
 

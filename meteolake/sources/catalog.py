@@ -18,7 +18,7 @@ MAX_VIEW_COLUMNS = 10_000
 _TYPES = ("bigint", "double", "string")
 
 # Tells JSON numbers from strings once both are text. U+FFFF is not a character.
-_NUMBER_MARK = "￿"
+_NUMBER_MARK = "\uffff"
 
 
 def discover_columns(lines: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from meteolake.sources.filesystem import Location
 _ROWS_PER_FILE = 1_000_000
 
 # The reader takes quoted empty text for null unless null has a spelling that never occurs.
-_NEVER_OCCURS = "￿"
+_NEVER_OCCURS = "\uffff"
 
 
 def export_csv(rows: DataFrame, path: str, delimiter: str = ",") -> None:

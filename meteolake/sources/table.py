@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -66,9 +67,7 @@ class Table:
 
     def commit(self, version: int | None = None) -> Commit:
         """The given commit, by default the newest. Version 0 is the empty table."""
-        if version is None:
-            names = [name for name in (self.location / "commits").names() if name.endswith(".json")]
-            version = int(names[-1].removesuffix(".json")) if names else 0
+        version = self._newest_version() if version is None else version
         return Commit(**json.loads(self._commit_file(version).read_text())) if version else Commit()
 
     def read(
@@ -170,6 +169,17 @@ class Table:
     def _commit_file(self, version: int) -> Location:
         return self.location / f"commits/{version:08d}.json"
 
+    def _newest_version(self) -> int:
+        """Versions count up from 1, so a few probes find the last without listing them all."""
+
+        def is_free(version: int) -> bool:
+            return not self._commit_file(version).exists()
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free) - 1
+
     def _partition(self) -> Column:
         rule = self.spec.partition_by
         return rule() if rule else F.lit(_WHOLE_TABLE)

@@ -2,15 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meteolake.functions.dates import utc_day
 from meteolake.schemas import ARRIVAL, TableSpec, columns_of
 from meteolake.sources.filesystem import Location
 from meteolake.sources.table import Table
 
-_QUARANTINE = columns_of("source_id bigint, landed_at timestamp, reason string, line string")
-_QUARANTINE_KEY = ("source_id", "reason", "line")
+
+def _landing_month() -> Column:
+    month = F.trunc(utc_day(F.col("landed_at")), "month")
+    return F.coalesce(month.cast("string"), F.lit("undated"))
+
+
+_QUARANTINE = TableSpec(
+    "quarantine",
+    key=("source_id", "reason", "line"),
+    types=columns_of("source_id bigint, landed_at timestamp, reason string, line string"),
+    partition_by=_landing_month,
+)
 
 
 class Warehouse:
@@ -44,4 +57,4 @@ class Warehouse:
         return self._quarantine_table(name).read()
 
     def _quarantine_table(self, name: str) -> Table:
-        return self.table(TableSpec(f"quarantine/{name}", _QUARANTINE_KEY, _QUARANTINE))
+        return self.table(replace(_QUARANTINE, name=f"{_QUARANTINE.name}/{name}"))

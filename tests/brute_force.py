@@ -369,7 +369,8 @@ def extract_province_codes(folder):
     for row in captured(folder, "selector_pages"):
         if row["kind"] == "provincias":
             page = Page(row["body"])
-            codes = {"html": page.options["provincia_selector"], "xml": page.ids}.get(row["fmt"], [])
+            by_format = {"html": page.options["provincia_selector"], "xml": page.ids}
+            codes = by_format.get(row["fmt"], [])
             counts.update({(row["fmt"], code) for code in codes if code.strip(SPACE)})
     return [dict(fmt=fmt, provincia=code, n_pages=n) for (fmt, code), n in counts.items()]
 
@@ -455,6 +456,7 @@ def month_levels(readings):
     offsets, *_ = np.linalg.lstsq(
         at_station - month_means(at_station)[month], values - month_means(values)[month], 1e-9
     )
-    columns = months, counts.astype(int), month_means(values), month_means(values - offsets[station])
+    adjusted = month_means(values - offsets[station])
+    columns = months, counts.astype(int), month_means(values), adjusted
     names = ("fecha", "n_stations", "plain_mean", "adjusted_mean")
     return [dict(zip(names, row)) for row in zip(*(column.tolist() for column in columns))]

@@ -13,8 +13,8 @@ from tests.support import utc
 
 IDS = ["0008", "8", "2089D", "2089d", "a b", "10%25", "Ñ+1", "x:y", "_u", "", " 8"]
 VALUES = [
-    *("0", "7", "12.0", "-3.5", "+5", "007.50", "30.1", "15.1", "-0", "0.1", "36", " 4 ", "\t2.5\n"),
-    *("99.995", "999.995", "-0.005", "10000", "2147483648", "-9999.99999"),
+    *("0", "7", "12.0", "-3.5", "+5", "007.50", "30.1", "15.1", "-0", "0.1", "36"),
+    *(" 4 ", "\t2.5\n", "99.995", "999.995", "-0.005", "10000", "2147483648", "-9999.99999"),
     *(None, None, None, "", " ", "NaN", "1e3", "1d", ".5", "5.", "−3", "٣", "1,5", " 5"),
     *("Ip", "ip", " Ip", "Acum", "nodato", "NoDato", "11n"),
 ]
@@ -30,8 +30,9 @@ TOWNS = ["01001", "01002", "02001", "99X01", "1", "", "010011", None]
 POSITIONS = [
     *[("400000N", "030000W")] * 7,
     *((f"4000{second:02}N", "030000W") for second in (7, 14, 21, 28, 50)),
-    *(("900000N", "000000E"), ("900000N", "450000W"), ("996060N", "995959E"), ("000000S", "000000W")),
-    *(("000000N", "000000E"), ("41 07N", "030000W"), (None, ""), ("400000\n", "0300000W")),
+    *(("900000N", "000000E"), ("900000N", "450000W"), ("996060N", "995959E")),
+    *(("000000S", "000000W"), ("000000N", "000000E")),
+    *(("41 07N", "030000W"), (None, ""), ("400000\n", "0300000W")),
 ]
 NAMES = ['A, "B"', " padded ", "two\nlines", "cr\r\nlf\r", "back\\slash\\", "#hash", '""', "", None]
 PROVINCE_NAMES = ["Álamo", " álamo/Otro ", "BREÑA, LA", "Breña (La)", "Nowhere", "", None]
@@ -41,7 +42,8 @@ BROKEN_JSON = [
     *("[]", " [ ]\n", "[] x", "[][]", "[],", "[null]", "[{}]", "[[]]", '[{"a":"1"},2]', "{}"),
     *('{"estado":404}', '{"estado":404.0}', '{"estado":"404"}', '{"estado":429}', '{"Estado":404}'),
     *('{"estado":404', '{"estado":404}}', '{"x":{"estado":404}}', '{"estado":1,"estado":429}'),
-    *('[{"estado":404}]', '[{"estado":404},1]', '{"estado":[404]}', '{"m":"429 Too Many Requests"}'),
+    *('[{"estado":404}]', '[{"estado":404},1]', '{"estado":[404]}'),
+    '{"m":"429 Too Many Requests"}',
     *('[{"fecha":"2023-01-01"},', '[{"fecha":"2023-01-01"}]]', "[{'fecha':'2023-01-01'}]"),
     *('[{"fecha":"2023-01-01","tmax":NaN}]', '[{"fecha":"2023-01-01","tmax":tru,"a":"1"}]'),
     *('[{"fecha":"2023-01-01","a":"x\ny","b":"1"}]', '[{"a":"\\q"}]', '[{"a":"1",}]', '[{"a":01}]'),
@@ -53,7 +55,8 @@ BROKEN_CSV = [
     *(None, "", " \n", "base,fecha", "fecha,tmax\n2024-01-01,1", "base,fecha,base\n1,2024-01-01,1"),
     *("base,fecha,wet\n1,2024-01-01,1", "base,fecha,\n1,2024-01-01,", "Base,fecha\n1,2024-01-01"),
     *("base,fecha\n1,2024-01-01\n1,2024-01-01", "base,fecha\n,2024-01-01", "base,fecha\n1"),
-    *("base,fecha\n1,2024-02-30", "base,fecha,dir\n1,2024-01-01,1.5", "base,fecha\n1,2024-01-01\n "),
+    *("base,fecha\n1,2024-02-30", "base,fecha,dir\n1,2024-01-01,1.5"),
+    "base,fecha\n1,2024-01-01\n ",
     *("base,fecha,sol\n1,2024-01-01, ", 'base,fecha\n"",2024-01-01', "base,fecha\n1,2024-01-01,"),
     *('\n\nbase,fecha\r\n\r\n"a,""b""\n",2024-01-01\r\n', 'sol,base,fecha\n"", 1 ,"2024-01-02"'),
 ]
@@ -172,21 +175,24 @@ class OddRows(random.Random):
         entries = [
             *("<provincia><id> 01 </id></provincia>", "<PROVINCIA n='1'><ID>02</ID></PROVINCIA>"),
             *("<id>03</id>", "<provincia><id/></provincia>", "<provincia/>", "<id>id</id>"),
-            *("<!-- <provincia><id>04</id></provincia> -->", "<provincias><id>05</id></provincias>"),
+            "<!-- <provincia><id>04</id></provincia> -->",
+            "<provincias><id>05</id></provincias>",
             *("<ID>\n id01001\n</ID>", "<id>ID0100a</Id>"),
         ]
-        ids = ['id="provincia_selector"', "ID='localidades_selector'", 'data-id="provincia_selector"']
+        ids = ['id="provincia_selector"', "ID='localidades_selector'"]
+        ids.append('data-id="provincia_selector"')
         for _ in range(40):
             html = "".join(f"<select {i}>{''.join(self.sample(options, 7))}</SELECT>" for i in ids)
             fmt = self.choice(["html", "html", "xml", "pdf"])
             body = "".join(self.sample(entries, 6)) if fmt == "xml" else html
             page = {"kind": self.choice(["provincias", "municipios"]), "fmt": fmt, "url": "u"}
-            yield dict(page, provincia=self.choice(["01", "09", None]), body=self.choice([body] * 9 + [None]))
+            page["provincia"] = self.choice(["01", "09", None])
+            yield dict(page, body=self.choice([body] * 9 + [None]))
 
     def lake_files(self):
         records = [
             '{"fecha": "2020-01-01", "prec": 1.50, "presMax": 1e3, "PRESMAX": -0, "sol": null}',
-            ' {"fecha": "2020-01-02", "prec": "Ip", "dir": 7, "x": true, "nombre": "1, \\"2\\"]"}\r',
+            ' {"fecha": "2020-1", "prec": "Ip", "dir": 7, "x": true, "nombre": "1, \\"2\\"]"}\r',
             '{"municipio": "01001", "uv_max": 10, "e": 12345678901234567890123, "base": 5}',
         ]
         for _ in range(70):

@@ -15,17 +15,10 @@ from tests.support import assert_same_rows, records, table_of, tuples
 
 
 @pytest.fixture
-def small_pieces(spark):
+def small_pieces(configured):
     """Many partitions and tiny Arrow batches, so that a few rows cross all the borders."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "2",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    configured({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    configured({"spark.sql.execution.arrow.maxRecordsPerBatch": 2})
 
 
 def stations_at(spark, positions):
@@ -56,18 +49,20 @@ def uneven_network():
     )
     random.shuffle(positions)
     north, east = np.radians(positions).T
-    unit = np.column_stack([np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)])
+    unit = np.column_stack([*np.cos(north) * [np.cos(east), np.sin(east)], np.sin(north)])
     chords = np.linalg.norm(unit[:, None] - unit, axis=2)
     return positions.tolist(), 2 * 6371 * np.arcsin(np.minimum(chords / 2, 1))
 
 
 def test_nearest_stations_are_exact_however_uneven_the_network(spark, uneven_network):
     positions, distances = uneven_network
-    expected = [
-        {"id": f"{own:04}", "neighbour_no": n, "neighbour_id": f"{other:04}", "distance_km": km[other]}
-        for own, km in enumerate(distances)
-        for n, other in enumerate([i for i in km.round(6).argsort(kind="stable") if i != own][:5], 1)
-    ]
+    expected = []
+    for own, km in enumerate(distances):
+        others = [other for other in km.round(6).argsort(kind="stable") if other != own]
+        expected += [
+            dict(id=f"{own:04}", neighbour_no=n, neighbour_id=f"{other:04}", distance_km=km[other])
+            for n, other in enumerate(others[:5], 1)
+        ]
     assert_same_rows(neighbours.nearest_stations(stations_at(spark, positions)), expected)
 
 
@@ -104,7 +99,8 @@ def test_each_row_gets_its_predecessor_also_when_a_key_is_split(spark, small_pie
 
 def test_levels_match_a_direct_fit_with_chains_and_separate_groups(spark, small_pieces):
     random = np.random.default_rng(1)
-    spans = [(start, start + 4) for start in range(0, 60, 3)] + [(0, 30), (80, 90), (85, 95), (99, 101)]
+    spans = [(start, start + 4) for start in range(0, 60, 3)]
+    spans += [(0, 30), (80, 90), (85, 95), (99, 101)]
     readings = [
         (f"{station:04}", month(index), float(10 + station % 7 + random.normal()))
         for station, span in enumerate(spans)
@@ -128,7 +124,8 @@ def test_planted_jumps_are_found_and_blamed_on_the_right_station(spark):
         for index in range(60 * (station == 8), 360)
     ]
     stations = stations_at(spark, [(40 + station / 10, -3) for station in range(9)])
-    adjusted = records(homogeneity.homogenize_station_series(table_of(spark, MESES, rows), stations))
+    monthly = table_of(spark, MESES, rows)
+    adjusted = records(homogeneity.homogenize_station_series(monthly, stations))
     breaks = sorted((row["base"], row["fecha"]) for row in adjusted if row["is_break"])
     assert [station for station, _ in breaks] == [station for station, _ in jumps]
     assert all(abs((day - month(at)).days) < 100 for (_, day), (_, at) in zip(breaks, jumps))
@@ -150,7 +147,8 @@ def test_rain_calibration_trusts_the_forecast_until_it_knows_better(spark):
     forecast = table_of(spark, schema, [(0.6, 0), (7.0, 0)])
     untrained = models.fit_rain_calibration(table_of(spark, schema, []))
     assert tuples(untrained.transform(forecast), "predicted") == [(0.6,), (1.0,)]
-    trained = models.fit_rain_calibration(table_of(spark, schema, [(0.6, 0)] * 80 + [(0.6, 1)] * 20))
+    mostly_dry = table_of(spark, schema, [(0.6, 0)] * 80 + [(0.6, 1)] * 20)
+    trained = models.fit_rain_calibration(mostly_dry)
     assert trained.transform(forecast).first().predicted == pytest.approx(0.2, abs=0.03)
 
 

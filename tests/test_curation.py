@@ -69,7 +69,8 @@ def test_weeks_average_days_without_weights_across_new_year(spark, stations):
     daily = table_of(spark, DIAS, [dict(zip(names, day)) for day in days])
     december = [{"base": b, "fecha": date(2020, 12, 1), "hr": v} for b, v in (("A", 70), ("B", 81))]
     by_day = rollups.province_daily(daily, table_of(spark, MESES, december), stations)
-    columns = ("provincia", "anio", "semana", "hr", *names[2:], "tmed_desviacion", "tmin_desviacion")
+    spreads = ("tmed_desviacion", "tmin_desviacion")
+    columns = ("provincia", "anio", "semana", "hr", *names[2:], *spreads)
     assert tuples(rollups.province_weekly(by_day), *columns) == [
         ("08", 2021, 1, None, 0, None, 9, 5, 1, 0, 0),
         ("28", 2020, 53, 75.5, pytest.approx(1.05), 5, 18, 12.5, 4, 1.5, 3),
@@ -108,7 +109,8 @@ def test_a_spike_is_judged_in_decimals_and_needs_both_neighbouring_days(spark):
 
 def test_the_built_in_lookups_know_spain(spark):
     lookups = ProvinceLookups(spark)
-    codes = {"Araba/Álava": "01", " a coruña": "15", "Sta. Cruz de Tenerife": "38", "València": None}
+    codes = {"Araba/Álava": "01", " a coruña": "15", "Sta. Cruz de Tenerife": "38"}
+    codes |= {"València": None, "Vizcaya": None}
     names = table_of(spark, "provincia string", [(name,) for name in codes])
     assert dict(tuples(provinces.resolve_province_codes(names, lookups.keys()))) == codes
 

@@ -48,7 +48,8 @@ CASES = {
     ),
     "day": (
         dates.parse_day,
-        {"2024-02-29": date(2024, 2, 29), "2023-02-29": None, "2024-2-9": None, "2024-02-09\n": None},
+        {"2024-02-29": date(2024, 2, 29)}
+        | dict.fromkeys(["2023-02-29", "2024-2-9", "2024-02-09\n", "0000-01-01"]),
     ),
     "month": (
         dates.parse_month,

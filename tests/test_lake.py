@@ -21,7 +21,8 @@ DOCUMENT = """<r><elaborado>2024-01-02T08:00:00</elaborado><prediccion>
 <dia fecha="2024-01-03"><prob_precipitacion/><prob_precipitacion>5</prob_precipitacion>
 <prob_precipitacion>40</prob_precipitacion><estado_cielo/><estado_cielo>12</estado_cielo>
 <viento><velocidad/></viento><viento><velocidad>5</velocidad></viento>
-<viento><velocidad>25</velocidad></viento><!-- <racha_max>99</racha_max> --><racha_max>36</racha_max>
+<viento><velocidad>25</velocidad></viento><!-- <racha_max>99</racha_max> -->
+<racha_max>36</racha_max>
 <temperatura><maxima>12</maxima><minima>3</minima></temperatura><uv_max>nodato</uv_max></dia>
 </prediccion></r>"""
 
@@ -35,7 +36,8 @@ def put(lake, path, text):
 
 def landed(lake, pattern):
     files = sorted(Path(lake.root.path).glob(f"{pattern}/*.json.gz"))
-    return [json.loads(line) for f in files for line in gzip.decompress(f.read_bytes()).splitlines()]
+    texts = (gzip.decompress(file.read_bytes()) for file in files)
+    return [json.loads(line) for text in texts for line in text.splitlines()]
 
 
 def response(first_year, last_year, body):

@@ -4,23 +4,24 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from meteolake import runtime
+from meteolake.functions.rows import arrival
+from meteolake.operators.quality import find_orphans
 from meteolake.queries.registry import all_queries
+from meteolake.schemas import ARRIVAL
 from tests.support import plan_of
 
 QUERIES = all_queries()
 
 
 @pytest.fixture
-def plan(spark, small_dir):
+def plan(spark, small_dir, configured):
     """A query's plan as it would be if every table were too large to broadcast."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 9999}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield lambda name: plan_of(QUERIES[name](spark, small_dir))
-    for name in settings:
-        spark.conf.unset(name)
+    configured({"spark.sql.autoBroadcastJoinThreshold": -1})
+    configured({"spark.sql.maxMetadataStringLength": 10_000})
+    return lambda name: plan_of(QUERIES[name](spark, small_dir))
 
 
 @pytest.mark.parametrize(
@@ -53,6 +54,27 @@ def test_listings_do_not_read_file_bodies(plan):
     assert "body" not in plan("changed_partitions") + plan("missing_station_years")
 
 
+def test_a_hot_station_is_split_when_the_stations_are_too_many_to_broadcast(spark, configured):
+    configured(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.shuffle.partitions": 64,
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1kb",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1kb",
+        }
+    )
+    lines = spark.range(30_000, numPartitions=8).select(
+        F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 500).cast("string").alias("base"),
+        F.lit(2024).alias("file_year"),
+        F.lit("2024-01-01").alias("fecha"),
+        arrival(F.timestamp_seconds("id"), F.col("id")).alias(ARRIVAL),
+    )
+    stations = spark.range(499).selectExpr("string(id) AS indicativo", "'01' AS provincia")
+    orphans = find_orphans(lines, stations)
+    assert len(orphans.collect()) == 40
+    assert "skew=true" in plan_of(orphans)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=runtime.CHECKPOINT_SETTING):
