@@ -73,6 +73,15 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
     update.refresh_rollups(Warehouse(spark, args.warehouse), args.datasets, full=True)
 
 
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Join the small files that many merges leave, and print the folders no longer in use."""
+    warehouse = Warehouse(spark, args.warehouse)
+    for table in (warehouse.table(dataset.table) for dataset in args.datasets):
+        table.compact()
+        for folder in table.unused_folders():
+            print(folder)
+
+
 def _plan(spark: SparkSession, args: Arguments) -> None:
     """Write the history requests that a fetcher should make next, as CSV."""
     stations = Warehouse(spark, args.warehouse).read(schemas.BASES)
@@ -163,6 +172,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--captures")
     command(_run, "captures lake warehouse", chosen, dated, loading)
     command(_refresh, "warehouse", chosen)
+    command(_compact, "warehouse", chosen)
     command(_plan, "lake warehouse requests", dated)
     command(_catalog, "lake", printing)
     command(_check, "captures", printing)

@@ -13,6 +13,7 @@ def skewed_join(rows: DataFrame, lookup: DataFrame, *key: str, how: str = "inner
 
     Spark broadcasts the lookup if it is small enough. If not, adaptive execution splits the hot
     partitions, but only where both sides come straight from a shuffle. A lookup that was just
-    grouped by the key would skip its shuffle, so its key is rebuilt here as a new column.
+    grouped by the key would skip its shuffle, so its key is rebuilt here as a new column. For
+    the same reason, the next step must not group by the key.
     """
     return rows.join(lookup.withColumn(key[0], computed_once(F.col(key[0]))), list(key), how)

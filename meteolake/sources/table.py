@@ -223,8 +223,9 @@ class Table:
         write_id = uuid.uuid4().hex
         folder = self.location / f"data/{write_id}"
         observation = Observation()
-        # Rebalancing splits a large partition over many tasks and gathers the small ones.
-        balance_by = [_PARTITION] if self.spec.partition_by else []
+        # Rebalancing splits a large partition over many tasks and gathers the small ones. It goes
+        # by value, so that a task that is run again sends each row to the same place.
+        balance_by = [_PARTITION] if self.spec.partition_by else self.spec.key or self.spec.columns
         (
             rows.withColumn(_PARTITION, self._partition())
             .hint("rebalance", *balance_by)

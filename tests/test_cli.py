@@ -30,6 +30,7 @@ def test_from_captures_to_applications(spark, small_dir, tmp_path, capsys):
     main(["plan", lake, warehouse, as_of, f"--requests={tmp_path}/requests"])
     assert spark.read.csv(f"{tmp_path}/requests/DIA", header=True).count() > 0
 
+    assert main(["compact", warehouse, "--daily"]) == 0
     main(["catalog", lake])
     assert "velmedia" in capsys.readouterr().out
     assert main(["check", captures]) == 1
