@@ -1,11 +1,12 @@
 """Building small tables, comparing results, and opening captured tables in DuckDB."""
 
-import math
 from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -32,8 +33,7 @@ def defined(connection, name, select="SELECT * FROM {}"):
 
 def records(rows):
     """A DataFrame, an Arrow table or a list as a list of dicts, with timestamps as instants."""
-    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
-    return table.to_pylist() if isinstance(table, pa.Table) else list(table)
+    return _arrow(rows).to_pylist()
 
 
 def tuples(rows, *columns):
@@ -73,22 +73,33 @@ def _sortable(value):
     return (value is not None, round(value, 6) if isinstance(value, float) else value)
 
 
-def _same(found, expected, tolerance):
-    if isinstance(found, float) and isinstance(expected, (int, float)):
-        return math.isclose(found, expected, rel_tol=tolerance, abs_tol=tolerance)
-    return found == expected
+def _arrow(rows):
+    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
+    return table if isinstance(table, pa.Table) else pa.Table.from_pylist(list(table))
+
+
+def _in_order(table):
+    """Sorted by all columns. Floats come last and rounded, as their last bits may differ."""
+    exact = [column for column in table.columns if column.type != pa.float64()]
+    floats = [pc.round(column, 6) for column in table.columns if column.type == pa.float64()]
+    keys = pa.table(exact + floats, names=table.column_names)
+    return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
 
 
 def assert_same_rows(found, expected, tolerance=1e-9):
     """Both have the same columns and rows, repeats included, in any order."""
-    found, expected = records(found), records(expected)
+    found, expected = _arrow(found), _arrow(expected)
     assert len(found) == len(expected), f"{len(found)} rows instead of {len(expected)}"
     if not found:
         return
-    assert set(found[0]) == set(expected[0]), set(found[0]) ^ set(expected[0])
-    columns = sorted(found[0], key=lambda name: any(isinstance(r[name], float) for r in found))
-    for left, right in zip(tuples(found, *columns), tuples(expected, *columns)):
-        if left != right:
-            pairs = zip(columns, zip(left, right))
-            wrong = {name: pair for name, pair in pairs if not _same(*pair, tolerance)}
-            assert not wrong, f"(found, expected) = {wrong} in {dict(zip(columns, right))}"
+    names = found.column_names
+    assert set(names) == set(expected.column_names), set(names) ^ set(expected.column_names)
+    expected = pa.table({name: expected[name].cast(found[name].type) for name in names})
+    found, expected = _in_order(found), _in_order(expected)
+    for name in names:
+        left, right = found[name], expected[name]
+        same = pc.equal(left, right).fill_null(False).to_numpy()
+        if left.type == pa.float64():
+            same = np.isclose(left.to_numpy(), right.to_numpy(), rtol=tolerance, atol=tolerance)
+        wrong = np.flatnonzero(~same & pc.or_(left.is_valid(), right.is_valid()).to_numpy())[:1]
+        assert not len(wrong), (name, records(found.take(wrong)), records(expected.take(wrong)))
