@@ -53,7 +53,7 @@ def require_unique_keys(rows: DataFrame, key: Sequence[str]) -> None:
 
 def upsert_replace(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """Batch rows, and the target rows that they do not replace. A null replaces a value too."""
-    return target.join(batch.select(*key), list(key), "left_anti").unionByName(batch)
+    return unseen_rows(batch, target, key).unionByName(batch)
 
 
 def unseen_rows(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -61,6 +61,11 @@ def unseen_rows(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> Data
     return batch.join(target.select(*key), list(key), "left_anti")
 
 
+def insert_new(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Target rows, and one batch row for each unseen key. Without a key, every batch row."""
+    return target.unionByName(unseen_rows(target, one_per_key(batch, key), key) if key else batch)
+
+
 def compare_with_stored(
     batch: DataFrame,
     stored: DataFrame,

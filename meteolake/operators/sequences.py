@@ -11,7 +11,7 @@ from meteolake.operators.merge import first_rows
 from meteolake.runtime import task_count
 
 HOT_KEY_ROWS = 1_000_000
-_PROBE_ROWS = 1_000
+_PROBE_BUCKETS = 4096
 # Ranges are dealt to tasks by hash, which evens out only if there are several for each.
 _RANGES_PER_TASK = 8
 
@@ -36,10 +36,13 @@ def day_runs(days: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFr
 
 
 def has_hot_key(rows: DataFrame, key: Sequence[str], limit: int = HOT_KEY_ROWS) -> bool:
-    """Whether some key has more than about `limit` rows. An estimate, only for choosing a plan."""
-    fraction = min(1.0, _PROBE_ROWS / limit)
-    sizes = rows.select(*key).sample(fraction, seed=0).groupBy(*key).count()
-    return not sizes.where(F.col("count") > limit * fraction).isEmpty()
+    """Whether some key has more than about `limit` rows. An estimate, only for choosing a plan.
+
+    Counting by hash bucket shuffles next to nothing, and a hot key makes its bucket stand out.
+    """
+    buckets = rows.groupBy(F.pmod(F.xxhash64(*key), _PROBE_BUCKETS)).count()
+    (excess,) = buckets.agg(F.max("count") - F.sum("count") / _PROBE_BUCKETS).first()
+    return (excess or 0) > limit
 
 
 def with_previous(

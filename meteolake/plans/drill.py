@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from meteolake.schemas import TableSpec
-from meteolake.sources.table import Commit, Notes, Table, Writes
+from meteolake.sources.table import Notes, Snapshot, Table, Writes
 from meteolake.sources.warehouse import Warehouse
 
 
@@ -14,7 +14,7 @@ class _PlannedStop(Exception):
 
 
 class _StoppingTable(Table):
-    def _publish(self, base: Commit, writes: Writes, notes: Notes | None = None) -> None:
+    def _commit(self, base: Snapshot, writes: Writes, notes: Notes | None = None) -> None:
         raise _PlannedStop
 
 

@@ -28,7 +28,7 @@ from meteolake.schemas import (
     PROV_SEMANAS,
     TableSpec,
 )
-from meteolake.sources.table import Commit, Table
+from meteolake.sources.table import Snapshot, Table
 from meteolake.sources.warehouse import Warehouse
 
 _BUILT_FROM = "built_from"
@@ -37,28 +37,28 @@ _HISTORY_TABLES = (DIAS, MESES, BASES)
 
 @dataclass(frozen=True)
 class _HistoryState:
-    """One commit of each table that the history rollups depend on."""
+    """One snapshot of each table that the history rollups depend on."""
 
     warehouse: Warehouse
-    commits: Mapping[TableSpec, Commit]
+    snapshots: Mapping[TableSpec, Snapshot]
 
     @classmethod
     def current(cls, warehouse: Warehouse) -> _HistoryState:
-        return cls(warehouse, {spec: warehouse.table(spec).commit() for spec in _HISTORY_TABLES})
+        return cls(warehouse, {spec: warehouse.table(spec).snapshot() for spec in _HISTORY_TABLES})
 
     @classmethod
     def behind(cls, warehouse: Warehouse, rollup: TableSpec) -> _HistoryState:
         """The state that a rollup was built from, which is empty if it never was."""
-        versions = warehouse.table(rollup).commit().notes.get(_BUILT_FROM, {})
-        commits = {s: warehouse.table(s).commit(versions.get(s.name, 0)) for s in _HISTORY_TABLES}
-        return cls(warehouse, commits)
+        versions = warehouse.table(rollup).snapshot().notes.get(_BUILT_FROM, {})
+        tables = (warehouse.table(spec) for spec in _HISTORY_TABLES)
+        return cls(warehouse, {t.spec: t.snapshot(versions.get(t.spec.name, 0)) for t in tables})
 
     @property
     def versions(self) -> dict[str, int]:
-        return {spec.name: commit.version for spec, commit in self.commits.items()}
+        return {spec.name: at.version for spec, at in self.snapshots.items()}
 
     def read(self, years: Collection[str] | None = None) -> History:
-        table, at = self.warehouse.table, self.commits
+        table, at = self.warehouse.table, self.snapshots
         return History(
             daily=table(DIAS).read(years, at[DIAS]),
             monthly=table(MESES).read(years, at[MESES]),
@@ -69,14 +69,14 @@ class _HistoryState:
         """The years whose rollups may differ, or None if any may because a station moved."""
         if not any(old.versions.values()):
             return None
-        if old.commits[BASES] != self.commits[BASES]:
+        if old.snapshots[BASES] != self.snapshots[BASES]:
             before, after = (state.read(years=()).stations for state in (old, self))
             if not changes.moved_stations(before, after).isEmpty():
                 return None
         return {
             year
             for spec in (DIAS, MESES)
-            for year in self.commits[spec].changed_since(old.commits[spec])
+            for year in self.snapshots[spec].changed_since(old.snapshots[spec])
         }
 
 
@@ -98,8 +98,8 @@ def refresh_history_rollups(warehouse: Warehouse, full: bool = False) -> None:
     """Refresh `prov_dias`, then `prov_semanas` from it. With `full`, rebuild them from nothing."""
     refresh_province_days(warehouse, full)
     days, weeks = warehouse.table(PROV_DIAS), warehouse.table(PROV_SEMANAS)
-    source = days.commit()
-    if full or weeks.commit().notes != source.notes:
+    source = days.snapshot()
+    if full or weeks.snapshot().notes != source.notes:
         weeks.overwrite(rollups.province_weekly(days.read(at=source)), notes=source.notes)
 
 
@@ -126,7 +126,7 @@ def refresh_partitions(
     source: Table, rollup: Table, summarize: Callable[[DataFrame], DataFrame], full: bool = False
 ) -> None:
     """Recompute the partitions of a rollup whose namesakes in its source table changed."""
-    old, new = source.commit(rollup.commit().notes.get(_BUILT_FROM, 0)), source.commit()
+    old, new = source.snapshot(rollup.snapshot().notes.get(_BUILT_FROM, 0)), source.snapshot()
     if full or old != new:
         changed = None if full else new.changed_since(old)
         rollup.overwrite(summarize(source.read(changed, new)), changed, {_BUILT_FROM: new.version})

@@ -65,10 +65,10 @@ def _select_history(
     """
     if options.full_reload:
         return source.lines(dataset), {}
-    commit = warehouse.table(dataset.table).commit()
-    years = incremental.reload_years([int(y) for y in commit.writes], as_of, options.first_year)
-    if commit.notes.get("as_of") == as_of.isoformat():
-        years = sorted({*years, *commit.notes["years"]})
+    snapshot = warehouse.table(dataset.table).snapshot()
+    years = incremental.reload_years([int(y) for y in snapshot.writes], as_of, options.first_year)
+    if snapshot.notes.get("as_of") == as_of.isoformat():
+        years = sorted({*years, *snapshot.notes["years"]})
     lines = source.lines(dataset, F.col("file_year").isin(years))
     return lines, {"as_of": as_of.isoformat(), "years": years}
 
@@ -83,14 +83,14 @@ def _select_forecasts(
     if options.full_reload:
         return source.lines(FORECASTS), {}
     table = warehouse.table(PREDICCION)
-    commit = table.commit()
-    version, noted = commit.notes.get("newest_issue", (0, None))
-    unsearched = table.read(commit.changed_since(table.commit(version)), commit)
+    snapshot = table.snapshot()
+    version, noted = snapshot.notes.get("newest_issue", (0, None))
+    unsearched = table.read(snapshot.changed_since(table.snapshot(version)), snapshot)
     found = [noted and date.fromisoformat(noted), incremental.newest_issue_date(unsearched)]
     newest = max(filter(None, found), default=None)
     cutoff = incremental.lookback_cutoff(newest, options.lookback_days)
     lines = source.lines(FORECASTS, incremental.issued_after(F.col("elaborado"), F.lit(cutoff)))
-    return lines, {"newest_issue": [commit.version, str(newest)]} if newest else {}
+    return lines, {"newest_issue": [snapshot.version, str(newest)]} if newest else {}
 
 
 def _require_clean(warehouse: Warehouse, selected: dict[Dataset, DataFrame]) -> None:

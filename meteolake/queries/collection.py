@@ -67,11 +67,10 @@ def resume_history_collection(
 
 
 def archive_documents(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Archive the forecast sources day by day, and return the size and digest of each one kept."""
-    captures, lake = Captures(spark, data_dir), Workspace(spark, work_dir).lake
-    for day in captures.days(FORECAST_DOCS):
-        parsed = bulletins.parse_documents(captures.on(day).read(FORECAST_DOCS))
-        collect.archive_documents(lake, bulletins.usable_documents(parsed))
+    """Archive the first source of each forecast, and return the size and digest of each one."""
+    lake = Workspace(spark, work_dir).lake
+    parsed = bulletins.parse_documents(Captures(spark, data_dir).read(FORECAST_DOCS))
+    collect.archive_documents(lake, bulletins.usable_documents(parsed))
     digests = {"n_bytes": F.octet_length("source").cast("bigint"), "sha256": F.sha2("source", 256)}
     return lake.control.read(collect.ARCHIVE).withColumns(digests).drop("source")
 

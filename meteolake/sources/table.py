@@ -37,15 +37,15 @@ Notes = Mapping[str, Any]
 
 
 @dataclass(frozen=True)
-class Commit:
+class Snapshot:
     """A version of a table: the writes that make up each partition, and the jobs' notes."""
 
     version: int = 0
     writes: Writes = field(default_factory=dict)
     notes: Notes = field(default_factory=dict)
 
-    def changed_since(self, earlier: Commit) -> set[str]:
-        """The partitions whose files differ from those of an earlier commit."""
+    def changed_since(self, earlier: Snapshot) -> set[str]:
+        """The partitions whose files differ from those of an earlier snapshot."""
         before, after = earlier.writes, self.writes
         return {name for name in {*before, *after} if before.get(name) != after.get(name)}
 
@@ -65,27 +65,29 @@ class Table:
         self.spec = spec
         self.location = root / spec.name
 
-    def commit(self, version: int | None = None) -> Commit:
-        """The given commit, by default the newest. Version 0 is the empty table."""
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """The given version, by default the newest. Version 0 is the empty table."""
         version = self._newest_version() if version is None else version
-        return Commit(**json.loads(self._commit_file(version).read_text())) if version else Commit()
+        if not version:
+            return Snapshot()
+        return Snapshot(**json.loads(self._commit_file(version).read_text()))
 
     def read(
-        self, partitions: Collection[str] | None = None, at: Commit | Written | None = None
+        self, partitions: Collection[str] | None = None, at: Snapshot | Written | None = None
     ) -> DataFrame:
-        """The table's rows as of the newest commit, or those of one commit or write."""
-        return self._scan((at or self.commit()).writes, partitions).drop(ARRIVAL)
+        """The table's rows as they are now, or those of one snapshot or write."""
+        return self._scan((at or self.snapshot()).writes, partitions).drop(ARRIVAL)
 
     def overwrite(
         self, rows: DataFrame, partitions: Collection[str] | None = None, notes: Notes | None = None
     ) -> Written:
         """Replace the table, or the given partitions, once the written keys prove unique."""
-        base = self.commit()
+        base = self.snapshot()
         written = self._write(rows)
         require_unique_keys(self._scan(written.writes), self.spec.key)
         replaced = base.writes if partitions is None else partitions
         kept = {name: writes for name, writes in base.writes.items() if name not in replaced}
-        self._publish(base, {**kept, **written.writes}, notes)
+        self._commit(base, {**kept, **written.writes}, notes)
         return written
 
     def upsert(
@@ -102,9 +104,9 @@ class Table:
         """
         if not known_unique:
             require_unique_keys(batch, self.spec.key)
-        base = self.commit()
+        base = self.snapshot()
         written = self._write(batch, observe)
-        self._publish(base, self._superseding(base, written, written.writes), notes)
+        self._commit(base, self._superseding(base, written, written.writes), notes)
         return written
 
     def insert_new(
@@ -119,12 +121,12 @@ class Table:
 
         A table without key columns takes every row.
         """
-        base, key = self.commit(), self.spec.key
+        base, key = self.snapshot(), self.spec.key
         if key and not known_unique:
             batch = one_per_key(batch, key)
         with self._stored_beside(batch, base) as stored:
             written = self._write(unseen_rows(stored, batch, key) if key else batch, observe)
-        self._publish(base, _combined(base.writes, written.writes), notes)
+        self._commit(base, _combined(base.writes, written.writes), notes)
         return written
 
     def merge(self, batch: DataFrame, keep: Literal["newest", "oldest"]) -> Written:
@@ -133,30 +135,31 @@ class Table:
         The outcome does not depend on the order of the batches, and a batch that comes twice writes
         nothing. A partition is rewritten only if one of its stored rows loses.
         """
-        base, key = self.commit(), list(self.spec.key)
+        base, key = self.snapshot(), list(self.spec.key)
         own, rival = F.col(ARRIVAL), F.col("rival")
         wins = rival.isNull() | {"newest": own > rival, "oldest": own < rival}[keep]
         contested = F.collect_set(F.when(rival.isNotNull(), F.col(_PARTITION).cast("string")))
         with self._stored_beside(batch, base) as stored:
             winners = batch.join(stored.select(*key, own.alias("rival")), key, "left").where(wins)
             written = self._write(winners, [contested.alias("contested")])
-        self._publish(base, self._superseding(base, written, written.observed.get("contested", ())))
+        self._commit(base, self._superseding(base, written, written.observed.get("contested", ())))
         return written
 
     def compact(self, max_writes: int = 8) -> Written:
         """Rewrite the partitions that many small batches have split. No row changes."""
-        base = self.commit()
+        base = self.snapshot()
         split = {name for name, writes in base.writes.items() if len(writes) > max_writes}
         written = self._write(self._scan(base.writes, split))
-        self._publish(base, {**base.writes, **written.writes})
+        self._commit(base, {**base.writes, **written.writes})
         return written
 
     def unused_folders(self) -> list[str]:
         """Data folders outside the newest commit: older versions and what stopped jobs left.
 
-        Nothing is ever deleted here. This list is for the retention policy of the storage.
+        Nothing is ever deleted here. The list is for the storage's retention policy, to be taken
+        between jobs: a refresh that is still due compares with the previous version.
         """
-        used = set(self._folders(self.commit().writes))
+        used = set(self._folders(self.snapshot().writes))
         data = self.location / "data"
         found = (
             f"{data.path}/{write}/{name}"
@@ -185,7 +188,7 @@ class Table:
         return rule() if rule else F.lit(_WHOLE_TABLE)
 
     @contextmanager
-    def _stored_beside(self, batch: DataFrame, base: Commit) -> Iterator[DataFrame]:
+    def _stored_beside(self, batch: DataFrame, base: Snapshot) -> Iterator[DataFrame]:
         """The stored rows in the batch's partitions. Finding those keeps the batch cached."""
         if not (base.writes and self.spec.partition_by):
             yield self._scan(base.writes)
@@ -196,7 +199,7 @@ class Table:
             names = {name for (name,) in values.select(F.col(_PARTITION).cast("string")).collect()}
             yield self._scan(base.writes, names)
 
-    def _superseding(self, base: Commit, written: Written, contested: Collection[str]) -> Writes:
+    def _superseding(self, base: Snapshot, written: Written, contested: Collection[str]) -> Writes:
         """The table with a write added, and the stored rows with its keys taken out."""
         kept = {name: writes for name, writes in base.writes.items() if name not in contested}
         if rewritten := base.writes.keys() - kept.keys():
@@ -240,10 +243,10 @@ class Table:
         observed = dict(observation.get) if names else {}
         return Written({name: [write_id] for name in names}, observed.pop("n_rows", 0), observed)
 
-    def _publish(self, base: Commit, writes: Writes, notes: Notes | None = None) -> None:
-        commit = Commit(base.version + 1, writes, {**base.notes, **(notes or {})})
-        if (commit.writes, commit.notes) != (base.writes, base.notes):
-            self._commit_file(commit.version).create_text(json.dumps(asdict(commit)))
+    def _commit(self, base: Snapshot, writes: Writes, notes: Notes | None = None) -> None:
+        new = Snapshot(base.version + 1, writes, {**base.notes, **(notes or {})})
+        if (new.writes, new.notes) != (base.writes, base.notes):
+            self._commit_file(new.version).create_text(json.dumps(asdict(new)))
 
 
 def _combined(first: Writes, second: Writes) -> Writes:

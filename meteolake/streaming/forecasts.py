@@ -29,10 +29,10 @@ def _landing_day() -> Column:
 
 
 def _stored_frontier(table: Table) -> Mapping[str, str]:
-    commit = table.commit()
-    if _FRONTIER in commit.notes:
-        return commit.notes[_FRONTIER]
-    newest_issue = newest_issue_date(table.read(at=commit))
+    snapshot = table.snapshot()
+    if _FRONTIER in snapshot.notes:
+        return snapshot.notes[_FRONTIER]
+    newest_issue = newest_issue_date(table.read(at=snapshot))
     return {str(date.min): str(newest_issue)} if newest_issue else {}
 
 

@@ -58,9 +58,9 @@ def test_corrections_lower_a_maximum_and_late_lines_do_not_undo_them(
         streams = {DAILY: land(DAILY_RECORDS, *days), MONTHLY: land(MONTHLY_RECORDS, *months)}
         drain(history.stream_history(streams, warehouse), progress)
         assert tuples(warehouse.read(PROV_SEMANAS), "tmax", "hr") == [week]
-    version = warehouse.table(DIAS).commit().version
+    version = warehouse.table(DIAS).snapshot().version
     drain(history.stream_history(streams, warehouse), progress)
-    assert warehouse.table(DIAS).commit().version == version
+    assert warehouse.table(DIAS).snapshot().version == version
     assert warehouse.quarantined("dias").count() == 1
 
 

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from meteolake.functions.rows import arrival
-from meteolake.operators.merge import KeyViolation
+from meteolake.operators.merge import KeyViolation, insert_new, upsert_replace
 from meteolake.schemas import ARRIVAL, TableSpec, columns_of
 from meteolake.sources.warehouse import Warehouse
 from tests.support import table_of, tuples
@@ -32,16 +32,23 @@ def table(warehouse, batch):
     return table
 
 
+def test_the_two_merges_as_plain_dataframe_steps(batch):
+    target, rows = batch((A, 1), (B, 2)), batch((B, None), (C, 3))
+    assert tuples(upsert_replace(target, rows, ["fecha"])) == [(A, 1), (B, None), (C, 3)]
+    assert tuples(insert_new(target, rows.union(rows), ["fecha"])) == [(A, 1), (B, 2), (C, 3)]
+    assert insert_new(target, rows, []).count() == 4
+
+
 def test_a_table_that_was_never_written_is_empty(warehouse):
     rows = warehouse.read(READINGS)
     assert rows.isEmpty() and rows.dtypes == list(READINGS.types.items())
 
 
 def test_upsert_replaces_whole_rows_and_leaves_other_partitions_alone(table, batch):
-    before = table.commit()
+    before = table.snapshot()
     table.upsert(batch((B, None), (D, 4)))
     assert tuples(table.read()) == [(A, 1), (B, None), (C, 3), (D, 4)]
-    assert table.commit().changed_since(before) == {"2023", "2024"}
+    assert table.snapshot().changed_since(before) == {"2023", "2024"}
     assert tuples(table.read(at=before)) == [(A, 1), (B, 2), (C, 3)]
 
 
@@ -49,7 +56,7 @@ def test_upsert_replaces_whole_rows_and_leaves_other_partitions_alone(table, bat
 def test_bad_keys_are_refused_before_anything_is_written(table, batch, rows):
     with pytest.raises(KeyViolation):
         table.upsert(batch(*rows))
-    assert table.commit().version == 1 and not table.unused_folders()
+    assert table.snapshot().version == 1 and not table.unused_folders()
 
 
 def test_insert_new_keeps_stored_rows_and_files(table, batch):
@@ -58,7 +65,7 @@ def test_insert_new_keeps_stored_rows_and_files(table, batch):
     assert tuples(table.read()) == [(A, 1), (B, 2), (C, 3), (D, 4)]
     assert files < set(table.read().inputFiles())
     assert table.insert_new(batch((D, 9))).n_rows == 0
-    assert table.commit().version == 2
+    assert table.snapshot().version == 2
 
 
 def test_a_table_without_a_key_takes_every_row(warehouse, batch):
@@ -81,8 +88,8 @@ def test_overwriting_a_partition_with_nothing_empties_it(table, batch):
 
 
 def test_of_two_writers_the_slower_one_fails(warehouse, table, batch, monkeypatch):
-    slower, seen = warehouse.table(READINGS), table.commit()
-    monkeypatch.setattr(slower, "commit", lambda: seen)
+    slower, seen = warehouse.table(READINGS), table.snapshot()
+    monkeypatch.setattr(slower, "snapshot", lambda: seen)
     table.upsert(batch((A, 7)))
     with pytest.raises(FileExistsError):
         slower.upsert(batch((D, 4)))
@@ -97,10 +104,10 @@ def test_a_merge_by_arrival_rewrites_only_partitions_in_which_a_row_loses(wareho
         return table.merge(batch(*rows).withColumn(ARRIVAL, by_value), "newest").n_rows
 
     merge((A, 5), (B, 5))
-    first = table.commit().writes
+    first = table.snapshot().writes
     assert [merge((A, 6), (B, 4), (C, 1)) for _ in range(2)] == [2, 0]
     assert tuples(table.read()) == [(A, 6), (B, 5), (C, 1)]
-    second = table.commit().writes
+    second = table.snapshot().writes
     assert first["2023"][0] in second["2023"] and first["2022"][0] not in second["2022"]
 
 

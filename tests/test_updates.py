@@ -100,9 +100,9 @@ def test_an_update_stopped_at_every_table_in_turn_ends_like_an_unbroken_one(ware
     run(warehouse, captures, FIRST_RUN)
     job = partial(run, captures=captures, as_of=SECOND_RUN)
     for spec in (BASES, MESES, DIAS, PROV_DIAS, PROV_SEMANAS):
-        before = warehouse.table(spec).commit()
+        before = warehouse.table(spec).snapshot()
         stop_while_writing(warehouse, spec, job)
-        assert warehouse.table(spec).commit() == before
+        assert warehouse.table(spec).snapshot() == before
     job(warehouse)
     assert tuples(warehouse.read(PROV_DIAS), "tmax", "hr") == [(1, 50), (4, None), (6, None)]
     assert_rollups_are_current(warehouse)
@@ -128,10 +128,10 @@ def test_a_strict_update_writes_nothing_if_any_line_is_dirty(warehouse, captures
 def test_the_lookback_starts_just_after_local_midnight(warehouse, captures):
     run(warehouse, captures, FIRST_RUN, [FORECASTS])
     rollup = warehouse.table(MUN_PREDICCION)
-    before = rollup.commit()
+    before = rollup.snapshot()
     run(warehouse, captures, SECOND_RUN, [FORECASTS])
     assert [day.day for (day,) in tuples(warehouse.read(PREDICCION), "fecha")] == [11, 20]
-    assert rollup.commit().changed_since(before) == {"2024-01-08"}
+    assert rollup.snapshot().changed_since(before) == {"2024-01-08"}
 
 
 def test_the_whole_job_needs_a_dataset_and_skips_the_load_without_files(captures, lake, warehouse):
