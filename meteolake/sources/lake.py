@@ -145,7 +145,9 @@ class Lake:
     def write(self, dataset: Dataset, rows: DataFrame, order: Sequence[str] = ()) -> None:
         """Land rows with their arrival, replacing the folders that get rows and no others.
 
-        Each task writes one file per folder, so callers partition `rows` by folder.
+        Each task writes one file per folder, so callers partition `rows` by folder. Spark escapes
+        the colons of an issue time, so a folder that another tool named without escaping is not
+        replaced but stays beside the new one. A load still takes each key once.
         """
         text_columns = {name for name, data_type in rows.dtypes if data_type == "string"}
         numeric = {name for name, data_type in dataset.table.types.items() if data_type != "string"}
