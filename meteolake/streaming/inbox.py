@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
+from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from meteolake.functions.dates import utc_midnight
+from meteolake.runtime import together
 from meteolake.sources.captures import Capture, Captures
 from meteolake.sources.filesystem import Location
 
@@ -30,13 +32,16 @@ def drain(job: DataStreamWriter, progress_folder: str) -> None:
         query.stop()
 
 
-def _pack_deliveries(captures: Captures, capture: Capture, target: Location, count: int) -> None:
-    """Write a table as up to `count` folders, each a run of whole UTC days of arrival."""
+def _pack_deliveries(captures: Captures, capture: Capture, folder: str, count: int) -> None:
+    """Write a table as up to `count` numbered folders, each a run of whole UTC days of arrival."""
     days = captures.days(capture)
-    starts = {days[len(days) * index // count] for index in range(1, count) if days}
-    passed = ((F.col(capture.time) >= utc_midnight(day)).cast("int") for day in starts)
-    rows = captures.read(capture).withColumn("delivery", sum(passed, F.lit(0)))
-    rows.write.partitionBy("delivery").parquet(target.path)
+    starts = sorted({days[len(days) * index // count] for index in range(count) if days})
+    spans = (replace(captures, start=a, end=b) for a, b in pairwise([*starts, captures.end]))
+    writes = (
+        partial(span.read(capture).write.parquet, f"{folder}/{capture.name}/{index}")
+        for index, span in enumerate(spans)
+    )
+    together(captures.spark, *writes)
 
 
 def replay(
@@ -52,13 +57,13 @@ def replay(
     progress for the next, as a scheduler would run it.
     """
     spark, root = captures.spark, Location(captures.spark, work_folder)
-    for capture in tables:
-        _pack_deliveries(captures, capture, root / f"pending/{capture.name}", deliveries)
-        (root / f"inbox/{capture.name}").make_folder()
+    pending = f"{root.path}/pending"
+    together(spark, *(partial(_pack_deliveries, captures, t, pending, deliveries) for t in tables))
     for index in range(deliveries):
-        for capture in tables:
-            delivery = root / f"pending/{capture.name}/delivery={index}"
+        for table in tables:
+            inbox, delivery = root / f"inbox/{table.name}", root / f"pending/{table.name}/{index}"
+            inbox.make_folder()
             if delivery.exists():
-                delivery.move_to(root / f"inbox/{capture.name}/{index}")
+                delivery.move_to(inbox / str(index))
         streams = (read_inbox(spark, table, f"{root.path}/inbox/{table.name}") for table in tables)
         drain(job(*streams), f"{root.path}/progress")
