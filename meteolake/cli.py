@@ -6,6 +6,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from typing import get_type_hints
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,7 @@ from meteolake.streaming.inbox import drain, read_inbox
 Arguments = argparse.Namespace
 
 _DATASET_FLAGS = {"--daily": DAILY, "--monthly": MONTHLY, "--forecasts": FORECASTS}
+_PARSERS = {date: date.fromisoformat, int: int}
 _SINGLE_STREAMS = {
     "forecasts": (captures.FORECAST_RECORDS, forecasts.stream_forecasts),
     "municipality-forecast": (captures.FORECAST_RECORDS, forecasts.stream_municipality_forecast),
@@ -51,7 +53,8 @@ def _emit(rows: DataFrame, args: Arguments) -> None:
 
 def _collect(spark: SparkSession, args: Arguments) -> None:
     """Land captured responses and documents in the raw lake."""
-    update.run_collection(Captures(spark, args.captures), Lake(spark, args.lake), args.datasets)
+    source, lake = Captures(spark, args.captures), Lake(spark, args.lake)
+    update.run_collection(source, lake, args.datasets, args.as_of if args.resume else None)
 
 
 def _update(spark: SparkSession, args: Arguments) -> None:
@@ -138,7 +141,11 @@ def _publish(spark: SparkSession, args: Arguments) -> None:
 
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query over the captured tables."""
-    _emit(all_queries()[args.name](spark, args.captures), args)
+    query = all_queries()[args.name]
+    types = get_type_hints(query)
+    settings = (setting.split("=", 1) for setting in args.set)
+    keywords = {name: _PARSERS.get(types[name], str)(text) for name, text in settings}
+    _emit(query(spark, args.captures, **keywords), args)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -164,7 +171,9 @@ def _parser() -> argparse.ArgumentParser:
             own.add_argument(f"--{name}", required=True)
         return own
 
-    command(_collect, "captures lake", chosen)
+    command(_collect, "captures lake", chosen, dated).add_argument(
+        "--resume", action="store_true", help="skip closed years that the lake already covers"
+    )
     source = command(_update, "warehouse", chosen, dated, loading).add_mutually_exclusive_group(
         required=True
     )
@@ -180,7 +189,9 @@ def _parser() -> argparse.ArgumentParser:
     command(_stream, "inbox warehouse progress").add_argument("job", choices=jobs)
     command(_sql, "warehouse", dated, printing).add_argument("statement")
     command(_publish, "warehouse url", dated)
-    command(_query, "captures", printing).add_argument("name", choices=sorted(all_queries()))
+    query = command(_query, "captures", printing)
+    query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
+    query.add_argument("--set", action="append", default=[], help="such as as_of=2024-03-31")
     return parser
 
 

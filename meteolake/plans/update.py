@@ -16,7 +16,7 @@ from meteolake.operators import curate, incremental
 from meteolake.operators.merge import upsert_replace
 from meteolake.plans import collect, load, refresh
 from meteolake.plans.load import LoadReport
-from meteolake.runtime import together
+from meteolake.runtime import checkpoint, together
 from meteolake.schemas import (
     BASES,
     FIRST_YEAR,
@@ -160,15 +160,24 @@ def run_update(
     return reports
 
 
-def run_collection(captures: Captures, lake: Lake, datasets: Sequence[Dataset]) -> list[Dataset]:
-    """Land the chosen datasets, and the stations with any history. Returns those that got files."""
+def run_collection(
+    captures: Captures, lake: Lake, datasets: Sequence[Dataset], resume_as_of: date | None = None
+) -> list[Dataset]:
+    """Land the chosen datasets, and the stations with any history. Returns those to load.
+
+    With `resume_as_of`, years that are closed on that date and already covered are left alone.
+    """
     if not datasets:
         raise ValueError("choose at least one dataset")
     landed = [dataset for dataset in datasets if dataset is not FORECASTS]
     if landed:
         collect.collect_stations(lake, captures.lines(STATIONS))
     if history := [dataset for dataset in datasets if dataset in HISTORY]:
-        collect.collect_history(lake, captures.read(API_RESPONSES), history)
+        responses = captures.read(API_RESPONSES)
+        if resume_as_of:
+            covered = checkpoint(collect.covered_years(lake))
+            responses = collect.still_needed(responses, covered, resume_as_of)
+        collect.collect_history(lake, responses, history)
     if FORECASTS in datasets:
         if collect.collect_forecasts(lake, captures.read(FORECAST_DOCS)).n_folders:
             landed.append(FORECASTS)

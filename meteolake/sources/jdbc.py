@@ -33,11 +33,14 @@ class Database:
     ) -> None:
         """Bulk-load rows, creating the table with matching types where needed.
 
-        Columns in `text_lengths` become VARCHAR, which unlike the default can be indexed.
+        Columns in `text_lengths` become VARCHAR, which unlike the default can be indexed. Where the
+        database allows it, a replaced table is emptied, so it keeps its indexes and grants.
         """
         if mode not in _SAVE_MODES:
             raise ValueError(f"mode must be one of {sorted(_SAVE_MODES)}, not {mode!r}")
-        writer = rows.write.options(batchsize=self.batch_size, numPartitions=self.connections)
+        writer = rows.write.options(
+            batchsize=self.batch_size, numPartitions=self.connections, truncate=True
+        )
         if lengths := {name: n for name, n in (text_lengths or {}).items() if name in rows.columns}:
             declared = ", ".join(f"{name} VARCHAR({n})" for name, n in lengths.items())
             writer = writer.option("createTableColumnTypes", declared)

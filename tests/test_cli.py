@@ -1,11 +1,15 @@
 """A day's commands, from captures to SQL."""
 
+import shutil
+
 import pytest
 
 from meteolake.cli import main
+from meteolake.schemas import MONTHLY
 from meteolake.sources.jdbc import configured_database
+from meteolake.sources.uploads import changed_folders
 from tests import brute_force
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, tuples
 
 
 def test_a_job_without_a_dataset_is_refused(capsys):
@@ -34,3 +38,27 @@ def test_from_captures_to_applications(spark, small_dir, tmp_path, capsys):
     main(["catalog", lake])
     assert "velmedia" in capsys.readouterr().out
     assert main(["check", captures]) == 1
+
+
+def test_a_resumed_collection_lands_only_open_years_again(spark, small_dir, lake):
+    command = ["collect", f"--captures={small_dir}", f"--lake={lake.root.path}", "--monthly"]
+    main(command)
+    before = lake.files([MONTHLY]).checkpoint()
+    main([*command, "--resume", "--as-of=2024-04-01"])
+    folders = tuples(changed_folders(before, lake.files([MONTHLY])))
+    assert {folder[-4:] for (folder,) in folders} == {"2024"}
+
+
+def test_a_stream_serves_the_outlook_of_the_batch_query(spark, small_dir, tmp_path):
+    inbox = tmp_path / "inbox" / "forecast_records"
+    inbox.mkdir(parents=True)
+    shutil.copy(f"{small_dir}/forecast_records.parquet", inbox)
+    warehouse, progress = f"--warehouse={tmp_path}/warehouse", f"--progress={tmp_path}/progress"
+    main(["stream", "municipality-forecast", f"--inbox={inbox.parent}", warehouse, progress])
+    outlook = "SELECT * FROM prov_semana_prediccion"
+    main(["sql", warehouse, "--as-of=2024-03-20", f"--output={tmp_path}/served", outlook])
+    query = ["query", "province_outlook", f"--captures={small_dir}", "--set=as_of=2024-03-20"]
+    main([*query, f"--output={tmp_path}/computed"])
+    served = spark.read.parquet(f"{tmp_path}/served")
+    assert not served.isEmpty()
+    assert_same_rows(served, spark.read.parquet(f"{tmp_path}/computed"))
