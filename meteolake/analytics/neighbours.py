@@ -154,11 +154,10 @@ def station_sites(stations: DataFrame, link_km: float = SITE_LINK_KM) -> DataFra
     links = searches.join(targets, "cell").where(
         (F.col("a") < F.col("b")) & (geo.distance_km(F.col("place"), F.col("other")) <= link_km)
     )
+    components = connected_components(links.select("a", "b").distinct())
     # A station without a place is a site of its own. The struct keeps nulls out of the join key.
     site = F.struct(F.coalesce("component", "node"), F.when(F.col("node").isNull(), F.col("id")))
-    labelled = skewed_join(members, connected_components(links), "node", how="left").select(
-        "id", site.alias("site")
-    )
+    labelled = skewed_join(members, components, "node", how="left").select("id", site.alias("site"))
     sites = labelled.groupBy("site").agg(
         F.min("id").alias("site_id"), F.count("*").alias("n_stations")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteolake.operators.joins import skewed_join
-from meteolake.runtime import checkpoint
+from meteolake.runtime import scratch_table
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -30,9 +30,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each step merges every node into a neighbour, which shrinks the graph by a constant factor
     whatever its shape. Even a single long chain takes a logarithmic number of steps.
     """
-    edges = checkpoint(edges.select("a", "b"))
+    edges = scratch_table(edges.select("a", "b"))
     steps = [_leaders(edges, 0)]
-    while not (edges := checkpoint(_contracted(edges, steps[-1]))).isEmpty():
+    while not (edges := scratch_table(_contracted(edges, steps[-1]))).isEmpty():
         steps.append(_leaders(edges, len(steps)))
     labels = steps.pop()
     for leaders in reversed(steps):

@@ -70,6 +70,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but through Parquet files, so that Spark knows their true size.
+
+    Loops need this. A checkpoint keeps the estimated size, which every join multiplies, until
+    the arithmetic on the estimate takes longer than the job.
+    """
+    folder = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` while several actions read them. Lost blocks are recomputed."""

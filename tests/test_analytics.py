@@ -81,10 +81,10 @@ def test_sites_are_the_closure_of_short_links(spark, uneven_network):
 
 
 def test_components_of_long_chains_and_a_star(spark):
-    edges = [(node, node + 2) for node in range(1000)] + [(5000, n) for n in range(5001, 5500)]
+    edges = [(node, node + 2) for node in range(100_000)] + [(-1, -n) for n in range(2, 501)]
     labels = connected_components(table_of(spark, "a long, b long", edges))
     groups = labels.groupBy("component").agg(F.min("node").alias("least"), F.count("*").alias("n"))
-    assert tuples(groups, "least", "n") == [(0, 501), (1, 501), (5000, 500)]
+    assert tuples(groups, "least", "n") == [(-500, 500), (0, 50_001), (1, 50_001)]
 
 
 @pytest.mark.parametrize("split_keys", [False, True])
