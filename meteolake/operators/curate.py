@@ -59,16 +59,17 @@ def _decoded(table: TableSpec) -> Sequence[Column]:
 @cache
 def _misfit_count(table: TableSpec) -> Column:
     """How many of the texts in the array `raw` said something that their column cannot hold."""
-    names = F.lit(list(table.measures))
-    is_null = F.array(*(F.isnull(name) for name in table.measures))
-    lost = F.zip_with("raw", is_null, lambda text, is_lost: F.when(is_lost, text))
+    names, raw = F.lit(list(table.measures)), F.col("raw")
+    lost = [F.when(F.isnull(name), raw[index]) for index, name in enumerate(table.measures)]
 
     def is_misfit(text: Column, index: Column) -> Column:
         if table is PREDICCION:
             return has_content(text) & (text != weather.NO_DATA_TOKEN)
         return has_content(text) & ((text != weather.ACCUMULATED_TOKEN) | (names[index] != "prec"))
 
-    return F.size(F.filter(lost, is_misfit))
+    # Lambdas are interpreted, so the many lines that lost nothing bypass this one.
+    n_misfits = F.size(F.filter(F.array(*lost), is_misfit))
+    return F.when(F.coalesce(*lost).isNull(), 0).otherwise(n_misfits)
 
 
 def decode_measures(lines: DataFrame, table: TableSpec, count_misfits: bool = False) -> DataFrame:

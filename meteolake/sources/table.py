@@ -32,6 +32,11 @@ from meteolake.sources.filesystem import Location
 _PARTITION = "part"
 _WHOLE_TABLE = "all"
 
+# Sorted keys compress so well that Spark, going by file size, would broadcast millions of them.
+# They are joined by sorting, unless they have been counted and are few.
+_NO_BROADCAST = "merge"
+_BROADCAST_KEYS = 300_000
+
 Writes = Mapping[str, list[str]]
 Notes = Mapping[str, Any]
 
@@ -191,19 +196,21 @@ class Table:
     def _stored_beside(self, batch: DataFrame, base: Snapshot) -> Iterator[DataFrame]:
         """The stored rows in the batch's partitions. Finding those keeps the batch cached."""
         if not (base.writes and self.spec.partition_by):
-            yield self._scan(base.writes)
+            yield self._scan(base.writes).hint(_NO_BROADCAST)
             return
         with cached(batch):
             # Partitions are spans of the calendar, so they are few for any number of rows.
             values = batch.select(self._partition().alias(_PARTITION)).distinct()
             names = {name for (name,) in values.select(F.col(_PARTITION).cast("string")).collect()}
-            yield self._scan(base.writes, names)
+            yield self._scan(base.writes, names).hint(_NO_BROADCAST)
 
     def _superseding(self, base: Snapshot, written: Written, contested: Collection[str]) -> Writes:
         """The table with a write added, and the stored rows with its keys taken out."""
         kept = {name: writes for name, writes in base.writes.items() if name not in contested}
         if rewritten := base.writes.keys() - kept.keys():
             new, stored = (self._scan(part.writes, rewritten) for part in (written, base))
+            if written.n_rows > _BROADCAST_KEYS:
+                new = new.hint(_NO_BROADCAST)
             kept |= self._write(unseen_rows(new, stored, self.spec.key)).writes
         return _combined(kept, written.writes)
 
