@@ -9,9 +9,16 @@ from meteolake.operators.joins import skewed_join
 from meteolake.runtime import scratch_table
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each `node`, the one among itself and its neighbours that has the least hash."""
-    ends = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in ("a", "b"))
+def _leaders(edges: DataFrame, step: int) -> DataFrame:
+    """For each `node`, the least among itself and its neighbours.
+
+    Odd steps compare hashes, which shortens chains. Even steps compare the nodes themselves, which
+    collapses a star around its least node at once.
+    """
+    ends = (
+        F.struct(F.xxhash64(F.lit(step), end) if step % 2 else F.lit(0), F.col(end).alias("node"))
+        for end in ("a", "b")
+    )
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
 
@@ -27,8 +34,8 @@ def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` of the undirected edges `a`, `b` with its `component`, one of its nodes.
 
-    Each step merges every node into a neighbour, which shrinks the graph by a constant factor
-    whatever its shape. Even a single long chain takes a logarithmic number of steps.
+    Each step merges every node into a neighbour, and two steps shrink the graph by a constant
+    factor whatever its shape. Even a single long chain takes a logarithmic number of steps.
     """
     edges = scratch_table(edges.select("a", "b"))
     steps = [_leaders(edges, 0)]
