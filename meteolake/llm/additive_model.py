@@ -116,8 +116,10 @@ class _Booster:
         """Add a shallow tree to the table of each term in turn, `n_rounds` times over."""
         for term, cells in [(term, term.cells(self._values)) for term in terms] * n_rounds:
             sums, step = self._sums(term, cells), np.zeros_like(term.table)
-            single = len(term.features) == 1
-            leaves = _interval_leaves(sums, self._plan.n_leaves) if single else _quadrant_leaves(sums)
+            if len(term.features) == 1:
+                leaves = _interval_leaves(sums, self._plan.n_leaves)
+            else:
+                leaves = _quadrant_leaves(sums)
             for leaf in leaves:
                 step[leaf] = sums[0][leaf].sum() / (sums[1][leaf].sum() + _RIDGE)
             term.table += self._plan.learning_rate * step

@@ -23,7 +23,8 @@ from meteolake.llm.words import Words, offsets_of
 from meteolake.runtime import scratch_table
 
 _FINGERPRINTED = """struct<n_words: long, fingerprints: array<struct<
-    span: long, hash: long, at: long, before: array<string>, gram: array<string>, after: array<string>
+    span: long, hash: long, at: long,
+    before: array<string>, gram: array<string>, after: array<string>
 >>>"""
 
 
@@ -75,7 +76,7 @@ def _in_context(words: Words, scheme: _Scheme, at: np.ndarray, hashes: np.ndarra
 
 
 def _fingerprinted(schemes: Sequence[_Scheme], wanted: Broadcast | None = None) -> Column:
-    """Each text's `n_words` and `fingerprints`, but for those that the filter `wanted` rules out."""
+    """Each text's `n_words` and `fingerprints`, less those that the filter `wanted` lacks."""
 
     def compute(texts: pa.Array) -> pa.Array:
         words, owners, found = Words(as_bytes(texts)), [], []

@@ -50,10 +50,10 @@ _NODES = pa.schema(
 def _archive_tree(archive: str, content: bytes) -> Iterator[dict]:
     """The nodes of one file, from its records up."""
     name = sha256(archive.encode()).hexdigest()
-    nodes, view = [], memoryview(content)
+    top, nodes, view = f"/{name[:2]}/{name[2:5]}/{name[5:32]}", [], memoryview(content)
     for extent in extents(content, gzipped=archive.endswith(".gz")):
         at, record = extent.offset, sha256(view[extent.offset : extent.offset + extent.length])
-        path = f"/{name[:2]}/{name[2:5]}/{name[5:32]}/{at // _WIDE_BYTES}/{at // _NARROW_BYTES}/{at}"
+        path = f"{top}/{at // _WIDE_BYTES}/{at // _NARROW_BYTES}/{at}"
         digest = sha256(struct.pack(">BQQ", RECORD_LEVEL, at, extent.length) + record.digest())
         described = {"archive": archive, "sha256": record.hexdigest(), **extent._asdict()}
         nodes.append({"level": RECORD_LEVEL, "node": path, "digest": digest.digest(), **described})
@@ -106,7 +106,7 @@ def build_trees(archives: DataFrame, folder: str | None = None) -> DataFrame:
 
 
 def replica_roots(trees: DataFrame) -> DataFrame:
-    """Each `replica` with its `root` in hex. Equal roots mean equal names and bytes of all files."""
+    """Each `replica` with its `root` in hex. Equal roots mean equal file names and bytes."""
     return _level(trees, ROOT_LEVEL).select("replica", F.lower(F.hex("digest")).alias("root"))
 
 
@@ -129,7 +129,8 @@ def _suspect_records(trees: DataFrame) -> DataFrame:
 def _strays(records: DataFrame, trusted: str) -> DataFrame:
     """Each extent's bytes with the offsets at which they are only `expected` or only `found`."""
     is_trusted = F.col("replica") == trusted
-    places = records.groupBy("archive", "sha256", "length", "readable", "record_id", "target_uri").agg(
+    same_bytes = "archive", "sha256", "length", "readable", "record_id", "target_uri"
+    places = records.groupBy(*same_bytes).agg(
         F.sort_array(F.collect_set(F.when(is_trusted, F.col("offset")))).alias("expected"),
         F.sort_array(F.collect_set(F.when(~is_trusted, F.col("offset")))).alias("found"),
     )

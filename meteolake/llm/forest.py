@@ -40,7 +40,7 @@ class _Overlaps:
 
     def __init__(self, sets: Sequence[np.ndarray]):
         self._sizes = np.array([len(shingles) for shingles in sets])
-        _, shingle, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        _, shingle, holders = np.unique(np.hstack(sets), return_inverse=True, return_counts=True)
         columns, shared = np.cumsum(holders > 1), holders[shingle] > 1
         row, column = np.repeat(np.arange(len(sets)), self._sizes)[shared], columns[shingle[shared]]
         self._bits = np.zeros((len(sets), columns[-1] // 64 + 1), np.uint64)

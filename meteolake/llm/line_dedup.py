@@ -31,8 +31,8 @@ def _keys(text: bytes, min_length: int) -> Iterator[tuple[int, bytes]]:
 def _hashed_lines(documents: DataFrame, min_length: int) -> DataFrame:
     def compute(texts: pa.Array) -> pa.Array:
         lines = [
-            [(n, int.from_bytes(key[:8], "big", signed=True), key) for n, key in _keys(t, min_length)]
-            for t in as_bytes(texts)
+            [(n, int.from_bytes(digest[:8], "big", signed=True), digest) for n, digest in keys]
+            for keys in (_keys(text, min_length) for text in as_bytes(texts))
         ]
         fields = {"line": pa.int32(), "hash": pa.int64(), "digest": pa.binary()}
         return pa.array(lines, pa.list_(pa.struct(fields)))
@@ -106,9 +106,9 @@ def drop_repeated_lines(
 
     A line's key is the line without ASCII white space at its ends and with A-Z lower-cased. A key
     of at least `min_length` characters under at least `min_documents` distinct ids stays only under
-    the least id (`keep="first"`) or the greatest (`"last"`), however often it occurs there. Repeated
-    rows count once and are treated alike. A null or empty text is one empty line and stays as it
-    is; a text that loses every line becomes empty.
+    the least id (`keep="first"`) or the greatest (`"last"`), however often it occurs there.
+    Repeated rows count once and are treated alike. A null or empty text is one empty line and stays
+    as it is; a text that loses every line becomes empty.
 
     Two Bloom filters record the hashes seen once and twice. Only lines in the second are shuffled,
     as SHA-256 digests, to be counted exactly. Up to `max_broadcast_keys` confirmed keys are sent to

@@ -28,7 +28,7 @@ class Merges:
     def _delete_boundaries(
         self, parts: np.ndarray, ranks: np.ndarray, at: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Delete boundary `at` of each word, and refresh the ranks on both sides of the new part."""
+        """Delete boundary `at` of each word, and refresh the ranks next to the new part."""
         (n_words, width), word = ranks.shape, np.arange(len(ranks))
         parts[word, at + 1] = self._merged[ranks[word, at]]
         parts = parts[np.arange(width + 1) != at[:, None]].reshape(n_words, width)
@@ -40,7 +40,7 @@ class Merges:
         return parts, ranks
 
     def _merge_long(self, parts: np.ndarray) -> np.ndarray:
-        """The same merges through a heap, since scanning a long word again and again is quadratic."""
+        """The same merges through a heap, since rescanning a long word is quadratic."""
         ranks, end = self._ranks(parts[:-1], parts[1:]).tolist(), len(parts)
         ids, before, after = parts.tolist(), list(range(-1, end)), list(range(1, end + 1))
         heap = sorted(rank * end + at for at, rank in enumerate(ranks) if rank != self._no_rank)
@@ -62,7 +62,7 @@ class Merges:
         return np.array([part for part in ids if part is not None], np.int32)
 
     def apply(self, ids: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
-        """The tokens of each word, given the ids of its bytes from `offsets[i]` to `offsets[i + 1]`.
+        """The tokens of each word, whose bytes' ids run from `offsets[i]` to `offsets[i + 1]`.
 
         A short word is a contiguous array of its parts and one of the ranks of the boundaries
         between them. The least rank, leftmost among equals, is deleted until none is left. Words

@@ -42,7 +42,7 @@ class Layout:
 
 
 class _CapacityTree:
-    """The sequences by their free room. A node holds the greatest room that any leaf below it has."""
+    """A segment tree of the sequences by free room. A node holds the greatest room below it."""
 
     def __init__(self, capacity: int):
         self._first_leaf = 1 << capacity.bit_length()
@@ -160,8 +160,8 @@ def pack(
 
     `input_ids` and `position_ids` hold `layout.length` little-endian unsigned integers, of 16 bits
     where those suffice and else of 32; see `as_matrix`. `cu_seqlens` has the cumulative segment
-    lengths from 0 to `n_tokens`. Positions restart in each segment and are 0 in the padding. Segment
-    `i` is the tokens of document `doc_ids[i]` from token `doc_offsets[i]` on.
+    lengths from 0 to `n_tokens`. Positions restart in each segment and are 0 in the padding.
+    Segment `i` is the tokens of document `doc_ids[i]` from token `doc_offsets[i]` on.
 
     Every input row is packed, repeats too, and a null or empty text is just the end token. Rows are
     dealt to shards and ordered by hash, so the result does not depend on the input's partitions.
@@ -185,7 +185,8 @@ def pack(
 
     def pack_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, n_before = TaskContext.get().partitionId(), 0
-        for columns in _packed(_Pool(layout, end_id, dtype), tokenizer, batches, layout.pool_tokens):
+        pool = _Pool(layout, end_id, dtype)
+        for columns in _packed(pool, tokenizer, batches, layout.pool_tokens):
             n_rows = len(columns["n_tokens"])
             places = {"shard": [shard] * n_rows, "sequence": n_before + np.arange(n_rows)}
             yield pa.record_batch(places | columns, schema=schema)

@@ -56,7 +56,8 @@ def _evidence(span: Column, before: Column, after: Column) -> Column:
         span.rlike(r"\A[0-9]++\z").cast("int"),
         before.rlike(r"""[:="'] ?\z""").cast("int"),
     )
-    return F.concat(F.array("kind"), F.transform(F.coalesce(*by_kind), lambda vote: vote + 1), shape)
+    from_zero = F.transform(F.coalesce(*by_kind), lambda vote: vote + 1)
+    return F.concat(F.array("kind"), from_zero, shape)
 
 
 def _unnested(rows: DataFrame, structs: Column) -> DataFrame:
@@ -112,7 +113,7 @@ def train_classifier(candidates: DataFrame) -> SpanClassifier:
 
 
 def _judged(candidates: DataFrame, classifier: SpanClassifier, min_chance: float) -> DataFrame:
-    """The candidates with `start`, `end` and `chance`, and whether they are `certain` or `likely`."""
+    """Each candidate's `start`, `end` and `chance`, and whether it is `certain` or `likely`."""
     of_kind = Window.partitionBy("row", "kind").orderBy("place")
     end = F.sum(F.col("gap") + F.col("length")).over(of_kind)
     vote = {name: F.col("evidence")[place + 1] - 1 for place, name in enumerate(LABELERS)}

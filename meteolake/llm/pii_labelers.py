@@ -20,8 +20,9 @@ _GIVEN_NAMES = """james john robert michael william david richard joseph thomas
     mark george peter mary patricia jennifer linda elizabeth barbara susan jessica sarah karen emma
     laura anna alice jane hans klaus stefan jürgen ursula sabine jean pierre michel philippe marie
     nathalie sophie antonio manuel josé juan carlos javier maría carmen isabel lucía"""
-_SURNAMES = """smith johnson williams brown jones miller davis wilson taylor müller schmidt schneider
-    fischer weber martin bernard dubois durand garcía rodríguez gonzález fernández lópez martínez"""
+_SURNAMES = """smith johnson williams brown jones miller davis wilson taylor müller schmidt
+    schneider fischer weber martin bernard dubois durand garcía rodríguez gonzález fernández
+    lópez martínez"""
 _IMPERSONAL_WORDS = """the a an of in on and this that license licence public general commons
     university company street avenue road united new north south east west san der die das le la
     les el los las"""

@@ -52,7 +52,7 @@ def _line_counts(text: bytes) -> tuple[int, int, int]:
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
-    """The `FEATURES` of whole texts, as [text, feature]. Most are shares, and a share of none is 0."""
+    """The `FEATURES` of whole texts, as [text, feature]. Most are shares; one of none is 0."""
     raw = as_bytes(texts)
     words, n_texts = Words(raw), len(raw)
     byte_counts = np.array([np.bincount(np.frombuffer(t, np.uint8), minlength=256) for t in raw])

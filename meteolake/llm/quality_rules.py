@@ -29,7 +29,7 @@ _SPACE = " \t\n\x0b\x0c\r"
 
 
 class Rule(NamedTuple):
-    """A `count`, or its ratio to the count `per`, must lie from `least` to `most`, both included."""
+    """A `count`, or its ratio to the count `per`, must be at `least` and at `most` these."""
 
     name: str
     count: str
@@ -60,7 +60,7 @@ def _count(values: Column, test: Callable[[Column], Column]) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    """How many words lie in a run of three that occurs again. Sorting brings equal runs together."""
+    """How many words lie in a run of three that occurs again. Sorting makes such runs adjacent."""
 
     def run_at(at: Column) -> Column:
         run = F.concat_ws(" ", words[at], words[at + 1], words[at + 2])
@@ -83,7 +83,7 @@ def text_counts(text: Column, stop_list: Sequence[str]) -> Column:
     spellings = sorted({form for word in stop_list for form in (word, word.capitalize())})
 
     def counts(words: Column, lines: Column) -> Column:
-        trimmed = F.transform(lines, lambda line: F.btrim(line, F.lit(_SPACE)))
+        ends = F.transform(lines, lambda line: F.rtrim(line, F.lit(_SPACE)))
         without_symbols = F.regexp_replace(text, "[#*$%&|<>]", "")
         values = {
             "n_words": F.size(words),
@@ -94,7 +94,7 @@ def text_counts(text: Column, stop_list: Sequence[str]) -> Column:
             "n_stop_words": _count(words, lambda word: word.isin(spellings)),
             "n_lines": F.size(lines),
             "n_bullet_lines": _count(lines, lambda line: line.rlike(r"\A\s*+[-*•‣◦]\s")),
-            "n_ellipsis_lines": _count(trimmed, lambda end: end.endswith("...") | end.endswith("…")),
+            "n_ellipsis_lines": _count(ends, lambda end: end.endswith("...") | end.endswith("…")),
         }
         return F.struct(*(values[name].cast("long").alias(name) for name in COUNTS))
 

@@ -5,8 +5,8 @@
 3. Subtries with the same least node form a neighbourhood. A text is sent there once, not once for
    each tree, and only if it shares a subtrie at all.
 4. A crowded neighbourhood is cut into tiles of bounded size, which spread over the cluster.
-5. A task searches a tile's tries and verifies its candidates (`Forest.links`). It returns link counts
-   and a spanning forest, so pairs never become rows.
+5. A task searches a tile's tries and verifies its candidates (`Forest.links`). It returns link
+   counts and a spanning forest, so pairs never become rows.
 """
 
 from __future__ import annotations
@@ -43,22 +43,23 @@ def _signed(documents: DataFrame, forest: Forest) -> DataFrame:
 
     signature = from_texts(sign, "struct<shingles: binary, subtries: array<long>>")
     load = F.greatest(F.octet_length(whole_text()), F.lit(_MIN_LOAD_BYTES))
-    signed = documents.select(identity().alias("identity"), load.alias("load"), signature.alias("s"))
-    return signed.select("identity", "load", "s.*")
+    signed = documents.select(identity(), load, signature).toDF("identity", "load", "signature")
+    return signed.select("identity", "load", "signature.*")
 
 
 def _nodes(signed: DataFrame) -> DataFrame:
     """One numbered `node` for each shingle set, with its `copies` and the least of them."""
     least = F.min(F.struct("identity", "load", "subtries")).alias("least")
     nodes = signed.groupBy("shingles").agg(least, F.count("*").alias("copies"))
-    return nodes.select(F.monotonically_increasing_id().alias("node"), "shingles", "copies", "least.*")
+    number = F.monotonically_increasing_id().alias("node")
+    return nodes.select(number, "shingles", "copies", "least.*")
 
 
 def _neighbourhoods(nodes: DataFrame) -> DataFrame:
     """Each `node` under the `leader` of its shared subtries, with their `trees` as a bit mask."""
     entries = nodes.select("node", F.posexplode("subtries").alias("tree", "subtrie"))
-    subtries = entries.groupBy("subtrie").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
-    members = skewed_join(entries, subtries.where(F.col("n") > 1), "subtrie")
+    sizes = entries.groupBy("subtrie").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
+    members = skewed_join(entries, sizes.where(F.col("n") > 1), "subtrie")
     members = members.groupBy("leader", "node").agg(F.expr("bit_or(1L << tree)").alias("trees"))
     return members.join(nodes.select("node", "identity", "load", "copies"), "node")
 

@@ -99,8 +99,8 @@ class Tokenizer:
     def _chunks(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The chunks of all texts, and the first chunk of each.
 
-        Cuts are before the space and around the line break that precede a word, and between an ASCII
-        letter and punctuation. Special tokens are never cut, nor parted from white space before them.
+        Cuts are before the space and around the line break that precede a word, and between an
+        ASCII letter and punctuation. A special token stays whole, with any white space before it.
         """
         raw, special_bytes = as_bytes(texts), "".join(self.special_ids).encode()
         data, starts = np.frombuffer(b"".join(raw), np.uint8), offsets_of(list(map(len, raw)))
@@ -152,7 +152,7 @@ class Tokenizer:
         return _regrouped(by_chunk.take(distinct.indices), first_chunks)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
-        """Tokens as text. A file without a decoder has them joined by spaces, as they are listed."""
+        """Tokens as text. Without a decoder in the file, their names are joined by spaces."""
         tokens = pa.ListArray.from_arrays(
             offsets_of(ids.value_lengths().to_numpy()), self._spellings.take(ids.flatten())
         )

@@ -66,7 +66,7 @@ def _gzipped_record(content: bytes, offset: int) -> Extent | None:
 
 
 def extents(content: bytes, gzipped: bool = False) -> Iterator[Extent]:
-    """Extents in order that cover every byte once. After damage, reading resumes at the next record.
+    """Extents that cover every byte once, in order. Damage ends where the next record starts.
 
     A gzipped file has a member per record, and its extents are ranges of the stored bytes.
     """

@@ -24,9 +24,9 @@ def estimate_labels(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each labeler's accuracy and each pattern's chance to be positive (Dawid and Skene, 1979).
 
-    `votes` is [pattern, labeler] of 1, -1 or 0, and a pattern stands for `counts` items. Each of the
-    `groups` has its own share of positives. Expectation-maximisation alternates between the chances,
-    given accuracies and shares, and the reverse. A pattern without a vote in favour is negative.
+    `votes` is [pattern, labeler] of 1, -1 or 0, and a pattern stands for `counts` items. Each of
+    the `groups` has its own share of positives. Expectation-maximisation estimates the chances from
+    accuracies and shares, and then the reverse. A pattern without a vote in favour is negative.
     """
     accuracy = np.full(votes.shape[1], _PRIOR_RIGHT / _PRIOR_VOTES)
     share, supported = np.full(len(votes), 0.5), (votes > 0).any(axis=1)

@@ -69,7 +69,8 @@ class Words:
         long = np.flatnonzero(self.lengths > 8)
         n_more = (self.lengths[long] - 1) // 8
         word, skip = np.repeat(long, n_more), 8 * ranges(np.ones_like(long), n_more)
-        more = blocks[self._starts[word] + skip] & _LOW_BYTES[(self.lengths[word] - skip).clip(0, 8)]
+        n_bytes = np.minimum(self.lengths[word] - skip, 8)
+        more = blocks[self._starts[word] + skip] & _LOW_BYTES[n_bytes]
         np.add.at(hashes, word, mix(more + skip.astype(np.uint64) * _ODD))
         return hashes
 

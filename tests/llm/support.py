@@ -8,15 +8,15 @@ from tests.support import table_of
 
 # Names of the operators' working and result columns, which an input may have too.
 CLASHING = (
-    "bucket first_slot shard slot identity row found node lines dropped loser leaked counts encoded "
-    "n_words n_tokens kept hash digest score label features spans kind given text_hash"
+    "bucket first_slot shard slot identity row found node lines dropped loser leaked counts "
+    "encoded n_words n_tokens kept hash digest score label features spans kind given text_hash"
 ).split()
 
 
 def prose(seed, n_words):
     """Random words, of which no run of five occurs under another seed."""
-    draw = random.Random(seed)
-    words = ("".join(draw.choices("abdeghilmnorstué", k=draw.randint(2, 11))) for _ in range(n_words))
+    draw, letters = random.Random(seed), "abdeghilmnorstué"
+    words = ("".join(draw.choices(letters, k=draw.randint(2, 11))) for _ in range(n_words))
     return " ".join(word if n % 4 else "the" for n, word in enumerate(words))
 
 

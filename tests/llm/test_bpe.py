@@ -17,7 +17,8 @@ from tests.support import table_of
 VOCABULARIES = [WORD_VOCABULARY, BYTE_VOCABULARY]
 FRAGMENTS = [
     *" \n\t\r.,!'<|>-1éÉßΣİ̸́  　\x85\x1c中😀",
-    *("the", "The", "'s", "'LL", "  ", "\n\n", "<|endoftext|>", "<|ENDOFTEXT|>", "a" * 70, "ing" * 50),
+    *("the", "The", "'s", "'LL", "  ", "\n\n", "<|endoftext|>", "<|ENDOFTEXT|>"),
+    *("a" * 70, "ing" * 50),
 ]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=25).map("".join)
 

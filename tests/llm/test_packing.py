@@ -24,7 +24,7 @@ def unpacked(table, length):
     matrices = (as_matrix(table[name], length).tolist() for name in ("input_ids", "position_ids"))
     for row, ids, positions in zip(table.to_pylist(), *matrices, strict=True):
         segments, n_free = list(pairwise(row["cu_seqlens"])), length - row["n_tokens"]
-        assert positions == [n for start, end in segments for n in range(end - start)] + [0] * n_free
+        assert positions == [n for a, b in segments for n in range(b - a)] + [0] * n_free
         assert ids[row["n_tokens"] :] == [END] * n_free
         for doc_id, offset, (start, end) in zip(row["doc_ids"], row["doc_offsets"], segments):
             yield doc_id, offset, ids[start:end]
@@ -45,8 +45,8 @@ def test_the_tree_packs_like_a_scan_of_all_sequences(case):
 
 
 def test_odd_rows_survive_small_pools_whatever_the_partitions(spark):
-    layout = Layout(length=64, pool_tokens=500)
-    packed = [pack(documents_of(spark, odd_rows(), n), own(BYTE_VOCABULARY), layout, 2) for n in (1, 4)]
+    layout, tokenizer = Layout(length=64, pool_tokens=500), own(BYTE_VOCABULARY)
+    packed = [pack(documents_of(spark, odd_rows(), n), tokenizer, layout, 2) for n in (1, 4)]
     assert ordered(unpacked(packed[0].toArrow(), 64)) == pieces_of(odd_rows(), 64)
     assert values(packed[0], "*") == values(packed[1], "*")
     places = values(packed[0], "shard", "sequence")

@@ -43,7 +43,8 @@ def certain_spans(text):
 
 def test_certain_spans_of_random_and_odd_texts(spark):
     draw = random.Random(1)
-    parts = [*"@.. -+_(é😀a", "1", "007", "255", "256", "1.2.3", "a@b.c", "4111 1111 1111 1111", "+44 20"]
+    parts = [*"@.. -+_(é😀a", "1", "007", "255", "256", "1.2.3", "a@b.c"]
+    parts += ["4111 1111 1111 1111", "+44 20"]
     rows = [(n, "".join(draw.choices(parts, k=n % 40))) for n in range(800)] + odd_rows()
     found = [
         (doc_id, [(s["kind"], s["start"], s["end"]) for s in spans if s["certain"]])

@@ -31,7 +31,10 @@ def results_by_stage(spark, rows, folder):
 
 
 def test_every_stage_takes_effect(spark, folder):
-    good = {n: "\n".join(prose(f"{n}/{k}", 20 + 2 * n) for k in range(n % 3 + 1)) for n in range(1, 80, 2)}
+    good = {
+        n: "\n".join(prose(f"{n}/{line}", 20 + 2 * n) for line in range(n % 3 + 1))
+        for n in range(1, 80, 2)
+    }
     good |= {n: f"{prose(n, 80)}\n{FOOTER}" for n in range(100, 105)}
     good |= {110: good[1], 111: good[79] + " more", 120: f"{prose(120, 70)} {prose(88, 30)}"}
     junk = {n: "BUY!! " * (n + 20) for n in range(0, 80, 2)}

@@ -2,7 +2,6 @@ import zlib
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from meteolake.llm import queries
 from meteolake.llm.sharding import assign_shards, equal_weights, rendezvous_shard
