@@ -41,10 +41,14 @@ def is_json(text: Column) -> Column:
     return parse_complete(text, "string").isNotNull()
 
 
+def with_quoted_numbers(text: Column, prefix: str = "") -> Column:
+    """JSON text with each number turned into a string of its digits, after `prefix`."""
+    return F.regexp_replace(text, _NEXT_NUMBER, f'$1"{prefix}$2"')
+
+
 def parse_object(text: Column, number_prefix: str = "") -> Column:
     """A JSON object as a string map, with numbers exactly as written after `number_prefix`."""
-    quoted = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{number_prefix}$2"')
-    return parse_complete(quoted, STRING_MAP)
+    return parse_complete(with_quoted_numbers(text, number_prefix), STRING_MAP)
 
 
 def lower_keys(record: Column) -> Column:

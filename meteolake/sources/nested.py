@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
+import re
 import sys
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -16,39 +18,63 @@ from meteolake.runtime import spread
 # Tasks carry this module's functions with them, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_LEAVES_PER_BATCH = 50_000
+_SPACE = r"[ \t\r\n]*"
+_STRING = r'"[^"\\\x00-\x1f]*(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})[^"\\\x00-\x1f]*)*"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+_KEY = re.compile(rf"{_SPACE}({_STRING}){_SPACE}:")
+# A leaf, an empty container, or the bracket that opens another container.
+_VALUE = re.compile(
+    rf"{_SPACE}(?:({_STRING}|{_NUMBER}|true|false|null)|\[{_SPACE}\]|\{{{_SPACE}\}}|([\[{{]))"
+)
+_NEXT_CHARACTER = re.compile(rf"{_SPACE}(.?)")
 
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
+
+def _utf8(token: str) -> bytes:
+    if token.startswith('"'):
+        token = json.loads(token) if "\\" in token else token[1:-1]
+    return token.encode(errors="replace")
 
 
 def _leaves(text: str) -> dict[bytes, bytes | None]:
-    """The leaves of a document in UTF-8, by path. Text that is not JSON has none."""
-    try:
-        document = json.loads(
-            text, parse_int=str, parse_float=str, parse_constant=_refuse, object_pairs_hook=tuple
-        )
-    except ValueError:
-        return {}
-    leaves, pending = {}, [("", document)]
-    while pending:
-        path, node = pending.pop()
-        if isinstance(node, (tuple, list)):
-            children = node if isinstance(node, tuple) else tuple(enumerate(node))
-            pending.extend((f"{path}_{step}", child) for step, child in reversed(children))
+    """The leaves of a document in UTF-8, by path. Text that is not JSON has none.
+
+    The open containers are a list and not Python's stack, so any depth will do.
+    """
+    leaves, closers, steps, at = {}, [], [], 0
+    while value := _VALUE.match(text, at):
+        (leaf, opener), at = value.groups(), value.end()
+        if leaf:
+            leaves[b"_".join(steps)] = None if leaf == "null" else _utf8(leaf)
+        if opener:
+            closers.append("]" if opener == "[" else "}")
+            steps.append(b"-1")
+        else:
+            while [(mark := _NEXT_CHARACTER.match(text, at))[1]] == closers[-1:]:
+                del closers[-1], steps[-1]
+                at = mark.end()
+            if not closers or mark[1] != ",":
+                return {} if closers or mark[1] else leaves
+            at = mark.end()
+        if closers[-1] == "]":
+            steps[-1] = b"%d" % (int(steps[-1]) + 1)
+        elif key := _KEY.match(text, at):
+            steps[-1], at = _utf8(key[1]), key.end()
         else:
-            value = json.dumps(node) if isinstance(node, bool) else node
-            encoded = None if value is None else value.encode(errors="replace")
-            leaves[path[1:].encode(errors="replace")] = encoded
-    return leaves
+            break
+    return {}
 
 
 def _flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        keys, texts = batch.columns
         names = [batch.schema.names[0], "leaf_path", "leaf_value"]
-        for key, text in zip(*batch.columns):
-            if leaves := _leaves(text.as_py()):
-                paths, values = (pa.array(part, pa.string()) for part in zip(*leaves.items()))
-                yield pa.record_batch([pa.repeat(key, len(leaves)), paths, values], names)
+        by_document = enumerate(_leaves(text.as_py()) for text in texts)
+        found = ((index, *leaf) for index, own in by_document for leaf in own.items())
+        while rows := list(islice(found, _LEAVES_PER_BATCH)):
+            documents, *columns = zip(*rows)
+            leaves = (pa.array(column, pa.string()) for column in columns)
+            yield pa.record_batch([keys.take(list(documents)), *leaves], names)
 
 
 def flatten_nested(rows: DataFrame, key: str, column: str) -> DataFrame:
