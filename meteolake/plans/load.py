@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from meteolake.operators import curate
 from meteolake.operators.curate import MISFITS
 from meteolake.operators.merge import compare_with_stored
-from meteolake.runtime import cached, checkpoint, together
+from meteolake.runtime import cached, checkpoint
 from meteolake.schemas import ARRIVAL, BASES, PREDICCION, Dataset, TableSpec
 from meteolake.sources import transfers
 from meteolake.sources.table import Notes, Table, Written
@@ -27,6 +27,8 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class LoadReport:
+    """How many rows a load added or replaced, their lost values, and the lines it set aside."""
+
     table: str
     n_rows: int
     n_misfits: int
@@ -40,11 +42,7 @@ def _misfits() -> Column:
 def _load(
     warehouse: Warehouse, spec: TableSpec, merge: Callable[[Table], Written], rejects: DataFrame
 ) -> LoadReport:
-    written, n_quarantined = together(
-        warehouse.spark,
-        lambda: merge(warehouse.table(spec)),
-        lambda: warehouse.quarantine(spec.name, rejects),
-    )
+    written, n_quarantined = warehouse.load(spec, merge, rejects)
     report = LoadReport(spec.name, written.n_rows, written.observed.get(MISFITS, 0), n_quarantined)
     log.info("%s", report)
     return report
@@ -74,7 +72,7 @@ def load_history(
 def backfill_history(warehouse: Warehouse, dataset: Dataset, lines: DataFrame) -> DataFrame:
     """Repair a table from all of its lines, and return the rows `inserted` or `updated`.
 
-    Only years that need a repair are rewritten, so the next refresh reads only those.
+    Only files that need a repair are rewritten, so the next refresh compares only those.
     """
     table = warehouse.table(dataset.table)
     rows = curate.curate_history(lines, warehouse.read(BASES), dataset)

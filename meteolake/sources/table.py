@@ -7,16 +7,18 @@ publishes a small commit file that lists the folders of each partition:
     <table>/commits/00000007.json
 
 Readers follow the newest commit. A job that stops early leaves only folders that no commit names.
-Partitions that a merge does not touch are neither read nor written. A table has one writer at a
-time; a writer that finds its version already taken fails.
+A merge reads only the partitions of its batch, writes only the rows that differ, and rewrites only
+the files in which a row loses. A table has one writer at a time; a writer that finds its version
+already taken fails.
 """
 
 from __future__ import annotations
 
+import copy
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from typing import Any, Literal
@@ -31,12 +33,14 @@ from meteolake.sources.filesystem import Location
 
 _PARTITION = "part"
 _WHOLE_TABLE = "all"
+_FILE = "_file"
 
 # Sorted keys compress so well that Spark, going by file size, would broadcast millions of them.
 # They are joined by sorting, unless they have been counted and are few.
 _NO_BROADCAST = "merge"
 _BROADCAST_KEYS = 300_000
 
+# By partition: a write's id for all its files there, or `<write id>/<file name>` for one of them.
 Writes = Mapping[str, list[str]]
 Notes = Mapping[str, Any]
 
@@ -69,6 +73,13 @@ class Table:
         self.spark = root.spark
         self.spec = spec
         self.location = root / spec.name
+        self._before_commit: Callable[[], object] = lambda: None
+
+    def after(self, step: Callable[[], object]) -> Table:
+        """This table, committing a write only once `step` has returned."""
+        table = copy.copy(self)
+        table._before_commit = step
+        return table
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The given version, by default the newest. Version 0 is the empty table."""
@@ -81,7 +92,28 @@ class Table:
         self, partitions: Collection[str] | None = None, at: Snapshot | Written | None = None
     ) -> DataFrame:
         """The table's rows as they are now, or those of one snapshot or write."""
-        return self._scan((at or self.snapshot()).writes, partitions).drop(ARRIVAL)
+        return self._scan((at or self.snapshot()).writes, partitions).drop(ARRIVAL, _FILE)
+
+    def only_in(self, snapshot: Snapshot, other: Snapshot) -> DataFrame:
+        """The rows of the files that `other` lacks. Every row that differs there is among them."""
+        writes = {}
+        for name in snapshot.changed_since(other):
+            own, theirs = (set(at.writes.get(name, ())) for at in (snapshot, other))
+            shared = self._files(name, theirs - own)
+            writes[name] = self._except(name, sorted(own - theirs), shared)
+        return self.read(at=Snapshot(writes=writes))
+
+    def newer(self, rows: DataFrame) -> DataFrame:
+        """The rows that arrived after the stored row with their key, or that have none."""
+        key, seen = list(self.spec.key), F.col("_seen")
+        stored = self._scan(self.snapshot().writes).select(*key, F.col(ARRIVAL).alias("_seen"))
+        compared = rows.join(stored.hint(_NO_BROADCAST), key, "left")
+        return compared.where(seen.isNull() | (F.col(ARRIVAL) > seen)).drop("_seen")
+
+    def note(self, notes: Notes) -> None:
+        """Commit notes without touching any row."""
+        base = self.snapshot()
+        self._commit(base, base.writes, notes)
 
     def overwrite(
         self, rows: DataFrame, partitions: Collection[str] | None = None, notes: Notes | None = None
@@ -105,13 +137,22 @@ class Table:
     ) -> Written:
         """Let batch rows replace the stored rows with their keys, whole. Other rows stay.
 
-        A batch with a repeated or null key is refused, unless `known_unique` vouches for it.
+        Rows that are stored already, with the same arrival, are not written again. A batch with a
+        repeated or null key is refused, unless `known_unique` vouches for it.
         """
         if not known_unique:
             require_unique_keys(batch, self.spec.key)
+        return self._contest(batch, ~self._values().eqNullSafe(F.col("rival")), observe, notes)
+
+    def patch(self, keys: DataFrame, rows: DataFrame, notes: Notes | None = None) -> Written:
+        """Take out the stored rows with these keys, and add `rows`, which have some of them."""
         base = self.snapshot()
-        written = self._write(batch, observe)
-        self._commit(base, self._superseding(base, written, written.writes), notes)
+        with self._stored_beside(keys, base) as stored:
+            losers = stored.join(keys, list(self.spec.key), "left_semi")
+            files = losers.agg(F.collect_set(_FILE)).first()[0]
+            kept = self._without(base, files, keys.hint(_NO_BROADCAST))
+        written = self._write(rows)
+        self._commit(base, _combined(kept, written.writes), notes)
         return written
 
     def insert_new(
@@ -138,22 +179,16 @@ class Table:
         """For each key keep the stored row or the batch's one row, going by their arrival.
 
         The outcome does not depend on the order of the batches, and a batch that comes twice writes
-        nothing. A partition is rewritten only if one of its stored rows loses.
+        nothing.
         """
-        base, key = self.snapshot(), list(self.spec.key)
-        own, rival = F.col(ARRIVAL), F.col("rival")
-        wins = rival.isNull() | {"newest": own > rival, "oldest": own < rival}[keep]
-        contested = F.collect_set(F.when(rival.isNotNull(), F.col(_PARTITION).cast("string")))
-        with self._stored_beside(batch, base) as stored:
-            winners = batch.join(stored.select(*key, own.alias("rival")), key, "left").where(wins)
-            written = self._write(winners, [contested.alias("contested")])
-        self._commit(base, self._superseding(base, written, written.observed.get("contested", ())))
-        return written
+        own, rival = F.col(ARRIVAL), F.col(f"rival.{ARRIVAL}")
+        wins = {"newest": own > rival, "oldest": own < rival}[keep]
+        return self._contest(batch, rival.isNull() | wins)
 
     def compact(self, max_writes: int = 8) -> Written:
         """Rewrite the partitions that many small batches have split. No row changes."""
         base = self.snapshot()
-        split = {name for name, writes in base.writes.items() if len(writes) > max_writes}
+        split = {name for name, writes in base.writes.items() if len(_ids(writes)) > max_writes}
         written = self._write(self._scan(base.writes, split))
         self._commit(base, {**base.writes, **written.writes})
         return written
@@ -164,7 +199,8 @@ class Table:
         Nothing is ever deleted here. The list is for the storage's retention policy, to be taken
         between jobs: a refresh that is still due compares with the previous version.
         """
-        used = set(self._folders(self.snapshot().writes))
+        writes = self.snapshot().writes
+        used = set(self._paths({name: _ids(entries) for name, entries in writes.items()}))
         data = self.location / "data"
         found = (
             f"{data.path}/{write}/{name}"
@@ -204,29 +240,74 @@ class Table:
             names = {name for (name,) in values.select(F.col(_PARTITION).cast("string")).collect()}
             yield self._scan(base.writes, names).hint(_NO_BROADCAST)
 
-    def _superseding(self, base: Snapshot, written: Written, contested: Collection[str]) -> Writes:
-        """The table with a write added, and the stored rows with its keys taken out."""
-        kept = {name: writes for name, writes in base.writes.items() if name not in contested}
-        if rewritten := base.writes.keys() - kept.keys():
-            new, stored = (self._scan(part.writes, rewritten) for part in (written, base))
-            if written.n_rows > _BROADCAST_KEYS:
-                new = new.hint(_NO_BROADCAST)
-            kept |= self._write(unseen_rows(new, stored, self.spec.key)).writes
-        return _combined(kept, written.writes)
-
-    def _folders(self, writes: Writes, partitions: Collection[str] | None = None) -> list[str]:
+    def _values(self) -> Column:
+        types = self.spec.stored_types.items()
+        return F.struct(*(F.col(n).cast(t).alias(n) for n, t in types if n not in self.spec.key))
+
+    def _contest(
+        self,
+        batch: DataFrame,
+        wins: Column,
+        observe: Sequence[Column] = (),
+        notes: Notes | None = None,
+    ) -> Written:
+        """Store the batch rows that win against the values of the stored row, their `rival`."""
+        base, key = self.snapshot(), list(self.spec.key)
+        if not base.writes:
+            written = self._write(batch, observe)
+            self._commit(base, written.writes, notes)
+            return written
+        with self._stored_beside(batch, base) as stored:
+            rivals = stored.select(*key, self._values().alias("rival"), _FILE)
+            winners = batch.join(rivals, key, "left").where(wins)
+            written = self._write(winners, [F.collect_set(_FILE).alias("contested"), *observe])
+        new = self._scan(written.writes)
+        if written.n_rows > _BROADCAST_KEYS:
+            new = new.hint(_NO_BROADCAST)
+        kept = self._without(base, written.observed.get("contested", ()), new)
+        self._commit(base, _combined(kept, written.writes), notes)
+        return written
+
+    def _without(self, base: Snapshot, files: Collection[str], keys: DataFrame) -> Writes:
+        """The table with these files rewritten to leave out the rows with these keys."""
+        contested = {}
+        for write, folder, file in (path.split("/") for path in files):
+            name = folder.removeprefix(f"{_PARTITION}=")
+            contested.setdefault(name, []).append(f"{write}/{file}")
+        if not contested:
+            return base.writes
+        survivors = self._write(unseen_rows(keys, self._scan(contested), self.spec.key))
+        kept = {n: self._except(n, own, contested.get(n, ())) for n, own in base.writes.items()}
+        return _combined({name: own for name, own in kept.items() if own}, survivors.writes)
+
+    def _files(self, partition: str, entries: Collection[str]) -> set[str]:
+        """A partition's entries with each whole write spelled out as its files."""
+        files = {entry for entry in entries if "/" in entry}
+        for write in set(entries) - files:
+            names = (self.location / f"data/{write}/{_PARTITION}={partition}").names()
+            files |= {f"{write}/{name}" for name in names if name.endswith(".parquet")}
+        return files
+
+    def _except(self, partition: str, entries: list[str], files: Collection[str]) -> list[str]:
+        """A partition's entries without some files. Only their writes are spelled out."""
+        split = set(entries) & set(_ids(files))
+        return sorted((set(entries) - split | self._files(partition, split)) - set(files))
+
+    def _paths(self, writes: Writes, partitions: Collection[str] | None = None) -> list[str]:
         return [
-            f"{self.location.path}/data/{write}/{_PARTITION}={name}"
-            for name, ids in writes.items()
+            f"{self.location.path}/data/{write}/{_PARTITION}={name}{slash}{file}"
+            for name, entries in writes.items()
             if partitions is None or name in partitions
-            for write in ids
+            for write, slash, file in (entry.partition("/") for entry in entries)
         ]
 
     def _scan(self, writes: Writes, partitions: Collection[str] | None = None) -> DataFrame:
+        """Stored rows, each with the path of its file inside the data folder."""
         schema = ddl_of(self.spec.stored_types)
-        if folders := self._folders(writes, partitions):
-            return self.spark.read.schema(schema).parquet(*folders)
-        return no_rows(self.spark, schema)
+        if paths := self._paths(writes, partitions):
+            rows = self.spark.read.schema(schema).parquet(*paths)
+            return rows.withColumn(_FILE, F.substring_index("_metadata.file_path", "/", -3))
+        return no_rows(self.spark, f"{schema}, {_FILE} string")
 
     def _write(self, rows: DataFrame, observe: Sequence[Column] = ()) -> Written:
         """Write rows to a new folder, sorted by key so that Parquet statistics prune reads."""
@@ -251,10 +332,15 @@ class Table:
         return Written({name: [write_id] for name in names}, observed.pop("n_rows", 0), observed)
 
     def _commit(self, base: Snapshot, writes: Writes, notes: Notes | None = None) -> None:
+        self._before_commit()
         new = Snapshot(base.version + 1, writes, {**base.notes, **(notes or {})})
         if (new.writes, new.notes) != (base.writes, base.notes):
             self._commit_file(new.version).create_text(json.dumps(asdict(new)))
 
 
+def _ids(entries: Collection[str]) -> list[str]:
+    return sorted({entry.partition("/")[0] for entry in entries})
+
+
 def _combined(first: Writes, second: Writes) -> Writes:
     return {name: [*first.get(name, []), *second.get(name, [])] for name in {**first, **second}}

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteolake.functions.dates import utc_day
+from meteolake.runtime import meanwhile
 from meteolake.schemas import ARRIVAL, TableSpec, columns_of
 from meteolake.sources.filesystem import Location
-from meteolake.sources.table import Table
+from meteolake.sources.table import Table, Written
 
 
 def _landing_month() -> Column:
@@ -38,6 +40,17 @@ class Warehouse:
         """A table's current rows. One that was never written is empty."""
         return self.table(spec).read()
 
+    def load(
+        self, spec: TableSpec, merge: Callable[[Table], Written], rejects: DataFrame
+    ) -> tuple[Written, int]:
+        """Merge into a table and quarantine the rejects. Returns the write and the new rejects.
+
+        Both run at once, but the table commits last. Loaded years are never read again, so their
+        rejects must be safe by then.
+        """
+        with meanwhile(self.spark, lambda: self.quarantine(spec.name, rejects)) as quarantined:
+            return merge(self.table(spec).after(quarantined.result)), quarantined.result()
+
     def quarantine(self, name: str, rejects: DataFrame) -> int:
         """Keep lines that have a `reason` and an arrival, as JSON. Returns how many were new.
 

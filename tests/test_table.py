@@ -52,6 +52,31 @@ def test_upsert_replaces_whole_rows_and_leaves_other_partitions_alone(table, bat
     assert tuples(table.read(at=before)) == [(A, 1), (B, 2), (C, 3)]
 
 
+def test_an_upsert_writes_only_what_differs(table, batch):
+    before, files = table.snapshot(), set(table.read().inputFiles())
+    assert table.upsert(batch((A, 1), (B, 2))).n_rows == 0 and table.snapshot() == before
+    assert table.upsert(batch((B, 2), (date(2023, 1, 3), 5))).n_rows == 1
+    assert files < set(table.read().inputFiles())
+
+
+def test_a_correction_rewrites_one_file_of_its_year(warehouse, batch, configured):
+    configured({"spark.sql.files.maxRecordsPerFile": 3})
+    table, months = warehouse.table(READINGS), {date(2023, n, 1): n for n in range(1, 13)}
+    table.upsert(batch(*months.items()))
+    for corrected in (B, date(2023, 12, 1)):
+        before, months[corrected] = table.snapshot(), 0
+        table.upsert(batch((corrected, 0)))
+        after = table.snapshot()
+        assert table.only_in(after, before).count() == table.only_in(before, after).count() == 3
+        assert tuples(table.read()) == list(months.items())
+    assert not table.unused_folders()
+
+
+def test_a_patch_also_removes_rows(table, batch):
+    table.patch(batch((A, 0), (B, 0), (D, 0)).select("fecha"), batch((B, 7)))
+    assert tuples(table.read()) == [(B, 7), (C, 3)] and "2022" not in table.snapshot().writes
+
+
 @pytest.mark.parametrize("rows", [[(D, 1), (D, 2)], [(None, 1)]])
 def test_bad_keys_are_refused_before_anything_is_written(table, batch, rows):
     with pytest.raises(KeyViolation):
@@ -111,6 +136,19 @@ def test_a_merge_by_arrival_rewrites_only_partitions_in_which_a_row_loses(wareho
     assert first["2023"][0] in second["2023"] and first["2022"][0] not in second["2022"]
 
 
+def test_an_equal_row_that_arrives_again_outranks_what_came_between(warehouse, batch):
+    table = warehouse.table(replace(READINGS, keeps_arrival=True))
+
+    def arrived(second, value):
+        moment = F.timestamp_seconds(F.lit(second))
+        return batch((A, value)).withColumn(ARRIVAL, arrival(moment, F.lit(0)))
+
+    table.upsert(arrived(1, 5))
+    table.upsert(arrived(3, 5))
+    table.merge(arrived(2, 9), "newest")
+    assert tuples(table.read()) == [(A, 5)]
+
+
 def test_compaction_joins_small_writes_and_keeps_the_rows(table, batch):
     table.upsert(batch((B, 9)))
     assert list(table.compact(max_writes=1).writes) == ["2023"]
