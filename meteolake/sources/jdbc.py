@@ -1,18 +1,36 @@
-"""Publication of tables to a relational database."""
+"""Publication of tables to a relational database.
+
+Spark's tasks commit one by one, so they only ever fill a staging table. A single transaction inside
+the database then applies it, and readers see a table wholly old or wholly new.
+"""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
-from typing import Literal
+from typing import Any, Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meteolake.runtime import is_local
+from meteolake.schemas import TableSpec
 
 URL_SETTING = "spark.meteolake.jdbc.url"
-_SAVE_MODES = {"replace": "overwrite", "append": "append"}
+_KEY_LENGTH = 255
+_SQL_TYPES = {
+    "string": "VARCHAR(32000)",
+    "int": "INTEGER",
+    "bigint": "BIGINT",
+    "double": "DOUBLE PRECISION",
+    "date": "DATE",
+    "timestamp": "TIMESTAMP",
+}
+
+
+def _listed(columns: Sequence[str], form: str = '"{0}"', joint: str = ", ") -> str:
+    return joint.join(form.format(name) for name in columns)
 
 
 @dataclass(frozen=True)
@@ -31,24 +49,93 @@ class Database:
         mode: Literal["replace", "append"] = "replace",
         text_lengths: Mapping[str, int] | None = None,
     ) -> None:
-        """Bulk-load rows, creating the table with matching types where needed.
+        """Bulk-load rows, all or nothing, creating the table with matching types where needed.
 
-        Columns in `text_lengths` become VARCHAR, which unlike the default can be indexed. Where the
-        database allows it, a replaced table is emptied, so it keeps its indexes and grants.
+        Columns in `text_lengths` become VARCHAR, which unlike the default can be indexed. A
+        replaced table keeps its indexes and grants.
         """
-        if mode not in _SAVE_MODES:
-            raise ValueError(f"mode must be one of {sorted(_SAVE_MODES)}, not {mode!r}")
-        writer = rows.write.options(
-            batchsize=self.batch_size, numPartitions=self.connections, truncate=True
-        )
-        if lengths := {name: n for name, n in (text_lengths or {}).items() if name in rows.columns}:
+        if mode not in ("replace", "append"):
+            raise ValueError(f"mode must be 'replace' or 'append', not {mode!r}")
+        self._save(rows.limit(0), table, "ignore", text_lengths or {})
+        with self._staged(rows, text_lengths or {}) as staging:
+            columns = _listed(rows.columns)
+            emptying = [f"DELETE FROM {table}"] if mode == "replace" else []
+            filling = f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}"
+            self._commit(rows.sparkSession, *emptying, filling)
+
+    def create(self, spark: SparkSession, spec: TableSpec, references: Mapping[str, str]) -> None:
+        """Create a keyed table unless it exists. `references` maps columns to parent tables."""
+        with self._connection(spark) as connection:
+            catalog, schema = connection.getMetaData(), connection.getSchema()
+            for spelling in (spec.name, spec.name.upper()):
+                if catalog.getTables(None, schema, spelling, None).next():
+                    return
+        key_types = _SQL_TYPES | {"string": f"VARCHAR({_KEY_LENGTH})"}
+        types = {name: _SQL_TYPES[kind] for name, kind in spec.types.items()}
+        types |= {name: f"{key_types[spec.types[name]]} NOT NULL" for name in spec.key}
+        parts = [
+            *(f'"{name}" {declared}' for name, declared in types.items()),
+            f"PRIMARY KEY ({_listed(spec.key)})",
+            *(f'FOREIGN KEY ("{name}") REFERENCES {parent}' for name, parent in references.items()),
+        ]
+        self._commit(spark, f"CREATE TABLE {spec.name} ({', '.join(parts)})")
+
+    def merge(self, rows: DataFrame, spec: TableSpec, replace: bool = True) -> None:
+        """Add rows by key, all or nothing. With `replace` they win over stored rows, whole."""
+        lengths = {name: _KEY_LENGTH for name in spec.key if spec.types[name] == "string"}
+        same_key = _listed(spec.key, 'kept."{0}" = batch."{0}"', " AND ")
+        replacing = "WHEN MATCHED THEN UPDATE SET " + _listed(spec.measures, '"{0}" = batch."{0}"')
+        values = _listed(spec.columns, 'batch."{0}"')
+        with self._staged(rows.select(*spec.columns), lengths) as staging:
+            statement = (
+                f"MERGE INTO {spec.name} kept USING {staging} batch ON {same_key} "
+                f"{replacing if replace else ''} "
+                f"WHEN NOT MATCHED THEN INSERT ({_listed(spec.columns)}) VALUES ({values})"
+            )
+            self._commit(rows.sparkSession, statement)
+
+    def _save(
+        self, rows: DataFrame, table: str, mode: str, text_lengths: Mapping[str, int]
+    ) -> None:
+        writer = rows.write.options(batchsize=self.batch_size, numPartitions=self.connections)
+        if lengths := {name: n for name, n in text_lengths.items() if name in rows.columns}:
             declared = ", ".join(f"{name} VARCHAR({n})" for name, n in lengths.items())
             writer = writer.option("createTableColumnTypes", declared)
-        writer.jdbc(self.url, table, _SAVE_MODES[mode], dict(self.properties))
+        writer.jdbc(self.url, table, mode, dict(self.properties))
+
+    @contextmanager
+    def _staged(self, rows: DataFrame, text_lengths: Mapping[str, int]) -> Iterator[str]:
+        """A new table that holds the rows for the length of the block."""
+        staging = f"staging_{uuid.uuid4().hex}"
+        self._save(rows.limit(0), staging, "error", text_lengths)
+        try:
+            self._save(rows, staging, "append", text_lengths)
+            yield staging
+        finally:
+            self._commit(rows.sparkSession, f"DROP TABLE {staging}")
+
+    def _connection(self, spark: SparkSession) -> closing[Any]:
+        properties = spark._jvm.java.util.Properties()
+        for name, value in self.properties.items():
+            properties.setProperty(name, value)
+        return closing(spark._jvm.java.sql.DriverManager.getConnection(self.url, properties))
+
+    def _commit(self, spark: SparkSession, *statements: str) -> None:
+        """Run statements as one transaction."""
+        with self._connection(spark) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().execute(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
 
-    def read(self, spark: SparkSession, table: str, split_by: str) -> DataFrame:
-        """Read a table over several connections, each taking a range of a date or number column."""
+    def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
+        """Read a table, in parallel if it is `split_by` ranges of a date or integer column."""
         reader = spark.read.format("jdbc").options(url=self.url, **self.properties)
+        if split_by is None:
+            return reader.options(dbtable=table, fetchsize=self.batch_size).load()
         bounds = f'(SELECT MIN("{split_by}") AS lo, MAX("{split_by}") AS hi FROM {table}) bounds'
         low, high = reader.option("dbtable", bounds).load().first()
         if low is not None:

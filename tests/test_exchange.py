@@ -4,11 +4,12 @@ from datetime import date
 
 import pytest
 
-from meteolake.schemas import CODE_LENGTHS, columns_of, ddl_of
+from meteolake.plans.publish import merge_curated
+from meteolake.schemas import BASES, CODE_LENGTHS, DIAS, PREDICCION, columns_of, ddl_of
 from meteolake.sources.csv import export_csv, load_csv
 from meteolake.sources.jdbc import configured_database
 from tests.odd_captures import NAMES
-from tests.support import assert_same_rows, table_of, tuples
+from tests.support import assert_same_rows, table_of, tuples, utc
 
 TYPES = columns_of("nombre string, base string, prec double")
 
@@ -45,3 +46,28 @@ def test_a_publication_replaces_or_appends(spark):
     for mode, copies in (("append", 1), ("append", 2), ("replace", 1)):
         database.publish(rows, "prov_dias", mode, CODE_LENGTHS)
         assert tuples(database.read(spark, "prov_dias", "fecha")) == sorted(days * copies)
+
+
+def test_a_failed_publication_leaves_the_old_rows(spark):
+    database, rows = configured_database(spark), spark.range(100, numPartitions=4)
+    database.publish(rows, "numbers")
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        database.publish(rows.selectExpr("id DIV (99 - id) AS id"), "numbers")
+    assert_same_rows(database.read(spark, "numbers"), rows)
+
+
+def test_merges_go_by_key_and_are_refused_whole(spark):
+    database, day, issued = configured_database(spark), date(2024, 1, 1), utc("2024-01-01")
+
+    def merge(**rows):
+        specs = {spec.name: spec for spec in (PREDICCION, DIAS, BASES)}
+        batches = {specs[name]: table_of(spark, specs[name], own) for name, own in rows.items()}
+        merge_curated(database, batches)
+
+    merge(dias=[("A", day, 1), ("B", day, 2)], bases=[("A", "01"), ("B", "01")])
+    merge(dias=[("A", day, None)], prediccion=[(issued, day, "01001", 5)])
+    merge(prediccion=[(issued, day, "01001", 6), (issued, day, "01002", 7)])
+    with pytest.raises(Exception, match="foreign key"):
+        merge(dias=[("B", day, 3), ("unlisted", day, 4)])
+    assert tuples(database.read(spark, "dias"), "base", "dir") == [("A", None), ("B", 2)]
+    assert tuples(database.read(spark, "prediccion"), "prob_precipitacion") == [(5,), (7,)]
