@@ -1,4 +1,4 @@
-"""Which province-weeks differ between two states of the history."""
+"""What differs between two states of a table, and the rollup rows that follow from it."""
 
 from __future__ import annotations
 
@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteolake.functions.dates import monday
-from meteolake.operators.rollups import attach_province, province_weekly
+from meteolake.operators.rollups import attach_province, province_daily, province_weekly
 from meteolake.schemas import DIAS, MESES, PROV_SEMANAS, TableSpec
 
-_WEEK = ["provincia", "lunes"]
+WEEK = ["provincia", "lunes"]
 
 
 class History(NamedTuple):
@@ -20,6 +20,12 @@ class History(NamedTuple):
     stations: DataFrame
 
 
+def differing_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows that only one of two states of a keyed table has."""
+    versions = before.unionByName(after).groupBy(*before.columns).count()
+    return versions.where(F.col("count") == 1).drop("count")
+
+
 def moved_stations(before: DataFrame, after: DataFrame) -> DataFrame:
     """The stations whose province changed. Their whole history moves with them."""
     was_in = before.select("id", F.col("provincia").alias("was_in"))
@@ -49,13 +55,24 @@ def touched_weeks(old: History, new: History) -> DataFrame:
     )
 
 
+def _by_week(days: DataFrame, touched: DataFrame, how: str) -> DataFrame:
+    return days.withColumn("lunes", monday(F.col("fecha"))).join(touched, WEEK, how).drop("lunes")
+
+
+def patched_days(stored: DataFrame, history: History, touched: DataFrame) -> DataFrame:
+    """Stored province days, with those of the touched weeks aggregated again from `history`."""
+    stations = history.stations.join(touched, "provincia", "left_semi")
+    daily = _by_week(attach_province(history.daily, stations), touched, "left_semi")
+    fresh = province_daily(daily, history.monthly, stations)
+    return _by_week(stored, touched, "left_anti").unionByName(fresh)
+
+
 def weekly_patch(stored: DataFrame, province_days: DataFrame, touched: DataFrame) -> DataFrame:
     """The touched weeks, recomputed. Stored weeks with no day left are `removed` and empty."""
-    dated = province_days.withColumn("lunes", monday(F.col("fecha")))
-    fresh = province_weekly(dated.join(touched, _WEEK, "left_semi"))
+    fresh = province_weekly(_by_week(province_days, touched, "left_semi"))
     week = [*PROV_SEMANAS.key, "lunes"]
     return (
         fresh.withColumn("removed", F.lit(False))
-        .join(stored.join(touched, _WEEK, "left_semi").select(*week), week, "full")
+        .join(stored.join(touched, WEEK, "left_semi").select(*week), week, "full")
         .fillna({"removed": True})
     )

@@ -51,10 +51,12 @@ def _aggregates(rules: Mapping[str, Callable[[str], Column]]) -> list[Column]:
 
 
 def attach_province(facts: DataFrame, stations: DataFrame) -> DataFrame:
-    """Add each row's `provincia`, dropping rows of unknown stations.
+    """Add each row's `provincia` unless it is there, dropping rows of unknown stations.
 
     The station table grows with the network, so the join strategy is left to Spark's size check.
     """
+    if "provincia" in facts.columns:
+        return facts
     return facts.join(stations.select(F.col("id").alias("base"), "provincia"), "base")
 
 
@@ -124,6 +126,11 @@ def in_outlook(day: Column, as_of: date) -> Column:
     return day.between(as_of, as_of + timedelta(days=OUTLOOK_DAYS - 1))
 
 
+def raw_day_in_outlook(text: Column, as_of: date) -> Column:
+    """`in_outlook` before parsing. Valid dates sort as text, so this filter reaches the scan."""
+    return text.between(str(as_of), str(as_of + timedelta(days=OUTLOOK_DAYS - 1)))
+
+
 def province_outlook(province_days: DataFrame, as_of: date) -> DataFrame:
     """Each province's forecast for the seven days that start on `as_of`."""
     return summarize_days(province_days.where(in_outlook(F.col("fecha"), as_of)))

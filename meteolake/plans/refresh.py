@@ -1,15 +1,17 @@
 """Keeping the stored rollups in step with the curated tables, and serving them by name.
 
 A rollup's commit notes the versions of the tables it was built from. A refresh compares those with
-the current ones and recomputes only the partitions that changed in between. It needs no word from
-the load, so it also catches up after a job that stopped.
+the current ones, file by file, and aggregates again only the keys whose rows differ. It needs no
+word from the load, so it also catches up after a job that stopped.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +23,7 @@ from meteolake.runtime import checkpoint
 from meteolake.schemas import (
     BASES,
     DIAS,
+    FEED_TIME_ZONE,
     MESES,
     MUN_PREDICCION,
     PREDICCION,
@@ -33,6 +36,8 @@ from meteolake.sources.warehouse import Warehouse
 
 _BUILT_FROM = "built_from"
 _HISTORY_TABLES = (DIAS, MESES, BASES)
+# The setting in which a session remembers the warehouse and outlook date behind its views.
+_SERVED = "spark.meteolake.served"
 
 
 @dataclass(frozen=True)
@@ -65,42 +70,54 @@ class _HistoryState:
             stations=table(BASES).read(at=at[BASES]),
         )
 
-    def years_changed_since(self, old: _HistoryState) -> set[str] | None:
-        """The years whose rollups may differ, or None if any may because a station moved."""
-        if not any(old.versions.values()):
-            return None
-        if old.snapshots[BASES] != self.snapshots[BASES]:
-            before, after = (state.read(years=()).stations for state in (old, self))
-            if not changes.moved_stations(before, after).isEmpty():
-                return None
-        return {
-            year
-            for spec in (DIAS, MESES)
-            for year in self.snapshots[spec].changed_since(old.snapshots[spec])
-        }
-
-
-def refresh_province_days(warehouse: Warehouse, full: bool = False) -> None:
-    """Bring `prov_dias` up to date, reading only the years of history that changed."""
+    def _beyond(self, other: _HistoryState, moved: DataFrame | None) -> History:
+        """The rows in files that the other state lacks, and all rows of the `moved` stations."""
+
+        def rows(spec: TableSpec) -> DataFrame:
+            table, own = self.warehouse.table(spec), self.snapshots[spec]
+            found = table.only_in(own, other.snapshots[spec])
+            if moved is None:
+                return found
+            return found.unionByName(table.read(at=own).join(moved, "base", "left_semi"))
+
+        return History(rows(DIAS), rows(MESES), self.read(years=()).stations)
+
+    def weeks_touched_since(self, old: _HistoryState) -> DataFrame:
+        stations = (state.read(years=()).stations for state in (old, self))
+        moved = changes.moved_stations(*stations).select(F.col("id").alias("base"))
+        if not self.snapshots[BASES].changed_since(old.snapshots[BASES]) or moved.isEmpty():
+            moved = None
+        return checkpoint(changes.touched_weeks(old._beyond(self, moved), self._beyond(old, moved)))
+
+
+def _patch_province_days(table: Table, state: _HistoryState, touched: DataFrame) -> None:
+    ends = F.explode(F.array("lunes", F.date_add("lunes", 6))).alias("day")
+    (years,) = touched.select(ends).agg(F.collect_set(F.year("day").cast("string"))).first()
+    if years:
+        days = changes.patched_days(table.read(), state.read(years), touched)
+        table.overwrite(days, notes={_BUILT_FROM: state.versions})
+
+
+def _refresh_province_days(warehouse: Warehouse, full: bool = False) -> None:
     table = warehouse.table(PROV_DIAS)
     old, new = _HistoryState.behind(warehouse, PROV_DIAS), _HistoryState.current(warehouse)
-    if old.versions == new.versions and not full:
-        return
-    years = None if full else new.years_changed_since(old)
-    days = rollups.province_daily(*new.read(years))
-    if years is not None:
-        is_stale = F.year("fecha").isin([int(year) for year in years])
-        days = table.read().where(~is_stale).unionByName(days)
-    table.overwrite(days, notes={_BUILT_FROM: new.versions})
+    if full or (old.versions != new.versions and not any(old.versions.values())):
+        table.overwrite(rollups.province_daily(*new.read()), notes={_BUILT_FROM: new.versions})
+    elif any(new.snapshots[spec].changed_since(old.snapshots[spec]) for spec in _HISTORY_TABLES):
+        _patch_province_days(table, new, new.weeks_touched_since(old))
 
 
 def refresh_history_rollups(warehouse: Warehouse, full: bool = False) -> None:
-    """Refresh `prov_dias`, then `prov_semanas` from it. With `full`, rebuild them from nothing."""
-    refresh_province_days(warehouse, full)
+    """Refresh the touched weeks of `prov_dias`, or with `full` all, then `prov_semanas` from it.
+
+    Both have a row per province and date, however many stations there are, and are stored anew.
+    """
+    _refresh_province_days(warehouse, full)
     days, weeks = warehouse.table(PROV_DIAS), warehouse.table(PROV_SEMANAS)
     source = days.snapshot()
     if full or weeks.snapshot().notes != source.notes:
         weeks.overwrite(rollups.province_weekly(days.read(at=source)), notes=source.notes)
+    _repoint_views(warehouse, _history_relations)
 
 
 def refresh_touched_weeks(warehouse: Warehouse) -> DataFrame:
@@ -109,16 +126,19 @@ def refresh_touched_weeks(warehouse: Warehouse) -> DataFrame:
     Returns those weeks, with `removed` set where no data is left. Applying them to a copy of the
     old rollup, in a database or a cache, gives the new one.
     """
-    table, week = warehouse.table(PROV_SEMANAS), ["provincia", "lunes"]
+    days, table = warehouse.table(PROV_DIAS), warehouse.table(PROV_SEMANAS)
     old, new = _HistoryState.behind(warehouse, PROV_SEMANAS), _HistoryState.current(warehouse)
-    years = new.years_changed_since(old)
-    refresh_province_days(warehouse)
-    touched = checkpoint(changes.touched_weeks(old.read(years), new.read(years)))
-    stored = table.read()
-    patch = checkpoint(changes.weekly_patch(stored, warehouse.read(PROV_DIAS), touched))
-    current = patch.where(~F.col("removed")).drop("removed")
-    weeks = unseen_rows(patch, stored, week).unionByName(current)
-    table.overwrite(weeks, notes={_BUILT_FROM: new.versions})
+    touched, stored = new.weeks_touched_since(old), table.read()
+    if days.snapshot().notes == table.snapshot().notes:
+        _patch_province_days(days, new, touched)
+    else:
+        _refresh_province_days(warehouse)
+    patch = checkpoint(changes.weekly_patch(stored, days.read(), touched))
+    if days.snapshot().notes != table.snapshot().notes:
+        current = patch.where(~F.col("removed")).drop("removed")
+        weeks = unseen_rows(patch, stored, changes.WEEK).unionByName(current)
+        table.overwrite(weeks, notes=days.snapshot().notes)
+    _repoint_views(warehouse, _history_relations)
     return patch
 
 
@@ -133,24 +153,68 @@ def refresh_partitions(
 
 
 def refresh_forecast_rollups(warehouse: Warehouse, full: bool = False) -> None:
-    """Bring `mun_prediccion` up to date, reading only the forecast weeks that changed."""
+    """Bring `mun_prediccion` up to date for the municipality-days whose forecasts changed."""
     forecasts, rollup = warehouse.table(PREDICCION), warehouse.table(MUN_PREDICCION)
-    refresh_partitions(forecasts, rollup, rollups.municipality_forecast, full)
-
-
-def serving_relations(warehouse: Warehouse, as_of: date) -> dict[str, DataFrame]:
-    """What applications read: three stored rollups, and two views over `mun_prediccion`."""
-    stored = {spec.name: warehouse.read(spec) for spec in (PROV_DIAS, PROV_SEMANAS, MUN_PREDICCION)}
-    by_province = rollups.province_forecast(stored[MUN_PREDICCION.name])
-    return stored | {
+    old, new = forecasts.snapshot(rollup.snapshot().notes.get(_BUILT_FROM, 0)), forecasts.snapshot()
+    if full or not old.writes:
+        refresh_partitions(forecasts, rollup, rollups.municipality_forecast, full)
+    elif weeks := new.changed_since(old):
+        key = list(MUN_PREDICCION.key)
+        differing = changes.differing_rows(forecasts.only_in(old, new), forecasts.only_in(new, old))
+        touched = checkpoint(differing.select(*key).distinct())
+        issues = forecasts.read(weeks, new).join(touched, key, "left_semi")
+        rollup.patch(touched, rollups.municipality_forecast(issues), {_BUILT_FROM: new.version})
+    _repoint_views(warehouse, _forecast_relations)
+
+
+def _history_relations(warehouse: Warehouse, _as_of: date | None) -> dict[str, DataFrame]:
+    return {spec.name: warehouse.read(spec) for spec in (PROV_DIAS, PROV_SEMANAS)}
+
+
+def _forecast_relations(warehouse: Warehouse, as_of: date | None) -> dict[str, DataFrame]:
+    stored = warehouse.read(MUN_PREDICCION)
+    by_province = rollups.province_forecast(stored)
+    first_day = as_of or datetime.now(ZoneInfo(FEED_TIME_ZONE)).date()
+    return {
+        MUN_PREDICCION.name: stored,
         "prov_prediccion": by_province,
-        "prov_semana_prediccion": rollups.province_outlook(by_province, as_of),
+        "prov_semana_prediccion": rollups.province_outlook(by_province, first_day),
     }
 
 
-def publish_views(warehouse: Warehouse, as_of: date) -> list[str]:
-    """Make the serving relations, as they stand now, queryable in SQL. Returns their names."""
-    relations = serving_relations(warehouse, as_of)
-    for name, rows in relations.items():
+def serving_relations(warehouse: Warehouse, as_of: date | None = None) -> dict[str, DataFrame]:
+    """What applications read: three stored rollups, and two views over `mun_prediccion`.
+
+    The outlook starts on `as_of`, by default today.
+    """
+    return _history_relations(warehouse, as_of) | _forecast_relations(warehouse, as_of)
+
+
+def _served(warehouse: Warehouse) -> dict[str, str | None]:
+    return json.loads(warehouse.spark.conf.get(_SERVED, "{}"))
+
+
+def is_published(warehouse: Warehouse) -> bool:
+    """Whether the session's five names show this warehouse."""
+    return warehouse.root.uri in _served(warehouse)
+
+
+def _repoint_views(
+    warehouse: Warehouse, relations: Callable[[Warehouse, date | None], dict[str, DataFrame]]
+) -> list[str]:
+    if not is_published(warehouse):
+        return []
+    as_of = _served(warehouse)[warehouse.root.uri]
+    views = relations(warehouse, as_of and date.fromisoformat(as_of))
+    for name, rows in views.items():
         rows.createOrReplaceTempView(name)
-    return list(relations)
+    return list(views)
+
+
+def publish_views(warehouse: Warehouse, as_of: date | None = None) -> list[str]:
+    """Make the serving relations queryable in SQL, and return their names.
+
+    The names follow every later refresh of this warehouse in the same session.
+    """
+    warehouse.spark.conf.set(_SERVED, json.dumps({warehouse.root.uri: as_of and str(as_of)}))
+    return _repoint_views(warehouse, serving_relations)
