@@ -135,10 +135,10 @@ def rain_probability_reliability(
     )
 
 
-def forecast_revisions(forecasts: DataFrame, split_keys: bool = False) -> DataFrame:
+def forecast_revisions(forecasts: DataFrame, split_keys: bool = True) -> DataFrame:
     """How the maximum temperature forecast for a municipality and day moved between issues.
 
-    Set `split_keys` if one municipality and day may have more issues than a task should sort.
+    Unset `split_keys` only if no municipality and day has more issues than a task should sort.
     """
     day, tmax = ["municipio", "fecha"], "temperatura_maxima"
     issues = forecasts.where(F.col(tmax).isNotNull()).select(*day, "elaborado", tmax)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteolake.analytics.neighbours import nearest_stations
+from meteolake.operators.merge import first_rows
 from meteolake.runtime import checkpoint
 
 # Tasks carry this module's functions with them, so executors need not have the package.
@@ -27,6 +28,7 @@ COMPARED_NEIGHBOURS = 8
 # The median needs three neighbours to outvote one that has a jump of its own.
 _MIN_NEIGHBOURS = 3
 _MIN_SEGMENT_MONTHS = 24
+_ERA_YEARS = 5
 _MIN_JUMP_DEGREES = 0.3
 # About twice the 99% critical value for independent months, since differences are correlated.
 _CRITICAL_VALUE = 25.0
@@ -64,20 +66,28 @@ def _adjust_each(series: pd.Series) -> pd.Series:
     return series.map(lambda differences: _adjustments(np.asarray(differences, float)))
 
 
+def _contemporaries(anomalies: DataFrame, stations: DataFrame) -> DataFrame:
+    """Each `base` with its nearest neighbours among the series of each era in which it reports."""
+    era = F.floor(F.year("fecha") / _ERA_YEARS).alias("era")
+    eras = anomalies.groupBy(F.col("base").alias("id"), era).count()
+    reporting = stations.join(eras.where(F.col("count") >= _MIN_SEGMENT_MONTHS), "id")
+    pairs = nearest_stations(reporting, COMPARED_NEIGHBOURS, network="era")
+    return pairs.select(F.col("id").alias("base"), "neighbour_id", "distance_km").distinct()
+
+
 def _differences(anomalies: DataFrame, stations: DataFrame) -> DataFrame:
     """Each station-month's median `difference` from the anomalies of its `n_neighbours`."""
-    with_series = stations.join(anomalies.select(F.col("base").alias("id")).distinct(), "id")
-    pairs = nearest_stations(with_series, COMPARED_NEIGHBOURS).select(
-        F.col("id").alias("base"), "neighbour_id"
-    )
     theirs = anomalies.select("base", "fecha", "anomaly").toDF("neighbour_id", "fecha", "theirs")
     # Centring each pair keeps a neighbour that opens or closes from looking like a jump.
     pair, gap = Window.partitionBy("base", "neighbour_id"), F.col("anomaly") - F.col("theirs")
-    return (
-        anomalies.join(pairs, "base")
+    gaps = (
+        anomalies.join(_contemporaries(anomalies, stations), "base")
         .join(theirs, ["neighbour_id", "fecha"])
         .withColumns({"gap": gap - F.avg(gap).over(pair), "overlap": F.count("*").over(pair)})
         .where(F.col("overlap") >= 2 * _MIN_SEGMENT_MONTHS)
+    )
+    return (
+        first_rows(gaps, ["base", "fecha"], ["distance_km", "neighbour_id"], COMPARED_NEIGHBOURS)
         .groupBy("base", "fecha")
         .agg(
             F.count("*").cast("int").alias("n_neighbours"),
@@ -91,8 +101,8 @@ def homogenize_station_series(
 ) -> DataFrame:
     """The months of each long `tm_mes` series, adjusted to the station's present conditions.
 
-    `is_break` marks the first month after a jump, and `n_neighbours` says how many other long
-    series the month was compared with.
+    `n_neighbours` says how many other long series of its time a month was compared with. `is_break`
+    marks the first month after a jump, and is null where they were too few for a test.
     """
     season = Window.partitionBy("base", F.month("fecha"))
     anomalies = checkpoint(
@@ -104,7 +114,10 @@ def homogenize_station_series(
     )
     month = F.struct("fecha", "tm_mes", "n_neighbours", "difference")
     adjust, adjustment = F.pandas_udf(_adjust_each, "array<double>"), F.col("adjustment")
-    previous = F.lag(adjustment).over(Window.partitionBy("base").orderBy("month.fecha"))
+    series, difference = Window.partitionBy("base"), F.col("month.difference")
+    previous = F.coalesce(F.lag(adjustment).over(series.orderBy("month.fecha")), adjustment)
+    n_compared = F.count(difference).over(series)
+    is_tested = difference.isNotNull() & (n_compared >= 2 * _MIN_SEGMENT_MONTHS)
     return (
         anomalies.join(_differences(anomalies, stations), ["base", "fecha"], "left")
         .groupBy("base")
@@ -116,7 +129,7 @@ def homogenize_station_series(
             "month.fecha",
             "month.tm_mes",
             F.coalesce("month.n_neighbours", F.lit(0)).alias("n_neighbours"),
-            F.coalesce(previous != adjustment, F.lit(False)).alias("is_break"),
+            F.when(is_tested, previous != adjustment).alias("is_break"),
             adjustment,
             (F.col("month.tm_mes") + adjustment).alias("tm_mes_adjusted"),
         )

@@ -1,7 +1,7 @@
 """Learned models: station forecasts from province forecasts, and climate types.
 
-The forecast models are fitted on sums per station or per probability band, so training reads the
-examples once however many there are.
+The forecast models are fitted on medians per station, which has a row per day at most, or on sums
+per probability band. Neither grows a task with the number of stations.
 """
 
 from __future__ import annotations
@@ -22,10 +22,10 @@ from meteolake.runtime import checkpoint
 CLIMATE_TYPES = 5
 CLIMATE_FEATURES = ("mean_temp", "temp_range", "annual_rain")
 
-# How many days of evidence the prior of a station or of a probability band is worth.
+# How many days of evidence the prior of a probability band is worth.
 _PRIOR_DAYS = 1.0
-# A forecast error beyond this is a faulty reading, and counts only up to it.
-_LARGEST_ERROR_DEGREES = 25.0
+# The same for a station. Two days outvote a single faulty reading.
+_STATION_PRIOR_DAYS = 2
 _PROBABILITY_STEPS = 20
 _STATIONS_PER_TASK = 100_000
 
@@ -52,24 +52,36 @@ def temperature_examples(daily: DataFrame, stations: DataFrame, forecasts: DataF
     )
 
 
+def _middle(value: Column) -> Column:
+    """A median in bounded memory, exact for up to some thousands of rows."""
+    return (F.percentile_approx(value, 0.5) - F.percentile_approx(-value, 0.5)) / 2
+
+
+def _expected_bias(biases: DataFrame) -> Column:
+    """A line through the median `bias` of the lower and of the higher half of the stations."""
+    altitude, bias = F.col("altitud"), F.col("bias")
+    halfway, typical = biases.agg(_middle(altitude), _middle(bias)).first()
+    halves = altitude <= F.lit(halfway), altitude > F.lit(halfway)
+    centres = (_middle(F.when(half, value)) for half in halves for value in (altitude, bias))
+    low, low_bias, high, high_bias = map(F.lit, biases.agg(*centres).first())
+    on_line = low_bias + (altitude - low) * (high_bias - low_bias) / (high - low)
+    return F.coalesce(on_line, F.lit(typical or 0.0))
+
+
 def fit_temperature_offsets(examples: DataFrame, stations: DataFrame) -> DataFrame:
     """The `offset` of every station's maximum from its province's forecast.
 
-    It is the station's mean error, shrunk towards what a regression over all stations expects at
-    its altitude. A station without examples gets that expectation alone.
+    It is the median of the station's errors and of two days of what is expected at its altitude.
+    Medians shrug off faulty readings of any size. A station without examples gets the expectation.
     """
-    limit = F.lit(_LARGEST_ERROR_DEGREES)
-    error = F.greatest(F.least(F.col("observed") - F.col("raw_forecast"), limit), -limit)
-    errors = examples.groupBy("base").agg(F.count("*").alias("n"), F.avg(error).alias("bias"))
-    known = stations.select(F.col("id").alias("base"), "altitud").join(errors, "base", "left")
-    slope, intercept, mean = known.agg(
-        F.regr_slope("bias", "altitud"), F.regr_intercept("bias", "altitud"), F.avg("bias")
-    ).first()
-    at_altitude = F.lit(intercept) + F.lit(slope) * F.col("altitud")
-    expected = F.coalesce(F.when(F.abs(at_altitude) <= limit, at_altitude), F.lit(mean or 0.0))
-    shrunk = (F.col("n") * F.col("bias") + _PRIOR_DAYS * expected) / (F.col("n") + _PRIOR_DAYS)
-    # Rounding removes the last bits, which depend on the order of summation.
-    return known.select("base", F.round(F.coalesce(shrunk, expected), 6).alias("offset"))
+    errors = examples.select("base", (F.col("observed") - F.col("raw_forecast")).alias("error"))
+    heights = stations.select(F.col("id").alias("base"), "altitud")
+    biases = errors.groupBy("base").agg(F.median("error").alias("bias"))
+    known = checkpoint(heights.join(biases, "base", "left"))
+    expected = _expected_bias(known.where(F.col("bias").isNotNull()))
+    priors = known.select("base", F.explode(F.array_repeat(expected, _STATION_PRIOR_DAYS)))
+    # Rounding removes the last bits, which depend on the order in which forecasts were summed.
+    return errors.union(priors).groupBy("base").agg(F.round(F.median("error"), 6).alias("offset"))
 
 
 def correct_temperatures(examples: DataFrame, offsets: DataFrame) -> DataFrame:

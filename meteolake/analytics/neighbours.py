@@ -27,10 +27,10 @@ _MILLIMETRE_DIGITS = 6
 _LAST_UNSALTED_LEVEL = 11
 
 
-def _places_of(stations: DataFrame) -> DataFrame:
+def _places_of(stations: DataFrame, network: str | None = None) -> DataFrame:
     """Each `id` with its `place` and its `point` in space, both null without coordinates."""
     is_located = F.col("latitud").isNotNull() & F.col("longitud").isNotNull()
-    place = F.struct("latitud", "longitud")
+    place = F.struct("latitud", "longitud", (F.col(network) if network else F.lit(0)).alias("net"))
     return stations.select(
         "id",
         F.when(is_located, place).alias("place"),
@@ -45,7 +45,8 @@ def _side(level: Column) -> Column:
 def _on_every_level(rows: DataFrame) -> DataFrame:
     """Each row in its `cell` on each `level`. Cells double in size until one holds the globe."""
     levels = rows.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(_TOP_LEVEL))))
-    return levels.withColumn("cell", geo.cell_of(F.col("point"), _side(F.col("level"))))
+    cell = geo.cell_of(F.col("point"), _side(F.col("level")))
+    return levels.withColumns({"cell": cell, "net": F.col("place.net")})
 
 
 def _search_radii(places: DataFrame, k: int) -> DataFrame:
@@ -60,10 +61,10 @@ def _search_radii(places: DataFrame, k: int) -> DataFrame:
     distances = F.transform("pool", lambda other: geo.distance_km(F.col("place"), other))
     whole_globe = F.lit(math.pi * geo.EARTH_RADIUS_KM)
     radii = (
-        first_rows(_on_every_level(places), ["level", "cell"], ["place"], k + 1)
-        .groupBy("level", "cell", parent)
+        first_rows(_on_every_level(places), ["net", "level", "cell"], ["place"], k + 1)
+        .groupBy("net", "level", "cell", parent)
         .agg(F.collect_list("place").alias("members"))
-        .groupBy("level", "parent")
+        .groupBy("net", "level", "parent")
         .agg(
             F.flatten(F.collect_list(members)).alias("pool"),
             F.flatten(F.collect_list(F.when(F.size(members) <= k, members))).alias("sparse"),
@@ -88,28 +89,31 @@ def _within_radius(searches: DataFrame, places: DataFrame) -> DataFrame:
     n_salts = F.pow(2.0, F.greatest(level - _LAST_UNSALTED_LEVEL, F.lit(0))).cast("int")
     wanted = (
         searches.withColumn("level", F.least(F.greatest(spanning, F.lit(0)), F.lit(_TOP_LEVEL)))
-        .withColumn("side", _side(level))
+        .withColumns({"side": _side(level), "net": F.col("place.net")})
         .withColumn("cell", F.explode(geo.cells_around(F.col("point"), radius, F.col("side"))))
         .withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     )
     offered = (
         _on_every_level(places)
         .withColumn("salt", F.pmod(F.hash("place"), n_salts))
-        .select(F.col("place").alias("other"), "ids", "level", "cell", "salt")
+        .select(F.col("place").alias("other"), "ids", "net", "level", "cell", "salt")
     )
     return (
-        wanted.join(offered, ["level", "cell", "salt"])
+        wanted.join(offered, ["net", "level", "cell", "salt"])
         .withColumn("distance_km", geo.distance_km(F.col("place"), F.col("other")))
         .where(F.col("distance_km") <= radius)
     )
 
 
-def nearest_stations(stations: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
+def nearest_stations(
+    stations: DataFrame, k: int = NEIGHBOURS, network: str | None = None
+) -> DataFrame:
     """The exact `k` nearest other stations of each located station, however far away they are.
 
-    Distances that agree to the millimetre are ordered by id.
+    Distances that agree to the millimetre are ordered by id. Rows with different values in the
+    column `network` never meet, and a station has neighbours in each network that it is in.
     """
-    located = checkpoint(_places_of(stations).where(F.col("place").isNotNull()))
+    located = checkpoint(_places_of(stations, network).where(F.col("place").isNotNull()))
     # Of a crowd at one place, only the first ids can be anyone's neighbours.
     places = (
         first_rows(located, ["place"], ["id"], k + 1)
