@@ -14,19 +14,21 @@ from pyspark.sql import functions as F
 
 from meteolake import schemas
 from meteolake.operators import coverage, quality
-from meteolake.plans import collect, refresh, update
+from meteolake.plans import collect, publish, refresh, update
 from meteolake.queries.quality import check_constraints
 from meteolake.queries.registry import all_queries
 from meteolake.runtime import build_session
-from meteolake.schemas import DAILY, FORECASTS, HISTORY, MONTHLY, STATIONS
-from meteolake.sources import captures, catalog
+from meteolake.schemas import DAILY, FORECASTS, HISTORY, MONTHLY, RAW_DATASETS
+from meteolake.sources import captures, catalog, uploads
 from meteolake.sources.captures import Captures
 from meteolake.sources.csv import export_csv
 from meteolake.sources.jdbc import Database
 from meteolake.sources.lake import Lake
 from meteolake.sources.warehouse import Warehouse
 from meteolake.streaming import forecasts, health, history
-from meteolake.streaming.inbox import drain, read_inbox
+from meteolake.streaming.inbox import BATCH_BYTES, drain, read_inbox
+
+log = logging.getLogger(__name__)
 
 Arguments = argparse.Namespace
 
@@ -65,10 +67,11 @@ def _update(spark: SparkSession, args: Arguments) -> None:
 
 
 def _run(spark: SparkSession, args: Arguments) -> None:
-    """Collect, then update."""
+    """Collect, then update from whatever is new."""
     stores = Lake(spark, args.lake), Warehouse(spark, args.warehouse)
     source = Captures(spark, args.captures)
-    update.run_end_to_end(source, *stores, args.datasets, args.as_of, _options(args))
+    modes = {"resume": args.resume, "adopted": args.adopted}
+    update.run_end_to_end(source, *stores, args.datasets, args.as_of, _options(args), **modes)
 
 
 def _refresh(spark: SparkSession, args: Arguments) -> None:
@@ -96,9 +99,17 @@ def _plan(spark: SparkSession, args: Arguments) -> None:
 
 
 def _catalog(spark: SparkSession, args: Arguments) -> None:
-    """List the columns and types that the lake's files hold."""
-    lines = Lake(spark, args.lake).text([STATIONS, *HISTORY, FORECASTS])
-    _emit(catalog.discover_columns(lines).orderBy("dataset", "column_name"), args)
+    """List the columns and types that the lake's files hold, or run SQL over those files."""
+    lake = Lake(spark, args.lake)
+    hidden = uploads.hidden_files(lake, RAW_DATASETS)
+    n_hidden, example = hidden.agg(F.count("*"), F.min("file_path")).first()
+    if n_hidden:
+        log.warning("%d files are never read because of their names, such as %s", n_hidden, example)
+    if args.sql:
+        _emit(catalog.query_lake(lake, args.sql), args)
+    else:
+        columns = catalog.discover_columns(lake.text(RAW_DATASETS))
+        _emit(columns.orderBy("dataset", "column_name"), args)
 
 
 def _check(spark: SparkSession, args: Arguments) -> int:
@@ -113,7 +124,8 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     warehouse = Warehouse(spark, args.warehouse)
 
     def landed(capture: captures.Capture) -> DataFrame:
-        return read_inbox(spark, capture, f"{args.inbox}/{capture.name}")
+        batch_bytes = None if args.job == "forecasts" else args.batch_bytes
+        return read_inbox(spark, capture, f"{args.inbox}/{capture.name}", batch_bytes)
 
     if args.job == "history":
         streams = {dataset: landed(captures.CAPTURE_OF[dataset]) for dataset in HISTORY}
@@ -126,17 +138,18 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
 def _sql(spark: SparkSession, args: Arguments) -> None:
     """Run a statement over the curated tables and the five serving relations."""
     warehouse = Warehouse(spark, args.warehouse)
-    for dataset in (STATIONS, *HISTORY, FORECASTS):
+    for dataset in RAW_DATASETS:
         warehouse.read(dataset.table).createOrReplaceTempView(dataset.table.name)
     refresh.publish_views(warehouse, args.as_of)
     _emit(spark.sql(args.statement), args)
 
 
 def _publish(spark: SparkSession, args: Arguments) -> None:
-    """Replace the five serving relations in a JDBC database."""
-    relations = refresh.serving_relations(Warehouse(spark, args.warehouse), args.as_of)
-    for name, rows in relations.items():
-        Database(args.url).publish(rows, name, "replace", schemas.CODE_LENGTHS)
+    """Merge the curated tables into a JDBC database, and replace the serving relations there."""
+    warehouse, database = Warehouse(spark, args.warehouse), Database(args.url)
+    publish.merge_curated(database, {d.table: warehouse.read(d.table) for d in RAW_DATASETS})
+    for name, rows in refresh.serving_relations(warehouse, args.as_of).items():
+        database.publish(rows, name, "replace", schemas.CODE_LENGTHS)
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:
@@ -149,7 +162,9 @@ def _query(spark: SparkSession, args: Arguments) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    dated, chosen, loading, printing = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    groups = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    dated, chosen, collecting, loading, printing = groups
+    collecting.add_argument("--resume", action="store_true", help="skip covered, closed years")
     today = datetime.now(ZoneInfo(schemas.FEED_TIME_ZONE)).date()
     dated.add_argument("--as-of", type=date.fromisoformat, default=today, help="default: today")
     for flag, dataset in _DATASET_FLAGS.items():
@@ -171,22 +186,26 @@ def _parser() -> argparse.ArgumentParser:
             own.add_argument(f"--{name}", required=True)
         return own
 
-    command(_collect, "captures lake", chosen, dated).add_argument(
-        "--resume", action="store_true", help="skip closed years that the lake already covers"
-    )
+    command(_collect, "captures lake", chosen, dated, collecting)
     source = command(_update, "warehouse", chosen, dated, loading).add_mutually_exclusive_group(
         required=True
     )
     source.add_argument("--lake")
     source.add_argument("--captures")
-    command(_run, "captures lake warehouse", chosen, dated, loading)
+    command(_run, "captures lake warehouse", chosen, dated, collecting, loading).add_argument(
+        "--adopted", action="store_true", help="another tool began the lake: ignore its file times"
+    )
     command(_refresh, "warehouse", chosen)
     command(_compact, "warehouse", chosen)
     command(_plan, "lake warehouse requests", dated)
-    command(_catalog, "lake", printing)
+    command(_catalog, "lake", printing).add_argument(
+        "--sql", help="a statement over raw_bases, raw_dia, raw_mes and raw_prediccion"
+    )
     command(_check, "captures", printing)
     jobs = ["history", *_SINGLE_STREAMS]
-    command(_stream, "inbox warehouse progress").add_argument("job", choices=jobs)
+    stream = command(_stream, "inbox warehouse progress")
+    stream.add_argument("job", choices=jobs)
+    stream.add_argument("--batch-bytes", type=int, default=BATCH_BYTES)
     command(_sql, "warehouse", dated, printing).add_argument("statement")
     command(_publish, "warehouse url", dated)
     query = command(_query, "captures", printing)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from meteolake.functions.rows import first_that_holds
 from meteolake.functions.text import first_group
 
-DATA_SUFFIX = ".json.gz"
-_KINDS = {"data": DATA_SUFFIX, "marker": ".txt.gz", "source": ".xml.gz"}
+DATA_SUFFIX, SOURCE_SUFFIX = ".json.gz", ".xml.gz"
+_KINDS = {"data": DATA_SUFFIX, "marker": ".txt.gz", "source": SOURCE_SUFFIX}
 
 # The folder name that Spark gives an empty partition value.
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
@@ -25,6 +25,10 @@ def dataset_of(path: Column) -> Column:
     return F.substring_index(path, "/", 1)
 
 
+def parent_folder(path: Column) -> Column:
+    return F.regexp_replace(path, r"/[^/]*\z", "").alias("folder")
+
+
 def file_kind(path: Column) -> Column:
     """`data`, `marker` (of a year without data), `source` (a forecast's XML) or `other`."""
     known = first_that_holds({kind: path.endswith(suffix) for kind, suffix in _KINDS.items()})

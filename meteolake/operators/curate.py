@@ -133,12 +133,17 @@ def usable_history(lines: DataFrame, dataset: Dataset) -> DataFrame:
     return cleaning.drop_empty_records(dated, dataset.table.key, dataset.table.measures)
 
 
+def newest_history(lines: DataFrame, dataset: Dataset) -> DataFrame:
+    """The newest usable line of each station, known or not, and day or month."""
+    return newest(usable_history(lines, dataset), dataset.table.key)
+
+
 def curate_history(
     lines: DataFrame, stations: DataFrame, dataset: Dataset, count_misfits: bool = False
 ) -> DataFrame:
     """One typed row per known station and day or month, from its newest usable line."""
-    winners = newest(usable_history(lines, dataset), dataset.table.key)
-    return decode_measures(of_known_stations(winners, stations), dataset.table, count_misfits)
+    winners = of_known_stations(newest_history(lines, dataset), stations)
+    return decode_measures(winners, dataset.table, count_misfits)
 
 
 def curate_daily(lines: DataFrame, stations: DataFrame) -> DataFrame:

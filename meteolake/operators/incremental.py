@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -47,6 +48,19 @@ def issued_after(issue_text: Column, cutoff: Column) -> Column:
     return cutoff.isNull() | (issue_text > F.concat(cutoff.cast("string"), F.lit("T00:00:00")))
 
 
+@dataclass(frozen=True)
+class Selection:
+    """What to read of a raw dataset: some `years` of history, or the issues after a `cutoff`."""
+
+    years: Collection[int] | None = None
+    cutoff: date | None = None
+
+    def condition(self) -> Column:
+        if self.years is not None:
+            return F.col("file_year").isin(list(self.years))
+        return issued_after(F.col("elaborado"), F.lit(self.cutoff)) if self.cutoff else F.lit(True)
+
+
 def _line_counts(lines: DataFrame, by: str, last_load: date) -> DataFrame:
     is_new = F.col("landed_at") >= utc_midnight(last_load)
     distinct = lines.select(by, f"{ARRIVAL}.*").distinct()

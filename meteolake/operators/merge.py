@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from meteolake.schemas import ARRIVAL
 
+# Lines may carry this column to be ranked by, in place of their arrival.
+PRECEDENCE = "precedence"
+
 
 class KeyViolation(ValueError):
     """Rows meant for a keyed table repeat a key or have a null in it."""
@@ -26,14 +29,18 @@ def first_rows(
     return rows.withColumn("_place", place).where(F.col("_place") <= n).drop("_place")
 
 
+def _rank(rows: DataFrame) -> str:
+    return PRECEDENCE if PRECEDENCE in rows.columns else ARRIVAL
+
+
 def newest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The last row to arrive for each key, whole. Copies of a row count once."""
-    return first_rows(rows, key, [F.desc(ARRIVAL)])
+    return first_rows(rows, key, [F.desc(_rank(rows))])
 
 
 def oldest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The first row to arrive for each key, whole. Copies of a row count once."""
-    return first_rows(rows, key, [F.asc(ARRIVAL)])
+    return first_rows(rows, key, [F.asc(_rank(rows))])
 
 
 def one_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:

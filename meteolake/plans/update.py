@@ -4,20 +4,23 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteolake.operators import curate, incremental
-from meteolake.operators.merge import upsert_replace
+from meteolake.operators import curate, incremental, quality
+from meteolake.operators.incremental import Selection
+from meteolake.operators.merge import PRECEDENCE, upsert_replace
 from meteolake.plans import collect, load, refresh
+from meteolake.plans.collect import CollectionReport
 from meteolake.plans.load import LoadReport
 from meteolake.runtime import checkpoint, together
 from meteolake.schemas import (
+    ARRIVAL,
     BASES,
     FIRST_YEAR,
     FORECASTS,
@@ -26,19 +29,23 @@ from meteolake.schemas import (
     PREDICCION,
     STATIONS,
     Dataset,
+    TableSpec,
 )
 from meteolake.sources.captures import API_RESPONSES, FORECAST_DOCS, Captures
-from meteolake.sources.lake import Lake
+from meteolake.sources.lake import Lake, folder_columns
 from meteolake.sources.table import Notes
 from meteolake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# Holds only notes: for each lake and dataset, the landings that have been loaded and refreshed.
+_LOADED = TableSpec("loaded_landings", (), {})
+
 
 class RawSource(Protocol):
     """Where a load finds raw lines: a `Lake` or `Captures`."""
 
-    def lines(self, dataset: Dataset, where: Column | None = None) -> DataFrame: ...
+    def lines(self, dataset: Dataset, selection: Selection = Selection()) -> DataFrame: ...
 
 
 class DirtyInput(ValueError):
@@ -47,12 +54,16 @@ class DirtyInput(ValueError):
 
 @dataclass(frozen=True)
 class UpdateOptions:
-    """`full_reload` also reads closed years and old issues. `strict` refuses dirty input."""
+    """`full_reload` also reads closed years and old issues. `strict` refuses dirty input.
+
+    A run on the same date counts as a repeat of the last, unless its `source_version` differs.
+    """
 
     first_year: int = FIRST_YEAR
     lookback_days: int = LOOKBACK_DAYS
     full_reload: bool = False
     strict: bool = False
+    source_version: str = ""
 
 
 def _select_history(
@@ -67,10 +78,10 @@ def _select_history(
         return source.lines(dataset), {}
     snapshot = warehouse.table(dataset.table).snapshot()
     years = incremental.reload_years([int(y) for y in snapshot.writes], as_of, options.first_year)
-    if snapshot.notes.get("as_of") == as_of.isoformat():
+    run = [as_of.isoformat(), options.source_version]
+    if snapshot.notes.get("run") == run:
         years = sorted({*years, *snapshot.notes["years"]})
-    lines = source.lines(dataset, F.col("file_year").isin(years))
-    return lines, {"as_of": as_of.isoformat(), "years": years}
+    return source.lines(dataset, Selection(years=years)), {"run": run, "years": years}
 
 
 def _select_forecasts(
@@ -89,19 +100,23 @@ def _select_forecasts(
     found = [noted and date.fromisoformat(noted), incremental.newest_issue_date(unsearched)]
     newest = max(filter(None, found), default=None)
     cutoff = incremental.lookback_cutoff(newest, options.lookback_days)
-    lines = source.lines(FORECASTS, incremental.issued_after(F.col("elaborado"), F.lit(cutoff)))
+    lines = source.lines(FORECASTS, Selection(cutoff=cutoff))
     return lines, {"newest_issue": [snapshot.version, str(newest)]} if newest else {}
 
 
 def _require_clean(warehouse: Warehouse, selected: dict[Dataset, DataFrame]) -> None:
-    """Raise `DirtyInput` with the number of lines per table and fault, if there are any."""
+    """Raise `DirtyInput` with the number of lines per table and fault, if there are any.
+
+    The faults are those that a load would set aside, and those that the constraint checks count.
+    """
     stations = warehouse.read(BASES)
     if STATIONS in selected:
         stations = upsert_replace(stations, curate.curate_stations(selected[STATIONS]), BASES.key)
     faults = {
         f"{dataset.table.name}.{reason}": n_lines
         for dataset, lines in selected.items()
-        for reason, n_lines in curate.fault_counts(lines, stations, dataset).collect()
+        for find in (curate.fault_counts, quality.violation_counts)
+        for reason, n_lines in find(lines, stations, dataset).collect()
     }
     if faults:
         raise DirtyInput(f"nothing was loaded: {dict(sorted(faults.items()))}")
@@ -162,26 +177,50 @@ def run_update(
 
 def run_collection(
     captures: Captures, lake: Lake, datasets: Sequence[Dataset], resume_as_of: date | None = None
-) -> list[Dataset]:
-    """Land the chosen datasets, and the stations with any history. Returns those to load.
+) -> list[CollectionReport]:
+    """Land what is new of the chosen datasets, and the stations with any history.
 
     With `resume_as_of`, years that are closed on that date and already covered are left alone.
     """
     if not datasets:
         raise ValueError("choose at least one dataset")
-    landed = [dataset for dataset in datasets if dataset is not FORECASTS]
-    if landed:
+    if any(dataset is not FORECASTS for dataset in datasets):
         collect.collect_stations(lake, captures.lines(STATIONS))
+    steps = []
     if history := [dataset for dataset in datasets if dataset in HISTORY]:
         responses = captures.read(API_RESPONSES)
         if resume_as_of:
             covered = checkpoint(collect.covered_years(lake))
             responses = collect.still_needed(responses, covered, resume_as_of)
-        collect.collect_history(lake, responses, history)
+        steps.append(partial(collect.collect_history, lake, responses, history))
     if FORECASTS in datasets:
-        if collect.collect_forecasts(lake, captures.read(FORECAST_DOCS)).n_folders:
-            landed.append(FORECASTS)
-    return landed
+        steps.append(partial(collect.collect_forecasts, lake, captures.read(FORECAST_DOCS)))
+    return together(lake.spark, *steps)
+
+
+@dataclass(frozen=True)
+class AdoptedLake:
+    """A lake that another tool began, as a source for loads.
+
+    The times of copied files say nothing, so lines with one key rank by folder and then position.
+    Stations come from all captured inventories, since old files name some that have left since.
+    """
+
+    lake: Lake
+    captures: Captures
+
+    def lines(self, dataset: Dataset, selection: Selection = Selection()) -> DataFrame:
+        if dataset is STATIONS:
+            return self.captures.lines(STATIONS)
+        place = (*folder_columns(dataset).values(), f"{ARRIVAL}.source_id", f"{ARRIVAL}.position")
+        return self.lake.lines(dataset, selection).withColumn(PRECEDENCE, F.struct(*place))
+
+
+def _landings(lake: Lake, dataset: Dataset) -> str:
+    """Changes whenever the lake gets new data that a load of the dataset depends on."""
+    needed = [dataset, STATIONS] if dataset in HISTORY else [dataset]
+    versions = (collect.landed_folders(lake, each).snapshot().version for each in needed)
+    return " ".join([lake.root.uri, *map(str, versions)])
 
 
 def run_end_to_end(
@@ -191,10 +230,24 @@ def run_end_to_end(
     datasets: Sequence[Dataset],
     as_of: date,
     options: UpdateOptions = UpdateOptions(),
+    *,
+    resume: bool = False,
+    adopted: bool = False,
 ) -> list[LoadReport]:
-    """Collect into the lake, then update the warehouse from it, unless nothing was landed."""
-    landed = run_collection(captures, lake, datasets)
-    if not landed:
-        log.info("no data file was written, so the load is skipped")
+    """Collect into the lake, then update the warehouse from the datasets that got new data.
+
+    `resume` skips the closed years that the lake covers, and `adopted` reads it as an
+    `AdoptedLake`. New means not loaded yet, so a run that stopped after collecting is made up for.
+    """
+    run_collection(captures, lake, datasets, as_of if resume else None)
+    loaded = warehouse.table(_LOADED)
+    before, now = loaded.snapshot().notes, {d.name: _landings(lake, d) for d in datasets}
+    nothing = f"{lake.root.uri} 0"
+    due = [d for d in datasets if options.full_reload or before.get(d.name, nothing) != now[d.name]]
+    if not due:
+        log.info("no new data file was written, so the load is skipped")
         return []
-    return run_update(warehouse, lake, landed, as_of, options)
+    source = AdoptedLake(lake, captures) if adopted else lake
+    reports = run_update(warehouse, source, due, as_of, replace(options, source_version=str(now)))
+    loaded.note(now)
+    return reports

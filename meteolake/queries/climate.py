@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meteolake.analytics import climate, extremes, homogeneity, levels, models
-from meteolake.queries.rollups import province_weekly
-from meteolake.schemas import MONTHLY
+from meteolake.analytics import climate, drought, extremes, grid, homogeneity, levels, models
+from meteolake.operators import rollups
+from meteolake.runtime import no_rows
+from meteolake.schemas import DAILY, MESES, MONTHLY, ddl_of
 from meteolake.sources.captures import Captures
 
 
@@ -22,7 +23,9 @@ def temperature_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def province_weekly_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """How warm and wet each province's week was against the same week of other years."""
-    return climate.province_weekly_anomalies(province_weekly(spark, data_dir))
+    captures, no_months = Captures(spark, data_dir), no_rows(spark, ddl_of(MESES.types))
+    days = rollups.province_daily(captures.history(DAILY), no_months, captures.stations())
+    return climate.province_weekly_anomalies(rollups.province_weekly(days))
 
 
 def rolling_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +33,17 @@ def rolling_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
     return climate.rolling_rainfall(Captures(spark, data_dir).daily())
 
 
+def drought_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How dry each station's last 3, 6 and 12 months were against its own record."""
+    return drought.drought_index(Captures(spark, data_dir).monthly())
+
+
+def grid_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily temperature and rain on a quarter-degree grid, from the stations within 30 km."""
+    captures = Captures(spark, data_dir)
+    return grid.grid_daily_weather(captures.history(DAILY), captures.stations())
+
+
 def wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
     """The directions and strengths of each station's strongest daily gusts."""
     return climate.wind_rose(Captures(spark, data_dir).daily())

@@ -79,7 +79,7 @@ def record_coverage(spark: SparkSession, data_dir: str, work_dir: str | None = N
     """Store and return the station-years that the feed has answered, even with nothing."""
     table = Workspace(spark, work_dir).lake.control.table(coverage.COVERAGE)
     parsed = payloads.parse_responses(Captures(spark, data_dir).read(API_RESPONSES))
-    table.upsert(coverage.record_coverage(parsed), known_unique=True)
+    table.merge(coverage.record_coverage(parsed), "newest")
     return table.read()
 
 

@@ -53,7 +53,7 @@ def extract_forecast_days(
 def salvage_broken_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast days that can still be read from cut-off or ill-formed documents."""
     docs = Captures(spark, data_dir).read(FORECAST_DOCS)
-    return bulletins.salvage_forecast_days(bulletins.parse_documents(docs))
+    return bulletins.salvage_forecast_days(bulletins.parse_documents(docs)).drop(ARRIVAL)
 
 
 def extract_province_codes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +10,11 @@ from pyspark.sql import functions as F
 from meteolake.analytics import forecasts, models
 from meteolake.operators.sequences import has_hot_key
 from meteolake.queries.rollups import province_daily_stats, province_forecast
-from meteolake.queries.workspace import AS_OF, FIRST_SCORED_DAY
+from meteolake.queries.workspace import AS_OF, FIRST_SCORED_DAY, Workspace
 from meteolake.runtime import checkpoint
 from meteolake.schemas import FORECASTS
 from meteolake.sources.captures import FORECAST_RECORDS, Captures
 
-log = logging.getLogger(__name__)
-
 
 def outlook_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven-day outlook as it could have been served on each day on which lines landed."""
@@ -63,7 +60,10 @@ def _split(examples: DataFrame, first_scored_day: date) -> tuple[DataFrame, Data
 
 
 def learn_temperature_correction(
-    spark: SparkSession, data_dir: str, first_scored_day: date = FIRST_SCORED_DAY
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    first_scored_day: date = FIRST_SCORED_DAY,
 ) -> DataFrame:
     """Learn each station's maximum from its province's forecast, and predict the later days."""
     captures = Captures(spark, data_dir)
@@ -72,17 +72,20 @@ def learn_temperature_correction(
     earlier, later = _split(examples, first_scored_day)
     offsets = models.fit_temperature_offsets(earlier, stations)
     scored = checkpoint(models.correct_temperatures(later, offsets))
-    log.info("mean absolute errors: %s", models.temperature_errors(scored))
+    Workspace(spark, work_dir).report("temperature_errors", models.temperature_errors(scored))
     return scored
 
 
 def learn_rain_probability(
-    spark: SparkSession, data_dir: str, first_scored_day: date = FIRST_SCORED_DAY
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    first_scored_day: date = FIRST_SCORED_DAY,
 ) -> DataFrame:
     """Learn a station's chance of rain from its province's forecast, and predict the later days."""
     captures = Captures(spark, data_dir)
     examples = models.rain_examples(captures.daily(), captures.stations(), captures.forecasts())
     earlier, later = _split(examples, first_scored_day)
     scored = models.fit_rain_calibration(earlier).transform(later)
-    log.info("mean squared errors: %s", models.rain_errors(scored, earlier))
+    Workspace(spark, work_dir).report("rain_errors", models.rain_errors(scored, earlier))
     return scored

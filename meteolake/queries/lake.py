@@ -8,23 +8,54 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from meteolake.functions.dates import utc_midnight
+from meteolake.plans import repair
 from meteolake.queries.workspace import LAST_HISTORY_LOAD, Workspace
 from meteolake.runtime import checkpoint
-from meteolake.schemas import DAILY, FORECASTS, MONTHLY, STATIONS, Dataset
+from meteolake.schemas import DAILY, FORECASTS, MONTHLY, RAW_DATASETS, STATIONS, Dataset
 from meteolake.sources import catalog, uploads
 from meteolake.sources.captures import LAKE_FILES, Captures
-from meteolake.sources.lake import declared_columns, unreadable_lines
+from meteolake.sources.csv import export_csv
+from meteolake.sources.lake import Lake, declared_columns, unreadable_lines
 
 log = logging.getLogger(__name__)
 
+LAKE_HOLDINGS = r"""
+WITH stations AS (
+    SELECT string(indicativo) AS place, min(string(provincia)) AS provincia
+    FROM raw_bases GROUP BY ALL
+), lines AS (
+    SELECT 'DIA' AS dataset, NULL AS folder, year AS period, base AS place,
+        string(tmax) AS reading, typeof(tmax) AS kind
+    FROM raw_dia
+    UNION ALL
+    SELECT 'MES', NULL, year, base, string(tm_max), typeof(tm_max) FROM raw_mes
+    UNION ALL
+    SELECT 'PREDICCION', provincia, left(elaborado, 10), string(municipio),
+        string(temperatura_maxima), typeof(temperatura_maxima)
+    FROM raw_prediccion
+), places AS (
+    SELECT dataset, folder, period, place, count(*) AS n_lines, max(try_cast(reading AS double))
+        FILTER (WHERE kind <> 'string' OR reading RLIKE r'^[ \t\r\n]*[+-]?\d+(\.\d+)?[ \t\r\n]*\z')
+        AS highest
+    FROM lines GROUP BY ALL
+)
+SELECT dataset, coalesce(folder, provincia, 'unknown') AS provincia, period,
+    sum(n_lines) AS n_lines, count(place) AS n_places, max(highest) AS highest
+FROM places LEFT JOIN stations USING (place)
+GROUP BY 1, 2, 3
+"""
+
+
+def _restored(captures: Captures, work: Workspace, *datasets: Dataset) -> Lake:
+    return uploads.restore_lake(captures.read(LAKE_FILES), work.path("lake"), datasets)
+
 
 def _read_restored(
     spark: SparkSession, data_dir: str, work_dir: str | None, dataset: Dataset
 ) -> DataFrame:
-    root = Workspace(spark, work_dir).path("lake")
-    lake = uploads.restore_lake(Captures(spark, data_dir).read(LAKE_FILES), root, [dataset])
-    scan = lake.scan(dataset)
-    log.info("%s has %d unreadable lines", dataset.name, unreadable_lines(scan).count())
+    work = Workspace(spark, work_dir)
+    scan = _restored(Captures(spark, data_dir), work, dataset).scan(dataset)
+    work.report("unreadable_lines", {dataset.name: unreadable_lines(scan).count()})
     return declared_columns(scan, dataset)
 
 
@@ -58,6 +89,26 @@ def discover_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return columns
 
 
+def query_raw_lake(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, statement: str = LAKE_HOLDINGS
+) -> DataFrame:
+    """SQL straight over the lake's files: by default, what it holds by province and period."""
+    lake = _restored(Captures(spark, data_dir), Workspace(spark, work_dir), *RAW_DATASETS)
+    return catalog.query_lake(lake, statement)
+
+
+def restore_forecasts_from_sources(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Put back the forecasts that smaller uploads erased, from their XML, and return the lake's."""
+    work = Workspace(spark, work_dir)
+    lake = _restored(Captures(spark, data_dir), work, FORECASTS)
+    restoration = repair.restore_from_sources(lake)
+    export_csv(restoration.folders, work.path("restored_folders"))
+    export_csv(restoration.useless, work.path("useless_sources"))
+    return repair.read_with_restored(lake)
+
+
 def file_manifest(
     spark: SparkSession, data_dir: str, prefix: str = "", suffix: str = ".gz"
 ) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Sequence
 from functools import reduce
 
@@ -10,12 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteolake.operators import quality
+from meteolake.queries.workspace import Workspace
 from meteolake.runtime import checkpoint
 from meteolake.schemas import FORECASTS, HISTORY, STATIONS, Dataset
 from meteolake.sources.captures import STATION_INVENTORY, Captures
 
-log = logging.getLogger(__name__)
-
 
 def _per_dataset(datasets: Sequence[Dataset], report: Callable[[Dataset], DataFrame]) -> DataFrame:
     parts = (report(d).select(F.lit(d.name).alias("dataset"), "*") for d in datasets)
@@ -29,8 +27,8 @@ def find_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_dataset(HISTORY, lambda d: quality.find_orphans(captures.lines(d), stations))
 
 
-def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many lines break each table's keys, types and references. Logs a verdict per table."""
+def check_constraints(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """How many lines break each table's keys, types and references. Reports verdicts by table."""
     captures = Captures(spark, data_dir)
     inventory = STATION_INVENTORY.as_lines(captures.read(STATION_INVENTORY))
     per_table = [
@@ -39,7 +37,7 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
         quality.check_forecasts(captures.lines(FORECASTS)),
     ]
     checks = checkpoint(reduce(DataFrame.unionByName, per_table))
-    log.info("tables that pass their checks: %s", quality.verdicts(checks))
+    Workspace(spark, work_dir).report("verdicts", quality.verdicts(checks))
     return checks
 
 

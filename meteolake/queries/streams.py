@@ -6,7 +6,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meteolake.operators.rollups import province_forecast
 from meteolake.plans.load import load_stations
 from meteolake.queries.workspace import Workspace
 from meteolake.schemas import (
@@ -62,7 +61,8 @@ def stream_forecasts(spark: SparkSession, data_dir: str, work_dir: str | None =
     """Stream forecast lines into `prediccion`, within the lookback, and return the table."""
     work = Workspace(spark, work_dir)
     job = partial(forecasts.stream_forecasts, warehouse=work.warehouse)
-    replay(Captures(spark, data_dir), [FORECAST_RECORDS], job, work.path("stream"))
+    captures = Captures(spark, data_dir)
+    replay(captures, [FORECAST_RECORDS], job, work.path("stream"), batch_bytes=None)
     return work.warehouse.read(PREDICCION)
 
 
@@ -83,7 +83,7 @@ def stream_forecast_documents(
     work = Workspace(spark, work_dir)
     job = partial(forecasts.stream_forecast_documents, warehouse=work.warehouse)
     replay(Captures(spark, data_dir), [FORECAST_DOCS], job, work.path("stream"))
-    return province_forecast(work.warehouse.read(MUN_PREDICCION))
+    return spark.table("prov_prediccion")
 
 
 def stream_collection_health(

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import SparkSession
 
 from meteolake.runtime import scratch_folder
+from meteolake.schemas import TableSpec
 from meteolake.sources.lake import Lake
+from meteolake.sources.table import Notes
 from meteolake.sources.warehouse import Warehouse
 
-# No job reads the clock. These defaults suit a capture of the first quarter of 2024.
+log = logging.getLogger(__name__)
+
+# No result depends on the clock. These defaults suit a capture of the first quarter of 2024.
 AS_OF = date(2024, 3, 31)
 OUTLOOK_START = date(2024, 3, 28)
 
@@ -22,9 +27,11 @@ LAST_WEEKLY_REFRESH = date(2024, 3, 27)
 # Models learn from the days before this one and are scored on the rest.
 FIRST_SCORED_DAY = date(2024, 3, 15)
 
+_REPORTS = TableSpec("reports", (), {})
+
 
 class Workspace:
-    """A folder with a lake and a warehouse in it."""
+    """A folder with a lake, a warehouse and the queries' reports in it."""
 
     def __init__(self, spark: SparkSession, work_dir: str | None = None):
         self.folder = work_dir or scratch_folder(spark, "work")
@@ -33,3 +40,12 @@ class Workspace:
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
+
+    def report(self, name: str, figures: object) -> None:
+        """Store and log a few figures that go with a query's rows."""
+        log.info("%s: %s", name, figures)
+        self.warehouse.table(_REPORTS).note({name: figures})
+
+    def reports(self) -> Notes:
+        """The newest figures under each name."""
+        return self.warehouse.table(_REPORTS).snapshot().notes

@@ -181,3 +181,4 @@ FORECASTS = Dataset(
     PREDICCION,
 )
 HISTORY = (DAILY, MONTHLY)
+RAW_DATASETS = (STATIONS, *HISTORY, FORECASTS)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from meteolake.functions.dates import utc_day, utc_midnight
 from meteolake.functions.rows import arrival
 from meteolake.operators import curate
+from meteolake.operators.incremental import Selection
 from meteolake.schemas import ARRIVAL, DAILY, FORECASTS, MONTHLY, STATIONS, Dataset
 from meteolake.sources.provinces import ProvinceLookups
 
@@ -64,6 +65,7 @@ SELECTOR_PAGES = Capture(
 )
 LAKE_FILES = Capture("lake_files", "file_id", "modified_at", ("file_path", "body"))
 TRANSFER_FILES = Capture("transfer_files", "file_id", "created_at", ("sep", "body"))
+DAMAGED_DOCS = replace(FORECAST_DOCS, name="damaged_docs")
 
 CAPTURE_OF = {
     STATIONS: STATION_INVENTORY,
@@ -112,13 +114,13 @@ class Captures:
         days = self.read(capture).select(utc_day(F.col(capture.time))).distinct()
         return sorted(day for (day,) in days.collect())
 
-    def lines(self, dataset: Dataset, where: Column | None = None) -> DataFrame:
+    def lines(self, dataset: Dataset, selection: Selection = Selection()) -> DataFrame:
         """A dataset's raw lines with their arrival. Stations come converted, as in the lake."""
         capture = CAPTURE_OF[dataset]
         lines = capture.as_lines(self.read(capture))
         if dataset is STATIONS:
             lines = curate.convert_stations(lines, self.lookups.keys())
-        return lines if where is None else lines.where(where)
+        return lines.where(selection.condition())
 
     def stations(self) -> DataFrame:
         """What a full load would leave in `bases`, computed without a warehouse."""
@@ -136,6 +138,12 @@ class Captures:
         """What a full load would leave in `meses`, computed without a warehouse."""
         return curate.curate_monthly(self.lines(MONTHLY), self.stations())
 
-    def forecasts(self) -> DataFrame:
-        """What a full load would leave in `prediccion`, with the arrival of each row."""
-        return curate.curate_forecasts(self.lines(FORECASTS))
+    def history(self, dataset: Dataset) -> DataFrame:
+        """`daily` or `monthly` with unknown stations left in, for jobs that join stations later."""
+        winners = curate.newest_history(self.lines(dataset), dataset)
+        return curate.decode_measures(winners, dataset.table).drop(ARRIVAL)
+
+    def forecasts(self, where: Column | None = None) -> DataFrame:
+        """What loading the lines that meet `where` would leave in `prediccion`, with arrivals."""
+        lines = self.lines(FORECASTS)
+        return curate.curate_forecasts(lines if where is None else lines.where(where))

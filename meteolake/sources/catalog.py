@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +11,13 @@ from pyspark.sql import functions as F
 from meteolake.functions import paths
 from meteolake.functions.json import lower_keys, parse_object
 from meteolake.functions.rows import computed_once
+from meteolake.runtime import checkpoint
+from meteolake.schemas import RAW_DATASETS, Dataset
+from meteolake.sources.lake import Lake
 
-MAX_VIEW_COLUMNS = 10_000
+# A dataset with more keys than this uses some as data. Its view keeps the rest in one map.
+VIEW_COLUMNS = 2_000
+OTHER_FIELDS = "_other_fields"
 
 # From narrowest to widest. A column takes the widest type that one of its values needs.
 _TYPES = ("bigint", "double", "string")
@@ -59,24 +64,46 @@ def discover_columns(lines: DataFrame) -> DataFrame:
     )
 
 
-def register_datasets(lines: DataFrame, catalog: DataFrame, prefix: str = "raw_") -> list[str]:
-    """Make each dataset a view, such as `raw_dia`, with its catalog columns. Returns the names."""
-    entries = catalog.orderBy("is_partition", "column_name").take(MAX_VIEW_COLUMNS + 1)
-    if len(entries) > MAX_VIEW_COLUMNS:
-        raise ValueError(f"over {MAX_VIEW_COLUMNS} columns: some keys are data, not field names")
-    path = F.col("file_path")
-    columns = defaultdict(list)
-    for dataset, name, data_type, is_partition in entries:
-        text = paths.folder_value(path, name) if is_partition else F.col("record")[name]
-        columns[dataset].append(text.try_cast(data_type).alias(name))
-    views = {prefix + re.sub(r"\W", "_", name.lower(), flags=re.ASCII): name for name in columns}
-    for view, dataset in views.items():
-        (
-            lines.where(paths.dataset_of(path) == dataset)
-            .withColumn("record", computed_once(parse_object(F.col("line"))))
-            .where(F.col("record").isNotNull())
-            .withColumn("record", lower_keys(F.col("record")))
-            .select(*columns[dataset])
-            .createOrReplaceTempView(view)
-        )
+def _view(lines: DataFrame, columns: DataFrame, declared: Dataset | None) -> DataFrame:
+    """One dataset's lines with its catalog columns, and with any declared one that no file has."""
+    known = [*declared.fields, *declared.folders] if declared else []
+    order = F.desc("is_partition"), ~F.col("column_name").isin(known), "column_name"
+    entries = columns.drop("dataset").orderBy(*order).take(VIEW_COLUMNS + 1)
+    types = {name: ("string", name in declared.folders) for name in known}
+    types |= {name: (kind, is_partition) for name, kind, is_partition in entries[:VIEW_COLUMNS]}
+    path, record, selected = F.col("file_path"), F.col("record"), []
+    for name, (data_type, is_partition) in sorted(types.items(), key=lambda c: (c[1][1], c[0])):
+        text = paths.folder_value(path, name) if is_partition else record[name]
+        selected.append(text.try_cast(data_type).alias(name))
+    if len(entries) > VIEW_COLUMNS:
+        selected.append(F.map_filter(record, lambda key, _: ~key.isin(*types)).alias(OTHER_FIELDS))
+    return (
+        lines.withColumn("record", computed_once(parse_object(F.col("line"))))
+        .where(record.isNotNull())
+        .withColumn("record", lower_keys(record))
+        .select(*selected)
+    )
+
+
+def register_datasets(
+    lines: DataFrame, catalog: DataFrame, prefix: str = "raw_", declared: Sequence[Dataset] = ()
+) -> list[str]:
+    """Make each dataset a view, such as `raw_dia`, with its catalog columns. Returns the names.
+
+    The `declared` datasets get their views and usual columns even while no file has them.
+    """
+    datasets = dict.fromkeys(catalog.agg(F.collect_set("dataset")).first()[0])
+    views = []
+    for name, dataset in (datasets | {dataset.name: dataset for dataset in declared}).items():
+        views.append(prefix + re.sub(r"\W", "_", name.lower(), flags=re.ASCII))
+        own = lines.where(paths.dataset_of(F.col("file_path")) == name)
+        columns = catalog.where(F.col("dataset") == name)
+        _view(own, columns, dataset).createOrReplaceTempView(views[-1])
     return sorted(views)
+
+
+def query_lake(lake: Lake, statement: str) -> DataFrame:
+    """Catalog the lake as it is now, and run SQL over `raw_bases`, `raw_dia` and the others."""
+    lines = lake.text(RAW_DATASETS)
+    register_datasets(lines, checkpoint(discover_columns(lines)), declared=RAW_DATASETS)
+    return lake.spark.sql(statement)

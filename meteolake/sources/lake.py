@@ -8,14 +8,20 @@
 
 Files that other tools landed are read as they are, with keys in any case, trailing comments and
 cut-off lines. Spark's partition discovery fails on markers and turns station `0076` into 76, so
-folder values come from each file's path. Filters on them still prune files before the scan.
+folder values come from each file's path. Folders outside a `Selection` are not even listed.
+
+Spark escapes the colons in a folder's name and other tools don't, so an issue can have twin
+folders. For each province, the twin with the newer data file supersedes the other.
 """
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Mapping, Sequence
-from urllib.parse import urlsplit
+from urllib.parse import unquote, urlsplit
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +30,9 @@ from meteolake.functions.json import lower_keys, parse_object
 from meteolake.functions.numbers import NUMBER
 from meteolake.functions.rows import arrival, computed_once
 from meteolake.functions.text import has_content, matches
+from meteolake.operators.incremental import Selection
 from meteolake.runtime import no_rows
-from meteolake.schemas import ARRIVAL, BASES, STATIONS, Dataset
+from meteolake.schemas import ARRIVAL, BASES, FIRST_YEAR, FORECASTS, HISTORY, STATIONS, Dataset
 from meteolake.sources.filesystem import Location
 from meteolake.sources.warehouse import Warehouse
 
@@ -55,6 +62,11 @@ def folder_of(dataset: Dataset) -> Column:
     return F.concat_ws("/", F.lit(dataset.name), *steps)
 
 
+def history_folder() -> Column:
+    """The folder of a row that has a `dataset`, `base` and `file_year`."""
+    return F.coalesce(*(F.when(F.col("dataset") == d.name, folder_of(d)) for d in HISTORY))
+
+
 def readable_lines(scan: DataFrame) -> DataFrame:
     """The lines of a scan that are complete JSON objects."""
     return scan.where(F.col("record").isNotNull())
@@ -96,36 +108,43 @@ class Lake:
 
     def files(self, datasets: Sequence[Dataset]) -> DataFrame:
         """`file_path`, `modified_at` and stored `n_bytes` of each file. No file is opened."""
-        return self._load("binaryFile", datasets, "*").drop("line")
-
-    def text(self, datasets: Sequence[Dataset]) -> DataFrame:
-        """Each `line` of the data files, with its `file_path` and `modified_at`."""
-        return self._load("text", datasets, f"*{paths.DATA_SUFFIX}").drop("n_bytes")
-
-    def scan(self, dataset: Dataset, where: Column | None = None) -> DataFrame:
-        """A dataset's lines, each with its folder values and its `record`, null if unreadable.
-
-        `where` is a condition on the folder values. Files that fail it are not opened.
-        """
+        return self._load("binaryFile", [dataset.name for dataset in datasets], "*").drop("line")
+
+    def text(self, datasets: Sequence[Dataset], selection: Selection = Selection()) -> DataFrame:
+        """Each `line` of the current data files, with its `file_path` and `modified_at`."""
+        folders = [folder for dataset in datasets for folder in self._folders(dataset, selection)]
+        lines = self._load("text", folders, f"*{paths.DATA_SUFFIX}").drop("n_bytes")
+        if FORECASTS in datasets and (superseded := self._superseded(selection)):
+            return lines.where(~paths.parent_folder(F.col("file_path")).isin(superseded))
+        return lines
+
+    def sources(self) -> DataFrame:
+        """The `file_path`, `modified_at` and `body` of the XML that lies beside forecast data."""
+        files = self._load("text", [FORECASTS.name], f"*{paths.SOURCE_SUFFIX}", wholetext=True)
+        return files.select("file_path", "modified_at", F.col("line").alias("body"))
+
+    def scan(self, dataset: Dataset, selection: Selection = Selection()) -> DataFrame:
+        """A dataset's lines, each with its folder values and its `record`, null if unreadable."""
         path = F.col("file_path")
         layout = "".join(f"{name}=[^/]*/" for name in dataset.folders)
         values = {
             column: paths.file_year(path) if name == "year" else paths.folder_value(path, name)
             for name, column in folder_columns(dataset).items()
         }
-        lines = self.text([dataset]).where(matches(path, f"{dataset.name}/{layout}[^/]*"))
-        lines = lines.withColumns(values)
         return (
-            (lines if where is None else lines.where(where))
+            self.text([dataset], selection)
+            .where(matches(path, f"{dataset.name}/{layout}[^/]*"))
+            .withColumns(values)
+            .where(selection.condition())
             .withColumn("position", F.monotonically_increasing_id())
             .withColumn("record", computed_once(parse_object(F.col("line"))))
         )
 
-    def read(self, dataset: Dataset, where: Column | None = None) -> DataFrame:
+    def read(self, dataset: Dataset, selection: Selection = Selection()) -> DataFrame:
         """A dataset as a table with a declared schema. Nothing is cleaned or validated."""
-        return declared_columns(self.scan(dataset, where), dataset)
+        return declared_columns(self.scan(dataset, selection), dataset)
 
-    def lines(self, dataset: Dataset, where: Column | None = None) -> DataFrame:
+    def lines(self, dataset: Dataset, selection: Selection = Selection()) -> DataFrame:
         """Like `read`, with the arrival of each line, which is what a load needs.
 
         A line that does not state its arrival is placed by its file's time and its position. A
@@ -140,14 +159,12 @@ class Lake:
         )
         implied = arrival(F.col("modified_at"), F.xxhash64("file_path"), F.col("position"))
         place = F.when(source_id.isNotNull(), stated).otherwise(implied)
-        return declared_columns(self.scan(dataset, where), dataset, place.alias(ARRIVAL))
+        return declared_columns(self.scan(dataset, selection), dataset, place.alias(ARRIVAL))
 
     def write(self, dataset: Dataset, rows: DataFrame, order: Sequence[str] = ()) -> None:
         """Land rows with their arrival, replacing the folders that get rows and no others.
 
-        Each task writes one file per folder, so callers partition `rows` by folder. Spark escapes
-        the colons of an issue time, so a folder that another tool named without escaping is not
-        replaced but stays beside the new one. A load still takes each key once.
+        Each task writes one file per folder, so callers partition `rows` by folder.
         """
         text_columns = {name for name, data_type in rows.dtypes if data_type == "string"}
         numeric = {name for name, data_type in dataset.table.types.items() if data_type != "string"}
@@ -163,15 +180,48 @@ class Lake:
             .json((self.root / dataset.name).path, mode="overwrite")
         )
 
-    def _load(self, source: str, datasets: Sequence[Dataset], pattern: str) -> DataFrame:
-        folders = [self.root / dataset.name for dataset in datasets]
-        present = [folder.path for folder in folders if folder.exists()]
+    def _issue_folders(self, selection: Selection) -> list[str]:
+        """Issues come once or twice a day, so the calendar bounds this list."""
+        first = f"elaborado={selection.cutoff or ''}"
+        names = (self.root / FORECASTS.name).names()
+        return [f"{FORECASTS.name}/{name}" for name in names if unquote(name) >= first]
+
+    def _folders(self, dataset: Dataset, selection: Selection) -> list[str]:
+        """Patterns for the folders that can hold selected lines."""
+        if dataset is FORECASTS and selection.cutoff:
+            return [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", f) for f in self._issue_folders(selection)]
+        years = set(selection.years or ())
+        if years >= set(range(FIRST_YEAR, max(years, default=FIRST_YEAR))):
+            return [dataset.name]
+        return [f"{dataset.name}/base=*/year={{{','.join(map(str, sorted(years)))}}}"]
+
+    def _superseded(self, selection: Selection) -> list[str]:
+        """The forecast folders whose twin has newer data: at most one per issue and province."""
+        issues = self._issue_folders(selection)
+        spellings = Counter(map(unquote, issues))
+        if not (twins := [issue for issue in issues if spellings[unquote(issue)] > 1]):
+            return []
+        files = self._load("binaryFile", twins, f"*{paths.DATA_SUFFIX}")
+        ages = files.groupBy(paths.parent_folder(F.col("file_path"))).agg(F.max("modified_at"))
+        by_age = [folder for folder, _ in sorted(ages.collect(), key=lambda r: (r[1], len(r[0])))]
+        newest = {unquote(folder): folder for folder in by_age}
+        return sorted(set(by_age) - set(newest.values()))
+
+    def _load(self, source: str, folders: list[str], pattern: str, **options: bool) -> DataFrame:
+        present = [name for name in folders if "/" in name or (self.root / name).exists()]
         if not present:
             return no_rows(self.spark, _FILES)
+        options |= {"recursiveFileLookup": True, "pathGlobFilter": pattern}
+        try:
+            patterns = [f"{self.root.path}/{name}" for name in present]
+            files = self.spark.read.load(patterns, source, **options)
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND" and len(present) == 1:
+                return no_rows(self.spark, _FILES)
+            raise
         depth = urlsplit(self.root.uri).path.rstrip("/").count("/")
         root = rf"\A[^:]*+:(?://[^/]*+)?+(?:/[^/]++){{{depth}}}/"
-        reader = self.spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
-        return reader.load(present, source).select(
+        return files.select(
             paths.unescaped(F.regexp_replace("_metadata.file_path", root, "")).alias("file_path"),
             F.col("_metadata.file_modification_time").alias("modified_at"),
             F.col("_metadata.file_size").alias("n_bytes"),

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from datetime import date
+from functools import partial
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from meteolake.functions.dates import issue_date, utc_day
+from meteolake.functions.dates import issue_date, utc_day, utc_midnight
 from meteolake.operators import curate
 from meteolake.operators.incremental import issued_after, newest_issue_date
-from meteolake.plans.refresh import refresh_forecast_rollups
+from meteolake.plans.refresh import is_published, publish_views, refresh_forecast_rollups
 from meteolake.runtime import cached, together
 from meteolake.schemas import ARRIVAL, FORECASTS, LOOKBACK_DAYS, PREDICCION
 from meteolake.sources import bulletins
@@ -20,6 +22,8 @@ from meteolake.sources.captures import FORECAST_DOCS, FORECAST_RECORDS
 from meteolake.sources.table import Table
 from meteolake.sources.warehouse import Warehouse
 
+BATCH_LINES = 500_000_000
+
 # The note in which `prediccion` keeps the newest issue date of each landing day, as ISO text.
 _FRONTIER = "newest_issue_by_landing_day"
 
@@ -59,29 +63,45 @@ def append_recent_forecasts(
     in_time = issued_after(F.col("elaborado"), F.date_sub(newest_issue, lookback_days))
     rows = curate.curate_forecasts(lines.where(in_time))
     rejects = curate.forecast_rejects(lines, too_late=~in_time)
-    together(
-        warehouse.spark,
-        lambda: table.insert_new(rows, known_unique=True, notes={_FRONTIER: frontier}),
-        lambda: warehouse.quarantine(PREDICCION.name, rejects),
-    )
+    insert = partial(Table.insert_new, batch=rows, known_unique=True, notes={_FRONTIER: frontier})
+    warehouse.load(PREDICCION, insert, rejects)
+
+
+def _runs_of_days(lines: DataFrame, batch_lines: int) -> Iterator[DataFrame]:
+    """The lines in order of landing, as runs of whole days of about `batch_lines` each."""
+    starts, n_lines = [], batch_lines
+    for day, count in sorted(lines.groupBy(_landing_day()).count().collect()):
+        if n_lines >= batch_lines:
+            starts, n_lines = [*starts, utc_midnight(day)], 0
+        n_lines += count
+    landed_at = F.col(f"{ARRIVAL}.landed_at")
+    for start, end in zip_longest(starts, starts[1:]):
+        yield lines.where((landed_at >= start) & (landed_at < end if end else F.lit(True)))
 
 
 def stream_forecasts(
-    stream: DataFrame, warehouse: Warehouse, lookback_days: int = LOOKBACK_DAYS
+    stream: DataFrame,
+    warehouse: Warehouse,
+    lookback_days: int = LOOKBACK_DAYS,
+    batch_lines: int = BATCH_LINES,
 ) -> DataStreamWriter:
-    """Append each forecast once, from captured lines that come in order of their landing days."""
-    return FORECAST_RECORDS.as_lines(stream).writeStream.foreachBatch(
-        lambda lines, _batch_id: append_recent_forecasts(warehouse, lines, lookback_days)
-    )
+    """Append each forecast once, from captured lines that come in order of their landing days.
+
+    A batch must hold whole days, so read the inbox without a limit in bytes. A backlog is cut here
+    instead, and stored about `batch_lines` at a time.
+    """
+
+    def on_batch(lines: DataFrame, _batch_id: int) -> None:
+        for days in _runs_of_days(lines, batch_lines):
+            append_recent_forecasts(warehouse, days, lookback_days)
+
+    return FORECAST_RECORDS.as_lines(stream).writeStream.foreachBatch(on_batch)
 
 
 def merge_forecast_lines(warehouse: Warehouse, lines: DataFrame) -> None:
     """Merge one batch into `prediccion`, where the oldest line wins, and refresh its rollup."""
-    together(
-        warehouse.spark,
-        lambda: warehouse.table(PREDICCION).merge(curate.curate_forecasts(lines), "oldest"),
-        lambda: warehouse.quarantine(PREDICCION.name, curate.forecast_rejects(lines)),
-    )
+    rows, rejects = curate.curate_forecasts(lines), curate.forecast_rejects(lines)
+    warehouse.load(PREDICCION, lambda table: table.merge(rows, "oldest"), rejects)
     refresh_forecast_rollups(warehouse)
 
 
@@ -93,7 +113,12 @@ def stream_municipality_forecast(stream: DataFrame, warehouse: Warehouse) -> Dat
 
 
 def stream_forecast_documents(stream: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep the served forecasts current from fetched XML, setting broken documents aside."""
+    """Keep the served forecasts current from fetched XML, setting broken documents aside.
+
+    After each batch, `prov_prediccion` and the other served names show its rows.
+    """
+    if not is_published(warehouse):
+        publish_views(warehouse)
 
     def on_batch(docs: DataFrame, _batch_id: int) -> None:
         with cached(bulletins.parse_documents(docs).drop("body")) as parsed:

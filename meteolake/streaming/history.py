@@ -23,13 +23,10 @@ from meteolake.sources.warehouse import Warehouse
 
 def merge_history_lines(warehouse: Warehouse, dataset: Dataset, lines: DataFrame) -> None:
     """Merge one batch into `dias` or `meses`. An older landing never overwrites a newer one."""
-    table, stations = warehouse.table(dataset.table), warehouse.read(BASES)
+    stations = warehouse.read(BASES)
+    rows = curate.curate_history(lines, stations, dataset)
     rejects = curate.history_rejects(lines, stations, dataset)
-    together(
-        warehouse.spark,
-        lambda: table.merge(curate.curate_history(lines, stations, dataset), "newest"),
-        lambda: warehouse.quarantine(dataset.table.name, rejects),
-    )
+    warehouse.load(dataset.table, lambda table: table.merge(rows, "newest"), rejects)
 
 
 def stream_history(

@@ -15,11 +15,19 @@ from meteolake.sources.captures import Capture, Captures
 from meteolake.sources.filesystem import Location
 
 DELIVERIES = 3
+BATCH_BYTES = 16 * 2**30
 
 
-def read_inbox(spark: SparkSession, capture: Capture, folder: str) -> DataFrame:
-    """The rows of the files that land under `folder`. A file is read once, so names must be new."""
+def read_inbox(
+    spark: SparkSession, capture: Capture, folder: str, batch_bytes: int | None = BATCH_BYTES
+) -> DataFrame:
+    """The rows of the files that land under `folder`. A file is read once, so names must be new.
+
+    A backlog drains in batches of about `batch_bytes`, oldest files first. None takes it whole.
+    """
     reader = spark.readStream.schema(capture.schema).option("recursiveFileLookup", True)
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(folder)
 
 
@@ -50,6 +58,7 @@ def replay(
     job: Callable[..., DataStreamWriter],
     work_folder: str,
     deliveries: int = DELIVERIES,
+    batch_bytes: int | None = BATCH_BYTES,
 ) -> None:
     """Feed captured tables through a streaming job in the order in which they arrived.
 
@@ -65,5 +74,5 @@ def replay(
             inbox.make_folder()
             if delivery.exists():
                 delivery.move_to(inbox / str(index))
-        streams = (read_inbox(spark, table, f"{root.path}/inbox/{table.name}") for table in tables)
+        streams = (read_inbox(spark, t, f"{root.path}/inbox/{t.name}", batch_bytes) for t in tables)
         drain(job(*streams), f"{root.path}/progress")

@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 from datetime import date
 from decimal import Context, Decimal
 from html.parser import HTMLParser
+from statistics import NormalDist
 from xml.etree import ElementTree
 
 import numpy as np
@@ -19,7 +20,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from meteolake.schemas import DAILY, DIAS, FORECASTS, MONTHLY, PREDICCION, STATIONS
-from tests.support import connect, defined
+from tests.support import connect, defined, records, tuples
 
 SPACE = " \t\r\n"
 NOT_JSON = object()
@@ -107,11 +108,12 @@ def explode_payloads(folder):
             yield dict(shared, record_no=number, fecha=record.get("fecha"), n_fields=filled)
 
 
-def landed_history(folder, dataset):
+def landed_history(folder, dataset, skipped=()):
     """The records left in the lake, in the order in which a load applies them."""
     files = {}
     for response in responses(folder):
-        if response["dataset"] == dataset.name:
+        start = response["dataset"], response["base"], response["first_year"]
+        if response["dataset"] == dataset.name and start not in skipped:
             for year, found in by_year(response).items():
                 files.pop((response["base"], year), None)
                 files[response["base"], year] = found
@@ -247,9 +249,9 @@ def forecast_day(element):
     return row
 
 
-def documents(folder):
+def documents(folder, table="forecast_docs"):
     """The documents that give rows, each with its `elaborado` and `days`."""
-    for doc in captured(folder, "forecast_docs"):
+    for doc in captured(folder, table):
         try:
             root = ElementTree.fromstring(doc["body"] or "")
         except ElementTree.ParseError:
@@ -333,6 +335,138 @@ def run_forecasts_end_to_end(folder):
     return defined(connection, "best_known_outlooks", "SELECT * EXCLUDE (as_of) FROM {}")
 
 
+def run_daily_cycle(folder):
+    connection, given = connect(folder), set()
+    for path in lake_files(folder):
+        if match := re.fullmatch(r"(DIA|MES)/base=(.*)/year=(\d{4})(\.txt|/.*\.json)\.gz", path):
+            given.add((match[1], match[2], int(match[3])))
+    closed = {key for key in given if key[2] not in (2023, 2024)}
+    for name, dataset in (("daily", DAILY), ("monthly", MONTHLY)):
+        old, new = list(raw_rows(folder, dataset)), list(landed_history(folder, dataset, closed))
+        relanded = {(row["base"], row["file_year"]) for row in new}
+        new += [row for row in old if (row["base"], row["file_year"]) not in relanded]
+        taken, years = [], set(range(1972, 2025))
+        for lake in (old, new):
+            selected = (row for row in lake if row["file_year"] in years | {2023, 2024})
+            taken += sorted(selected, key=lambda row: row["file_year"])
+            replace_lines(connection, f"{name}_records", taken)
+            stored = defined(connection, f"load_{name}", "SELECT DISTINCT year(fecha) FROM {}")
+            years -= set(stored[0].to_pylist())
+
+    def place(row):
+        return row["elaborado"], row["provincia"]
+
+    old = sorted(raw_rows(folder, FORECASTS), key=place)
+    replace_lines(connection, "forecast_records", old)
+    query = "SELECT max(issue_date) - 10 FROM {}"
+    cutoff = defined(connection, "usable_forecast_lines", query)[0][0].as_py()
+    new = (r for r in collect_forecasts(folder) if not cutoff or place(r)[0] > f"{cutoff}T00:00:00")
+    replace_lines(connection, "forecast_records", old + sorted(new, key=place))
+    issues = defined(connection, "load_forecasts", "SELECT *, DATE '2024-03-31' scenario FROM {}")
+    connection.register("issues", issues)
+    relations = {
+        "prov_dias": "province_daily",
+        "prov_semanas": "province_weekly",
+        "mun_prediccion": "municipality_forecast",
+        "prov_prediccion": "province_forecast",
+        "prov_semana_prediccion": "best_known_outlooks",
+    }
+    keys = {"provincia", "municipio", "fecha", "lunes", "as_of", "anio", "semana"}
+    for name, definition in relations.items():
+        for row in records(defined(connection, definition)):
+            shared = {"relation_name": name, "place": row.get("municipio", row["provincia"])}
+            shared["fecha"] = row.get("fecha") or row.get("lunes") or row["as_of"]
+            for measure in row.keys() - keys:
+                if row[measure] is not None:
+                    yield dict(shared, measure=measure, value=float(row[measure]))
+
+
+def query_raw_lake(folder):
+    provinces, groups = defaultdict(list), defaultdict(list)
+    for station in raw_rows(folder, STATIONS):
+        provinces[station["indicativo"]] += filter(None, [station["provincia"]])
+    for dataset, measure in ((DAILY, "tmax"), (MONTHLY, "tm_max")):
+        for row in raw_rows(folder, dataset):
+            province = min(provinces[row["base"]], default="unknown")
+            key = dataset.name, province, str(row["file_year"])
+            groups[key].append((row["base"], row[measure]))
+    for row in raw_rows(folder, FORECASTS):
+        key = FORECASTS.name, row["provincia"], row["elaborado"][:10]
+        groups[key].append((row["municipio"], row["temperatura_maxima"]))
+    for key, lines in groups.items():
+        yield dict(
+            zip(("dataset", "provincia", "period"), key),
+            n_lines=len(lines),
+            n_places=len({place for place, _ in lines} - {None}),
+            highest=max((float(v) for _, v in lines if is_number(v or "")), default=None),
+        )
+
+
+def restore_forecasts_from_sources(folder):
+    rows = [dict(row, restored=False) for row in raw_rows(folder, FORECASTS)]
+    names = "elaborado", "provincia", "municipio"
+    present = {tuple(row[name] for name in names) for row in rows}
+    for path, body in {f["file_path"]: f["body"] for f in captured(folder, "lake_files")}.items():
+        match = re.fullmatch(r"PREDICCION/elaborado=(.*)/provincia=(.*)/(.*)\.xml\.gz", path)
+        if match and match.groups() not in present:
+            try:
+                root = ElementTree.fromstring(body)
+            except ElementTree.ParseError:
+                continue
+            if root.findtext("elaborado", "").strip(SPACE):
+                days = map(forecast_day, root.findall("prediccion/dia[@fecha]"))
+                rows += [dict(zip(names, match.groups()), **day, restored=True) for day in days]
+    return rows
+
+
+def merge_into_database(folder):
+    whole, split, tables = connect(folder), "TIMESTAMPTZ '2024-03-01 00:00:00+00'", {}
+    loads = {
+        "bases": ("station_inventory", "load_stations", ("id",)),
+        "dias": ("daily_records", "load_daily", ("base", "fecha")),
+        "meses": ("monthly_records", "load_monthly", ("base", "fecha")),
+        "prediccion": ("forecast_records", "load_forecasts", ("municipio", "fecha", "elaborado")),
+    }
+    for side in ("<", ">="):
+        for name, (source, load, key) in loads.items():
+            connection = connect(folder)
+            for narrowed in {source, "station_inventory"} if side == "<" else {source}:
+                lines = whole.sql(f"FROM {narrowed} WHERE landed_at {side} {split}")
+                connection.register("lines", lines.to_arrow_table())
+                connection.execute(f"CREATE TEMP TABLE {narrowed} AS FROM lines")
+            batch = {(name, *map(row.get, key)): row for row in records(defined(connection, load))}
+            tables = batch | tables if name == "prediccion" else tables | batch
+    places = defaultdict(list)
+    for key, row in tables.items():
+        places[key[:2]].append(row)
+    for (name, place), rows in places.items():
+        values = [value for row in rows for value in row.values() if type(value) in (int, float)]
+        days = sorted(row["fecha"] for row in rows if "fecha" in row) or [None]
+        totals = {"n_values": len(values), "total": float(sum(values)) if values else None}
+        span = {"n_rows": len(rows), "first_date": days[0], "last_date": days[-1]}
+        yield dict(totals | span, table_name=name, place=place)
+
+
+def drought_index(folder):
+    query = "SELECT base, fecha, p_mes FROM {} WHERE p_mes >= 0"
+    months = tuples(defined(connect(folder), "load_monthly", query))
+    rain = {(base, day.year * 12 + day.month): Decimal(repr(mm)) for base, day, mm in months}
+    peers = defaultdict(dict)
+    for base, day, _ in months:
+        for span in (3, 6, 12):
+            parts = [rain.get((base, day.year * 12 + day.month - back)) for back in range(span)]
+            if None not in parts:
+                peers[base, span, day.month][day] = sum(parts)
+    for (base, span, _), totals in peers.items():
+        for day, total in totals.items() if len(totals) >= 10 else ():
+            ranks = [n for n, other in enumerate(sorted(totals.values()), 1) if other == total]
+            spi = NormalDist().inv_cdf((np.mean(ranks) - 0.44) / (len(totals) + 0.12))
+            n_limits = sum(spi <= limit for limit in (-1, -1.5, -2))
+            rating = {"spi": spi, "severity": ("none", "moderate", "severe", "extreme")[n_limits]}
+            key = {"base": base, "fecha": day, "span_months": span}
+            yield dict(key | rating, total_mm=float(total), n_years=len(totals))
+
+
 def stream_forecast_documents(folder):
     connection = connect(folder)
     replace_lines(connection, "forecast_records", extract_forecast_days(folder))

@@ -164,6 +164,11 @@ class OddRows(random.Random):
             place = {"provincia": self.choice(["01", "02"]), "municipio": self.choice(TOWNS[:-1])}
             yield dict(place, url="u", body=change(body))
 
+    def damaged_docs(self):
+        damages = [("</maxima>", "</maxim>"), ("</uv_max>", ""), ("<r>", "<r>&"), ("", "")]
+        for doc in self.forecast_docs():
+            yield dict(doc, body=doc["body"] and doc["body"].replace(*self.choice(damages)))
+
     def selector_pages(self):
         options = [
             *('<option value="01">', "<OPTION VALUE='02'>", "<option value=03>", "<option>"),

@@ -20,6 +20,7 @@ def connect(folder):
     """A DuckDB connection with a view of each Parquet table in the folder."""
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
+    connection.execute(f"SET VARIABLE folder = '{folder}'")
     for path in Path(folder).glob("*.parquet"):
         files = f"{path}/*.parquet" if path.is_dir() else path
         connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")

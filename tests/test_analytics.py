@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from meteolake.analytics import homogeneity, levels, models, neighbours
 from meteolake.operators.components import connected_components
 from meteolake.operators.sequences import has_hot_key, with_previous
+from meteolake.queries.registry import all_queries
+from meteolake.queries.workspace import Workspace
 from meteolake.schemas import BASES, MESES
 from tests import brute_force
 from tests.support import assert_same_rows, records, table_of, tuples
@@ -133,6 +135,45 @@ def test_planted_jumps_are_found_and_blamed_on_the_right_station(spark):
     assert (earliest["0000"], earliest["0004"]) == pytest.approx((0.3, -1.2), abs=0.15)
 
 
+def test_a_series_is_compared_with_its_contemporaries_however_far_they_are(spark):
+    random = np.random.default_rng(4)
+    series = random.normal(14, 2, 420) + random.normal(0, 0.2, (13, 420))
+    series[0, 300:] += 1
+    spans = [range(240, 420), *[range(180)] * 8, *[range(240, 400)] * 4]
+    rows = [
+        {"base": f"{station:04}", "fecha": month(index), "tm_mes": series[station, index]}
+        for station, span in enumerate(spans)
+        for index in span
+    ]
+    stations = stations_at(spark, [(40 + station / 10, -3) for station in range(13)])
+    adjusted = homogeneity.homogenize_station_series(table_of(spark, MESES, rows), stations)
+    flags = [flag for _, flag in tuples(adjusted.where("base = '0000'"), "fecha", "is_break")]
+    assert flags == [False] * 60 + [True] + [False] * 99 + [None] * 20
+
+
+def test_offsets_of_any_size_are_learned_and_faulty_readings_ignored(spark):
+    stations = table_of(spark, "id string, altitud double", [(base, 0) for base in "ABCDE"])
+    days = [("A", 20, -20)] * 3 + [("B", 20, 9999), *((base, 20, 21) for base in "CDE")]
+    examples = table_of(spark, "base string, raw_forecast double, observed double", days)
+    offsets = dict(tuples(models.fit_temperature_offsets(examples, stations)))
+    assert offsets == {"A": -40, "B": 1, "C": 1, "D": 1, "E": 1}
+
+
+def test_queries_store_their_reports(spark, small_dir, tmp_path):
+    def run(name):
+        return all_queries()[name](spark, small_dir, str(tmp_path)).toArrow().to_pandas()
+
+    temperatures, rain = run("learn_temperature_correction"), run("learn_rain_probability")
+    checks, _ = run("check_constraints"), run("read_raw_stations")
+    reports = Workspace(spark, str(tmp_path)).reports()
+    error = (temperatures.predicted - temperatures.observed).abs().mean()
+    assert reports["temperature_errors"]["predicted"] == pytest.approx(error)
+    error = ((rain.predicted - rain.wet) ** 2).mean()
+    assert reports["rain_errors"]["predicted"] == pytest.approx(error)
+    assert reports["verdicts"] == checks.groupby("table_name").n_violations.max().eq(0).to_dict()
+    assert reports["unreadable_lines"] == {"BASES": 0}
+
+
 def test_a_station_without_examples_is_corrected_by_its_altitude(spark):
     heights = {"low": 0, "mid": 1000, "new": 2000, "unknown": None}
     stations = table_of(spark, "id string, altitud double", heights.items())

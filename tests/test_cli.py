@@ -30,6 +30,7 @@ def test_from_captures_to_applications(spark, small_dir, tmp_path, capsys):
     database = configured_database(spark)
     main(["publish", warehouse, as_of, f"--url={database.url}"])
     assert_same_rows(database.read(spark, "prov_semanas", "lunes"), weeks)
+    assert_same_rows(database.read(spark, "dias", "fecha"), spark.table("dias"))
 
     main(["plan", lake, warehouse, as_of, f"--requests={tmp_path}/requests"])
     assert spark.read.csv(f"{tmp_path}/requests/DIA", header=True).count() > 0
@@ -40,11 +41,15 @@ def test_from_captures_to_applications(spark, small_dir, tmp_path, capsys):
     assert main(["check", captures]) == 1
 
 
-def test_a_resumed_collection_lands_only_open_years_again(spark, small_dir, lake):
-    command = ["collect", f"--captures={small_dir}", f"--lake={lake.root.path}", "--monthly"]
-    main(command)
+def test_a_resumed_collection_lands_only_open_years_again(spark, small_dir, lake, tmp_path):
+    command = ["collect", f"--lake={lake.root.path}", "--monthly"]
+    main([*command, f"--captures={small_dir}"])
     before = lake.files([MONTHLY]).checkpoint()
-    main([*command, "--resume", "--as-of=2024-04-01"])
+    shutil.copy(f"{small_dir}/station_inventory.parquet", tmp_path)
+    responses = spark.read.parquet(f"{small_dir}/api_responses.parquet")
+    fetched_again = responses.withColumn("response_id", responses.response_id + 10**9)
+    fetched_again.write.parquet(f"{tmp_path}/api_responses.parquet")
+    main([*command, f"--captures={tmp_path}", "--resume", "--as-of=2024-04-01"])
     folders = tuples(changed_folders(before, lake.files([MONTHLY])))
     assert {folder[-4:] for (folder,) in folders} == {"2024"}
 

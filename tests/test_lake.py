@@ -9,12 +9,15 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from meteolake.plans import collect
-from meteolake.schemas import DAILY, FORECASTS, STATIONS
-from meteolake.sources import bulletins, catalog, uploads
+from meteolake.analytics.forecasts import outlook_replay
+from meteolake.operators.curate import curate_forecasts
+from meteolake.operators.incremental import Selection
+from meteolake.plans import collect, repair
+from meteolake.schemas import DAILY, FORECASTS, MONTHLY, STATIONS
+from meteolake.sources import bulletins, catalog, nested, uploads
 from meteolake.sources.captures import API_RESPONSES, FORECAST_DOCS, LAKE_FILES
 from meteolake.sources.lake import unreadable_lines
-from tests.support import captured_rows, lines_of, records, tuples, utc
+from tests.support import captured_rows, lines_of, records, table_of, tuples, utc
 
 DOCUMENT = """<r><elaborado>2024-01-02T08:00:00</elaborado><prediccion>
 <dia fecha="2024-01-04"><uv_max>12</uv_max></dia>
@@ -69,9 +72,70 @@ def test_files_of_other_tools_are_read_as_they_are(foreign_lake):
     assert tuples(manifest, "file_kind", "file_year") == [("data", 2020), ("marker", 1972)]
 
 
-def test_files_of_other_years_are_not_opened(foreign_lake):
+def test_other_years_and_old_issues_are_not_even_listed(foreign_lake):
     put(foreign_lake, "DIA/base=0076/year=2019/data.json.gz", "").write_text("not gzip at all")
-    assert foreign_lake.lines(DAILY, F.col("file_year").isin(2020, 2021)).count() == 2
+    history = foreign_lake.lines(DAILY, Selection(years=[2020, 2021]))
+    assert history.count() == 2 and len(history.inputFiles()) == 1
+    assert foreign_lake.lines(DAILY, Selection(years=[2021])).isEmpty()
+    for day in "123":
+        issue = f"PREDICCION/elaborado=2024-01-0{day}T00:00:00"
+        put(foreign_lake, f"{issue}/provincia=01/data.json.gz", "{}")
+    issues = foreign_lake.lines(FORECASTS, Selection(cutoff=date(2024, 1, 2)))
+    assert issues.count() == 1 and len(issues.inputFiles()) == 2
+
+
+def test_names_that_spark_hides_are_restored_readably_or_reported(spark, foreign_lake, tmp_path):
+    paths = [f"DIA/base=0076/year=2020/{name}.json.gz" for name in (".early", "_late")]
+    log = captured_rows(spark, LAKE_FILES, [{"file_path": path, "body": "{}"} for path in paths])
+    assert uploads.restore_lake(log, str(tmp_path / "restored"), [DAILY]).read(DAILY).count() == 2
+    for path in paths:
+        put(foreign_lake, path, "{}")
+    assert tuples(uploads.hidden_files(foreign_lake, [DAILY, FORECASTS])) == list(zip(paths))
+
+
+def test_any_number_of_keys_is_catalogued_and_queryable(spark, lake, monkeypatch):
+    monkeypatch.setattr(catalog, "VIEW_COLUMNS", 20)
+    put(lake, "BASES/data.json.gz", json.dumps({f"k{n}": n for n in range(10_001)}))
+    assert catalog.discover_columns(lake.text([STATIONS])).count() == 10_001
+    statement = f"SELECT k0, nombre, {catalog.OTHER_FIELDS}.k9999 FROM raw_bases"
+    assert tuples(catalog.query_lake(lake, statement)) == [(0, None, "9999")]
+
+
+def test_json_of_any_depth_is_flattened_unless_it_is_cut_off(spark):
+    deep = '[{"a":' * 25_000 + "1.50" + "}]" * 25_000
+    bodies = table_of(spark, "id int, body string", [(1, deep), (2, deep[:-1])])
+    leaves = nested.flatten_nested(bodies, "id", "body")
+    assert tuples(leaves) == [(1, "_".join("0a" * 25_000), "1.50")]
+
+
+def test_an_older_response_replaces_nothing_and_bare_numbers_keep_their_digits(spark, lake):
+    def run(fetched, body):
+        answer = dict(response(2024, 2024, []), dataset="MES", fetched_at=utc(fetched), body=body)
+        responses = captured_rows(spark, API_RESPONSES, [answer])
+        return collect.collect_history(lake, responses, [MONTHLY]).n_folders
+
+    assert run("2024-03-31", '[{"fecha": "2024-1", "p_mes": 0.0005, "glo": 12345678.0}]') == 1
+    assert run("2024-03-28", '[{"fecha": "2024-1"}, {"fecha": "2024-2"}]') == 0
+    assert tuples(lake.read(MONTHLY), "p_mes", "glo") == [("0.0005", "12345678")]
+    assert tuples(lake.control.read(collect.COVERAGE), "n_rows") == [(1,)]
+
+
+def test_a_collected_folder_supersedes_its_twin_and_its_sources_restore_the_rest(spark, lake):
+    folder = "PREDICCION/elaborado=2024-01-02T08:00:00/provincia=01"
+    put(lake, f"{folder}/data.json.gz", '{"municipio": "01002", "fecha": "2024-01-09"}')
+    source = put(lake, f"{folder}/01002.xml.gz", DOCUMENT)
+    fetch = {"fetched_at": utc("2024-01-03T09:00"), "provincia": "01", "municipio": "01001"}
+    docs = captured_rows(spark, FORECAST_DOCS, [dict(fetch, body=DOCUMENT)])
+    collect.collect_forecasts(lake, docs)
+    assert tuples(lake.read(FORECASTS), "municipio") == [("01001",)] * 2
+
+    days = [date(2024, 1, 2), date(2024, 1, 3)]
+    replayed = outlook_replay(curate_forecasts(lake.lines(FORECASTS)), days)
+    assert tuples(replayed, "as_of", "uv_max") == [(days[1], 12)]
+
+    assert [repair.restore_from_sources(lake).folders.count() for _ in range(2)] == [1, 0]
+    rows = tuples(repair.read_with_restored(lake), "municipio", "restored")
+    assert rows == [("01001", False)] * 2 + [("01002", True)] * 2 and source.exists()
 
 
 def test_discovered_datasets_are_queryable_by_name(spark, foreign_lake):
@@ -90,9 +154,9 @@ def test_history_lands_cleaned_and_replaces_only_its_own_folders(spark, foreign_
         response(2024, 2024, {"estado": 429}),
     ]
     before = lake.files([DAILY]).checkpoint()
-    for n_new_rejects in (2, 0):
+    for folders, n_new_rejects in (([("DIA/base=0076/year=2023", 1)], 2), ([], 0)):
         report = collect.collect_history(lake, captured_rows(spark, API_RESPONSES, bodies), [DAILY])
-        assert tuples(report.folders) == [("DIA/base=0076/year=2023", 1)]
+        assert tuples(report.folders) == folders
         assert report.n_quarantined == n_new_rejects
     assert landed(lake, "DIA/base=0076/year=2023") == [
         {
@@ -166,6 +230,30 @@ def test_wherever_a_document_is_cut_no_salvaged_value_is_wrong(spark):
     assert any(day["viento_velocidad"] and not day["complete"] for day in salvaged)
 
 
+def test_lost_and_misspelt_end_tags_cost_no_value(spark):
+    tags = "elaborado uv_max dia prob_precipitacion velocidad viento maxima minima temperatura"
+    faults = ((f"</{tag}>", end) for tag in tags.split() for end in ("", f"</{tag[:-1]}>"))
+    damaged = [DOCUMENT.replace(*fault) for fault in faults]
+    docs = captured_rows(spark, FORECAST_DOCS, [{"body": body} for body in [DOCUMENT, *damaged]])
+    parsed, columns = bulletins.parse_documents(docs), ("elaborado", *FORECASTS.fields)
+    intact = tuples(bulletins.extract_forecast_days(bulletins.usable_documents(parsed)), *columns)
+    salvaged = bulletins.salvage_forecast_days(parsed).where("complete")
+    assert tuples(salvaged, *columns) == [day for day in intact for _ in damaged]
+
+
+def test_salvaged_days_never_displace_better_ones(spark, warehouse):
+    cut, repaired = DOCUMENT[: DOCUMENT.index("<temperatura>")], DOCUMENT.replace("<r>", "<r>&")
+    bodies = zip("AAABBC", (cut, repaired, DOCUMENT, cut, repaired, cut))
+    docs = captured_rows(spark, FORECAST_DOCS, [{"municipio": m, "body": b} for m, b in bodies])
+    repair.load_documents(warehouse, {"docs": docs}, salvage=True)
+    rows = warehouse.read(repair.TRACED_FORECASTS).where("fecha = '2024-01-03'")
+    assert tuples(rows, "municipio", "origin", "doc_id", "temperatura_maxima") == [
+        ("A", "intact", 2, 12),
+        ("B", "repaired", 4, 12),
+        ("C", "cut", 5, None),
+    ]
+
+
 def test_a_restore_stays_inside_a_new_folder(spark, tmp_path):
     log = captured_rows(spark, LAKE_FILES, [{"file_path": "DIA/../../outside.gz", "body": ""}])
     with pytest.raises(FileExistsError):

@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a job survives large input."""
 
 import re
+import shutil
 from types import SimpleNamespace
 
 import pytest
@@ -50,6 +51,22 @@ def test_measures_that_a_query_does_not_use_are_not_shuffled(plan):
     assert "racha" in after_shuffle and "tmax" not in after_shuffle
 
 
+def test_the_outlook_reads_only_its_seven_days(plan):
+    assert "GreaterThanOrEqual(fecha,2024-03-28), LessThanOrEqual(fecha,2024-04-03)" in plan(
+        "province_outlook"
+    )
+
+
+def test_each_kind_of_history_meets_the_stations_once(plan):
+    assert len(re.findall(r"Join \[base#", plan("province_weekly"))) == 2
+
+
+def test_weekly_anomalies_need_no_monthly_history(spark, small_dir, tmp_path):
+    for name in ("daily_records", "station_inventory"):
+        shutil.copy(f"{small_dir}/{name}.parquet", tmp_path)
+    assert not QUERIES["province_weekly_anomalies"](spark, str(tmp_path)).isEmpty()
+
+
 def test_listings_do_not_read_file_bodies(plan):
     assert "body" not in plan("changed_partitions") + plan("missing_station_years")
 

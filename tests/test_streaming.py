@@ -6,6 +6,7 @@ from meteolake.schemas import BASES, DAILY, DIAS, MONTHLY, MUN_PREDICCION, PREDI
 from meteolake.sources.captures import (
     API_RESPONSES,
     DAILY_RECORDS,
+    FORECAST_DOCS,
     FORECAST_RECORDS,
     MONTHLY_RECORDS,
 )
@@ -13,6 +14,7 @@ from meteolake.streaming import forecasts, health, history
 from meteolake.streaming.inbox import drain, read_inbox
 from tests.odd_captures import write_capture
 from tests.support import table_of, tuples, utc
+from tests.test_lake import DOCUMENT
 
 
 @pytest.fixture
@@ -79,6 +81,32 @@ def test_lateness_does_not_depend_on_batches_or_replays(warehouse, land, progres
     assert tuples(warehouse.quarantined("prediccion"), "source_id", "reason") == [(3, "too_late")]
 
 
+def test_a_backlog_of_forecasts_is_stored_in_runs_of_whole_landing_days(warehouse, land, progress):
+    lines = [forecast(n, 20 + n // 2, f"{15 + n}T08:00:00") for n in range(4)]
+    stream = land(FORECAST_RECORDS, *lines)
+    drain(forecasts.stream_forecasts(stream, warehouse, batch_lines=1), progress)
+    table = warehouse.table(PREDICCION)
+    assert [table.read(at=table.snapshot(version)).count() for version in (1, 2)] == [2, 4]
+
+
+def test_a_backlog_of_documents_drains_in_batches_that_each_reach_sql(
+    spark, warehouse, land, progress, tmp_path, monkeypatch
+):
+    for n, town in enumerate(("01001", "02001")):
+        fetch = {"doc_id": n, "fetched_at": utc("2024-01-02"), "municipio": town}
+        land(FORECAST_DOCS, dict(fetch, body=DOCUMENT))
+    merge, served = forecasts.merge_forecast_lines, []
+
+    def merge_and_look(*arguments):
+        merge(*arguments)
+        served.append(spark.table("prov_prediccion").count())
+
+    monkeypatch.setattr(forecasts, "merge_forecast_lines", merge_and_look)
+    stream = read_inbox(spark, FORECAST_DOCS, str(tmp_path / FORECAST_DOCS.name), batch_bytes=1)
+    drain(forecasts.stream_forecast_documents(stream, warehouse), progress)
+    assert served == [2, 4]
+
+
 def test_an_older_line_that_arrives_later_takes_over_its_issue(warehouse, land, progress):
     deliveries = [
         ([forecast(1, 1, "19T08:00:00"), forecast(3, 3, "20T08:00:00")], (3, None)),

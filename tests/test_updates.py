@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from meteolake.operators import coverage, incremental, rollups
-from meteolake.plans import refresh, update
+from meteolake.plans import load, refresh, update
 from meteolake.plans.drill import stop_while_writing
 from meteolake.plans.update import DirtyInput, UpdateOptions
 from meteolake.schemas import (
@@ -25,8 +25,10 @@ from meteolake.schemas import (
 )
 from meteolake.sources import captures as tables
 from meteolake.sources.captures import Captures
+from meteolake.sources.warehouse import Warehouse
 from tests.odd_captures import write_capture
-from tests.support import assert_same_rows, table_of, tuples, utc
+from tests.support import assert_same_rows, lines_of, table_of, tuples, utc
+from tests.test_lake import DOCUMENT
 
 FEBRUARY, MARCH = {"landed_at": utc("2024-02-01")}, {"landed_at": utc("2024-03-15")}
 FIRST_RUN, SECOND_RUN = date(2024, 2, 29), date(2024, 3, 31)
@@ -117,8 +119,75 @@ def test_a_station_that_changes_province_takes_its_closed_years_along(warehouse,
     assert refresh.refresh_touched_weeks(warehouse).isEmpty()
 
 
+def test_repeats_on_unchanged_input_write_no_data_and_refresh_nothing(warehouse, captures):
+    datasets, rollup_tables = (*HISTORY, FORECASTS), (PROV_DIAS, PROV_SEMANAS, MUN_PREDICCION)
+
+    def state():
+        files = [warehouse.table(spec).snapshot().writes for spec in (BASES, DIAS, PREDICCION)]
+        return files, [warehouse.table(spec).snapshot() for spec in rollup_tables]
+
+    run(warehouse, captures, FIRST_RUN, datasets)
+    before = state()
+    for as_of in (FIRST_RUN, date(2024, 3, 1)):
+        assert not any(report.n_rows for report in run(warehouse, captures, as_of, datasets))
+    assert state() == before
+
+
+def test_a_load_commits_nothing_if_its_rejects_cannot_be_kept(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(Warehouse, "quarantine", lambda *_: 1 / 0)
+    lines = lines_of(spark, FORECASTS, [issue(MARCH, "2024-01-10T00:00:00", "2024-01-10")])
+    with pytest.raises(ZeroDivisionError):
+        load.load_forecasts(warehouse, lines)
+    assert warehouse.read(PREDICCION).isEmpty()
+
+
+@pytest.fixture
+def aggregated(monkeypatch):
+    """Records the rows that a rollup function is given from now on."""
+
+    def watch(name):
+        original, inputs = getattr(rollups, name), []
+        monkeypatch.setattr(rollups, name, lambda *args: inputs.append(args[0]) or original(*args))
+        return inputs
+
+    return watch
+
+
+def test_a_moved_station_refreshes_two_provinces_and_their_names(spark, warehouse, aggregated):
+    stations = {"A": "01", "B": "01", "C": "02", "D": "03"}
+    warehouse.table(BASES).upsert(table_of(spark, BASES, stations.items()))
+    lines = [day(MARCH, "2020-01-01", str(n), base=base) for n, base in enumerate("BCAD")]
+    lines.append(day(MARCH, "2020-06-01", "9", base="B"))
+    load.load_history(warehouse, DAILY, lines_of(spark, DAILY, lines))
+    refresh.refresh_history_rollups(warehouse)
+    refresh.publish_views(warehouse, SECOND_RUN)
+    inputs = aggregated("province_daily_stats")
+    warehouse.table(BASES).upsert(table_of(spark, BASES, [("A", "02")]))
+    refresh.refresh_history_rollups(warehouse)
+    assert [tuples(rows, "base") for rows in inputs] == [[("A",), ("B",), ("C",)]]
+    for name in ("prov_dias", "prov_semanas"):
+        served = tuples(spark.table(name), "provincia", "tmax")
+        assert served == [("01", 0), ("01", 9), ("02", 2), ("03", 3)]
+
+
+def test_a_forecast_line_refreshes_its_own_day_and_the_served_names(spark, warehouse, aggregated):
+    week = [issue(MARCH, "2024-01-08T08:00:00", f"2024-01-{n:02}") for n in range(8, 15)]
+    load.load_forecasts(warehouse, lines_of(spark, FORECASTS, week))
+    refresh.refresh_forecast_rollups(warehouse)
+    refresh.publish_views(warehouse, date(2024, 1, 8))
+    inputs = aggregated("municipality_forecast")
+    newer = dict(issue(MARCH, "2024-01-09T08:00:00", "2024-01-10"), uv_max="9")
+    load.load_forecasts(warehouse, lines_of(spark, FORECASTS, [newer]))
+    refresh.refresh_forecast_rollups(warehouse)
+    assert [tuples(rows, "uv_max") for rows in inputs] == [[(1,), (9,)]]
+    for name in ("mun_prediccion", "prov_prediccion"):
+        assert tuples(spark.table(name), "uv_max") == [(1,)] * 6 + [(9,)]
+    assert tuples(spark.table("prov_semana_prediccion"), "uv_max") == [(9,)]
+
+
 def test_a_strict_update_writes_nothing_if_any_line_is_dirty(warehouse, captures):
-    with pytest.raises(DirtyInput, match="'dias.bad_value': 1, 'dias.unknown_station': 1"):
+    faults = "'dias.bad_value': 1, 'dias.duplicate_key': 1, 'dias.unknown_station': 1"
+    with pytest.raises(DirtyInput, match=faults):
         run(warehouse, captures, SECOND_RUN, (*HISTORY, FORECASTS), strict=True)
     assert not warehouse.root.exists()
     run(warehouse, captures, FIRST_RUN, [DAILY], strict=True)
@@ -141,6 +210,15 @@ def test_the_whole_job_needs_a_dataset_and_skips_the_load_without_files(captures
     assert not warehouse.root.exists()
 
 
+def test_what_was_collected_is_loaded_once_even_after_a_stop(tmp_path, captures, lake, warehouse):
+    fetch = {"provincia": "01", "municipio": "01001", "body": DOCUMENT}
+    write_capture(tmp_path, tables.FORECAST_DOCS, [dict(fetch, fetched_at=utc("2024-01-02T09:00"))])
+    update.run_collection(captures, lake, [FORECASTS])
+    job = partial(update.run_end_to_end, captures, lake, warehouse, [FORECASTS], SECOND_RUN)
+    assert [report.n_rows for report in job()] == [2]
+    assert job() == []
+
+
 def requests_for(spark, gaps):
     rows = [(str(base), year) for base, years in enumerate(gaps) for year in years]
     missing = table_of(spark, "base string, file_year int", rows)
