@@ -29,8 +29,8 @@ _SQL_TYPES = {
 }
 
 
-def _listed(columns: Sequence[str], form: str = '"{0}"', joint: str = ", ") -> str:
-    return joint.join(form.format(name) for name in columns)
+def _listed(columns: Sequence[str]) -> str:
+    return ", ".join(f'"{name}"' for name in columns)
 
 
 @dataclass(frozen=True)
@@ -83,16 +83,15 @@ class Database:
     def merge(self, rows: DataFrame, spec: TableSpec, replace: bool = True) -> None:
         """Add rows by key, all or nothing. With `replace` they win over stored rows, whole."""
         lengths = {name: _KEY_LENGTH for name in spec.key if spec.types[name] == "string"}
-        same_key = _listed(spec.key, 'kept."{0}" = batch."{0}"', " AND ")
-        replacing = "WHEN MATCHED THEN UPDATE SET " + _listed(spec.measures, '"{0}" = batch."{0}"')
-        values = _listed(spec.columns, 'batch."{0}"')
+        # Spark may stage text as large objects, which are cast back here.
+        values = {n: f'CAST(batch."{n}" AS {_SQL_TYPES[kind]})' for n, kind in spec.types.items()}
+        same_key = " AND ".join(f'kept."{name}" = batch."{name}"' for name in spec.key)
+        updates = ", ".join(f'"{name}" = {values[name]}' for name in spec.measures)
+        if_stored = f"WHEN MATCHED THEN UPDATE SET {updates}" if replace else ""
+        insert = f"INSERT ({_listed(spec.columns)}) VALUES ({', '.join(values.values())})"
         with self._staged(rows.select(*spec.columns), lengths) as staging:
-            statement = (
-                f"MERGE INTO {spec.name} kept USING {staging} batch ON {same_key} "
-                f"{replacing if replace else ''} "
-                f"WHEN NOT MATCHED THEN INSERT ({_listed(spec.columns)}) VALUES ({values})"
-            )
-            self._commit(rows.sparkSession, statement)
+            merge = f"MERGE INTO {spec.name} kept USING {staging} batch ON {same_key}"
+            self._commit(rows.sparkSession, f"{merge} {if_stored} WHEN NOT MATCHED THEN {insert}")
 
     def _save(
         self, rows: DataFrame, table: str, mode: str, text_lengths: Mapping[str, int]

@@ -21,7 +21,7 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from urllib.parse import unquote, urlsplit
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, IllegalArgumentException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -215,6 +215,12 @@ class Lake:
         try:
             patterns = [f"{self.root.path}/{name}" for name in present]
             files = self.spark.read.load(patterns, source, **options)
+        except IllegalArgumentException:
+            # Hadoop cannot match a pattern where some name has a colon. A full listing can do.
+            whole = sorted({name.partition("/")[0] for name in present})
+            if whole == present:
+                raise
+            return self._load(source, whole, pattern, **options)
         except AnalysisException as error:
             if error.getCondition() == "PATH_NOT_FOUND" and len(present) == 1:
                 return no_rows(self.spark, _FILES)

@@ -65,6 +65,8 @@ def test_merges_go_by_key_and_are_refused_whole(spark):
         merge_curated(database, batches)
 
     merge(dias=[("A", day, 1), ("B", day, 2)], bases=[("A", "01"), ("B", "01")])
+    merge(bases=[("A", "01", "Ñ" * 2000), ("C", "02", "Ñ")])
+    assert tuples(database.read(spark, "bases"), "nombre") == [(None,), ("Ñ",), ("Ñ" * 2000,)]
     merge(dias=[("A", day, None)], prediccion=[(issued, day, "01001", 5)])
     merge(prediccion=[(issued, day, "01001", 6), (issued, day, "01002", 7)])
     with pytest.raises(Exception, match="foreign key"):
