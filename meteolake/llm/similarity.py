@@ -4,7 +4,8 @@
 2. The forest's tries are cut at their shortest prefix into subtries, which Spark groups.
 3. Subtries with the same least node form a neighbourhood. A text is sent there once, not once for
    each tree, and only if it shares a subtrie at all.
-4. A crowded neighbourhood is cut into tiles of bounded size, which spread over the cluster.
+4. A crowded neighbourhood sheds the texts that provably have no link in it, and is cut into tiles
+   of bounded size, which spread over the cluster.
 5. A task searches a tile's tries and verifies its candidates (`Forest.links`). It returns link
    counts and a spanning forest, so pairs never become rows.
 """
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from meteolake.llm.documents import as_bytes, from_texts, identity, unused_name, whole_text
 from meteolake.llm.forest import Forest, shingle_sets
+from meteolake.llm.words import offsets_of
 from meteolake.operators.components import connected_components
 from meteolake.operators.joins import skewed_join
 from meteolake.runtime import scratch_table
@@ -29,6 +31,8 @@ from meteolake.runtime import scratch_table
 BLOCK_BYTES = 2**21
 # What a text costs a tile at least, which bounds the number of texts in one.
 _MIN_LOAD_BYTES = 2**12
+# From this many blocks on, counting a neighbourhood's shingles is cheaper than tiling all of it.
+_CROWD_BLOCKS = 16
 
 
 def _signed(documents: DataFrame, forest: Forest) -> DataFrame:
@@ -64,11 +68,43 @@ def _neighbourhoods(nodes: DataFrame) -> DataFrame:
     return members.join(nodes.select("node", "identity", "load", "copies"), "node")
 
 
-def _tiles(documents: DataFrame, members: DataFrame, block_bytes: int) -> DataFrame:
-    """The `members` of each block of a neighbourhood together with those of each other block."""
+def _with_block_counts(members: DataFrame, block_bytes: int) -> DataFrame:
     sizes = members.groupBy("leader").agg(F.ceil(F.sum("load") / block_bytes).alias("n_blocks"))
-    texts = documents.select(identity().alias("identity"), whole_text().alias("text"))
-    placed = skewed_join(members, sizes, "leader").join(texts, "identity")
+    return skewed_join(members, sizes, "leader")
+
+
+def _loners(texts: DataFrame, forest: Forest) -> DataFrame:
+    """Each `node` that has too many shingles of its own to be linked to any other of these."""
+
+    def shingled(batch: pa.Array) -> pa.Array:
+        sets = shingle_sets(as_bytes(batch), forest.shingle_words)
+        offsets = offsets_of(list(map(len, sets)))
+        return pa.ListArray.from_arrays(offsets, np.hstack(sets).view(np.int64))
+
+    sets = texts.select("node", from_texts(shingled, "array<long>").alias("set"))
+    holder = F.struct("node", F.size("set").alias("size")).alias("holder")
+    shingles = sets.select(holder, "set").select("holder", F.explode("set").alias("shingle"))
+    holders = shingles.groupBy("shingle").agg(F.min("holder").alias("one"), F.count("*").alias("n"))
+    own = holders.where(F.col("n") == 1).groupBy("one.node", "one.size").count()
+    return own.where((F.col("size") - F.col("count")) / F.col("size") < forest.threshold)
+
+
+def _thinned(texts: DataFrame, members: DataFrame, forest: Forest, block_bytes: int) -> DataFrame:
+    """The members, less those that only a common passage has brought into a crowd."""
+    largest = members.groupBy("leader").agg(F.sum("load").alias("load")).agg(F.max("load"))
+    if (largest.first()[0] or 0) <= _CROWD_BLOCKS * block_bytes:
+        return members
+    counted = _with_block_counts(members, block_bytes)
+    is_crowded = F.col("n_blocks") > _CROWD_BLOCKS
+    crowd = texts.join(counted.where(is_crowded).select("node", "identity").distinct(), "identity")
+    loners = _loners(crowd, forest).select(F.col("node").alias("loner"))
+    kept = counted.join(loners, is_crowded & (F.col("node") == F.col("loner")), "anti")
+    return scratch_table(kept.drop("n_blocks"))
+
+
+def _tiles(texts: DataFrame, members: DataFrame, block_bytes: int) -> DataFrame:
+    """The `members` of each block of a neighbourhood together with those of each other block."""
+    placed = _with_block_counts(members, block_bytes).join(texts, "identity")
     block = F.pmod(F.xxhash64("identity"), F.col("n_blocks"))
     dealt = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
     sides = (block <= F.col("other")).alias("left"), (block >= F.col("other")).alias("right")
@@ -118,7 +154,9 @@ def jaccard_join(
     """
     signed = scratch_table(_signed(documents, forest))
     nodes = scratch_table(_nodes(signed))
-    tiles = _tiles(documents, scratch_table(_neighbourhoods(nodes)), block_bytes)
+    texts = documents.select(identity().alias("identity"), whole_text().alias("text"))
+    members = _thinned(texts, scratch_table(_neighbourhoods(nodes)), forest, block_bytes)
+    tiles = _tiles(texts, members, block_bytes)
     found = scratch_table(
         tiles.mapInArrow(partial(_search, forest), "node long, root long, n_links long")
     )

@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from meteolake.llm import queries
+from meteolake.llm import queries, similarity
 from meteolake.llm.forest import Forest, trie_nodes
 from meteolake.llm.similarity import jaccard_join, keep_one_per_class
 from tests.llm.support import documents_of, odd_rows, ordered, prose, values
@@ -81,6 +81,17 @@ def test_a_crowd_of_near_copies_with_odd_rows(spark, block_bytes):
     assert values(joined, "doc_id", "class_id", "n_links") == brute_force(rows)
 
 
+def test_texts_that_share_only_a_passage_are_not_tiled(spark, monkeypatch):
+    passage = prose(5, 150)
+    rows = [(n, f"{passage} {prose(100 + n, 40)}") for n in range(300)]
+    rows += [(300, edited(rows[0][1], 1, 1)), (301, passage), (302, f"{passage} {prose(6, 36)}")]
+    tiled, tiles = [], similarity._tiles
+    monkeypatch.setattr(similarity, "_tiles", lambda *args: tiled.append(args[1]) or tiles(*args))
+    joined = jaccard_join(documents_of(spark, rows), block_bytes=2**13)
+    assert values(joined, "doc_id", "class_id", "n_links") == brute_force(rows)
+    assert max(values(tiled[0].groupBy("leader").count(), "count")) <= (32,)
+
+
 def test_one_row_of_each_class_stays(spark):
     words = prose(3, 60).split()
     kept = [(1, " ".join(words[:49])), (3, " ".join(words[11:])), (None, ""), (1, prose(4, 9))]
