@@ -62,8 +62,8 @@ def test_each_kind_of_history_meets_the_stations_once(plan):
 
 
 def test_weekly_anomalies_need_no_monthly_history(spark, small_dir, tmp_path):
-    for name in ("daily_records", "station_inventory"):
-        shutil.copy(f"{small_dir}/{name}.parquet", tmp_path)
+    for name in ("daily_records", "station_inventory", "province_keys"):
+        shutil.copy(f"{small_dir}/../sf0.01/{name}.parquet", tmp_path)
     assert not QUERIES["province_weekly_anomalies"](spark, str(tmp_path)).isEmpty()
 
 
