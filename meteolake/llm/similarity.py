@@ -35,7 +35,7 @@ _MIN_LOAD_BYTES = 2**12
 _CROWD_BLOCKS = 16
 
 
-def _signed(documents: DataFrame, forest: Forest) -> DataFrame:
+def _signed(documents: DataFrame, forest: Forest, block_bytes: int) -> DataFrame:
     """Each row's `identity`, `load`, the digest of its `shingles`, and its `subtries`."""
 
     def sign(texts: pa.Array) -> pa.Array:
@@ -46,7 +46,9 @@ def _signed(documents: DataFrame, forest: Forest) -> DataFrame:
         return pa.StructArray.from_arrays([digests, subtries], ["shingles", "subtries"])
 
     signature = from_texts(sign, "struct<shingles: binary, subtries: array<long>>")
-    load = F.greatest(F.octet_length(whole_text()), F.lit(_MIN_LOAD_BYTES))
+    # A text is never split, so however long it is, it fills one block and no more.
+    n_bytes = F.least(F.octet_length(whole_text()), F.lit(block_bytes))
+    load = F.greatest(n_bytes, F.lit(_MIN_LOAD_BYTES))
     signed = documents.select(identity(), load, signature).toDF("identity", "load", "signature")
     return signed.select("identity", "load", "signature.*")
 
@@ -152,7 +154,7 @@ def jaccard_join(
     Every link is verified exactly. Nothing is capped, so counting the links among `n` different
     but similar texts takes time in `n ** 2`, shared among tiles of about twice `block_bytes`.
     """
-    signed = scratch_table(_signed(documents, forest))
+    signed = scratch_table(_signed(documents, forest, block_bytes))
     nodes = scratch_table(_nodes(signed))
     texts = documents.select(identity().alias("identity"), whole_text().alias("text"))
     members = _thinned(texts, scratch_table(_neighbourhoods(nodes)), forest, block_bytes)
