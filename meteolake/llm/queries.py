@@ -45,8 +45,8 @@ def definition(name: str) -> str:
 
 
 def held_out() -> Column:
-    """The fifth of the documents whose labels no model sees, so that they can measure it."""
-    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    """The fifth of the ids whose labels no model sees, so that they can measure it. Not null."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
 
 
 def quality_model(documents: DataFrame, folder: str) -> AdditiveModel:
