@@ -96,6 +96,8 @@ def _patch_province_days(table: Table, state: _HistoryState, touched: DataFrame)
     if years:
         days = changes.patched_days(table.read(), state.read(years), touched)
         table.overwrite(days, notes={_BUILT_FROM: state.versions})
+    else:
+        table.note({_BUILT_FROM: state.versions})
 
 
 def _refresh_province_days(warehouse: Warehouse, full: bool = False) -> None:
