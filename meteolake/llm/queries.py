@@ -45,7 +45,7 @@ def definition(name: str) -> str:
 
 
 def held_out() -> Column:
-    """The fifth of the ids whose labels no model sees, so that they can measure it. Not null."""
+    """The fifth of the ids whose labels no model sees, to measure it by. A null id is not in it."""
     return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
 
 
