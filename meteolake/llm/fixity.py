@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from meteolake.llm.warc import extents
-from meteolake.runtime import scratch_folder
+from meteolake.runtime import scratch_folder, scratch_table
 
 RECORD_LEVEL, ARCHIVE_LEVEL, ROOT_LEVEL = 0, 3, 6
 _NARROW_BYTES, _WIDE_BYTES = 2**16, 2**23
@@ -119,10 +119,12 @@ def _differing(nodes: DataFrame) -> DataFrame:
 def _suspect_records(trees: DataFrame) -> DataFrame:
     """The records that are reached from the root through differing nodes alone."""
     nodes = _level(trees, ROOT_LEVEL)
-    if _differing(nodes).isEmpty():
-        return nodes.limit(0)
     for level in reversed(range(ROOT_LEVEL)):
-        nodes = _level(trees, level).join(_differing(nodes), _parent() == F.col("suspect"), "semi")
+        # Once stored, the suspects are known to be few, and the level below is not shuffled.
+        suspects = scratch_table(_differing(nodes))
+        if suspects.isEmpty():
+            return nodes.limit(0)
+        nodes = _level(trees, level).join(suspects, _parent() == F.col("suspect"), "semi")
     return nodes
 
 
