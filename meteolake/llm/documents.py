@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 # Working arrays are some ten times the text, and should stay in the processor's cache.
 SLICE_BYTES = 2**19
+BATCH_BYTES = 2**22
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text() -> Column:
@@ -32,10 +34,21 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def in_small_batches(documents: DataFrame) -> DataFrame:
+    """The documents, after bounding their session's Arrow batches, unless that was done already.
+
+    Both the JVM and each Python worker hold on to buffers of several times the largest batch.
+    """
+    settings = documents.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, BATCH_BYTES)
+    return documents
+
+
 def slices(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of whole texts of about `n_bytes`. Only a single long text makes one much larger."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy() + 1)
-    cuts = np.flatnonzero(np.diff(ends // n_bytes, prepend=-1))
+    sizes = pc.binary_length(texts).to_numpy() + 1
+    cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // n_bytes, prepend=-1))
     return (slice(start, stop) for start, stop in pairwise([*cuts.tolist(), len(texts)]))
 
 
