@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from meteolake.llm import bpe, queries
 from meteolake.llm.decontamination import drop_contaminated
+from meteolake.llm.documents import in_small_batches
 from meteolake.llm.line_dedup import drop_repeated_lines
 from meteolake.llm.quality_classifier import MIN_SCORE, quality_score
 from meteolake.llm.similarity import keep_one_per_class
@@ -20,13 +21,13 @@ from meteolake.runtime import scratch_table, spread
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects. Without labels, all stay."""
-    docs = spread(docs)
+    docs = spread(in_small_batches(docs))
     return docs.where(quality_score(queries.quality_model(docs, sf_dir)) >= MIN_SCORE)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take shared lines out of the texts and recount their `n_chars`. Emptied documents stay."""
-    carried = docs.select("doc_id", "text", F.struct("*").alias("given"))
+    carried = in_small_batches(docs).select("doc_id", "text", F.struct("*").alias("given"))
     shortened = F.col("given").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
@@ -37,17 +38,18 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the least id, of each group of equal or similar texts."""
-    return keep_one_per_class(docs)
+    return keep_one_per_class(in_small_batches(docs))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of which a twentieth or more is benchmark text."""
-    return drop_contaminated(docs, queries.read_table(spark, sf_dir, "benchmark"))
+    return drop_contaminated(in_small_batches(docs), queries.read_table(spark, sf_dir, "benchmark"))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's `token_ids`, with their number and digests of them and their decoded text."""
-    encoded = bpe.encode(docs, queries.load_tokenizer(queries.WORD_VOCABULARY), round_trip=True)
+    tokenizer = queries.load_tokenizer(queries.WORD_VOCABULARY)
+    encoded = bpe.encode(in_small_batches(docs), tokenizer, round_trip=True)
     return encoded.select("doc_id", *queries.token_digests(), "token_ids")
 
 
