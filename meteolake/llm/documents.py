@@ -23,7 +23,9 @@ def whole_text() -> Column:
 
 def identity() -> Column:
     """A join key that is never null and is equal only for repeats of one document."""
-    return F.struct(F.col("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
+    # Declared nullable, like its stored copies. A cast between the two would cost joins a shuffle.
+    text_hash = F.try_add(F.xxhash64(whole_text()), F.lit(0))
+    return F.struct(F.col("doc_id"), text_hash.alias("text_hash"))
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
