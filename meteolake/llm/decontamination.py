@@ -2,8 +2,8 @@
 
 Of the k-grams in every run of `span` words, the one with the least hash is a fingerprint. The
 choice depends on those words alone, so two texts that share `span` words share a fingerprint at the
-same place in them. Joining fingerprints and extending each hit word by word therefore finds every
-shared window, and nothing else.
+same place in them. Joining fingerprints and extending each hit to the windows around it therefore
+finds every shared window, and comparing their words finds nothing else.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from meteolake.llm import bloom
 from meteolake.llm.documents import as_bytes, from_texts, identity, unused_name
 from meteolake.llm.words import Words, offsets_of
+from meteolake.operators.joins import skewed_join
 from meteolake.runtime import scratch_table
 
 _FINGERPRINTED = """struct<n_words: long, fingerprints: array<struct<
@@ -103,33 +104,60 @@ def _item_fingerprints(benchmark: DataFrame, window: int) -> DataFrame:
     coarsest = F.coalesce(*(F.when(n_words >= scheme.span, scheme.span) for scheme in schemes))
     own = F.filter("found.fingerprints", lambda fingerprint: fingerprint["span"] == coarsest)
     return benchmark.select("item_id", _fingerprinted(schemes)).select(
-        "item_id", F.least(n_words, F.lit(window)).alias("window"), F.explode(own).alias("item")
+        "item_id", F.least(n_words, F.lit(window)).alias("window"), F.inline(own)
     )
 
 
-def _common_start(left: Column, right: Column) -> Column:
-    """How many words two lists have in common from their start."""
-    same = F.zip_with(left, right, lambda a, b: a.eqNullSafe(b))
-    return F.array_position(F.array_append(same, False), False) - 1
+def _extended() -> Column:
+    """The `words` of a fingerprint with the `n_before` and `n_after` next to it."""
+    before = F.reverse(F.slice(F.reverse("before"), 1, "n_before"))
+    return F.concat_ws(" ", before, "gram", F.slice("after", 1, "n_after")).alias("words")
+
+
+def _windows(items: DataFrame) -> DataFrame:
+    """Each item's fingerprint once for every window of the item that holds it."""
+    spare = (F.col("window") - F.size("gram")).cast("int")
+    shifts = F.sequence(spare - F.least(spare, F.size("after")), F.least(spare, F.size("before")))
+    shifted = items.withColumn("n_before", F.explode(shifts))
+    return shifted.withColumn("n_after", spare - F.col("n_before"))
+
+
+def _covered(stretches: Column) -> Column:
+    """The positions in sorted stretches. Each is listed only up to the next that outreaches it."""
+
+    def positions(stretch: Column, index: Column) -> Column:
+        following = F.get(stretches, index + 1)
+        handover = F.when(following["last"] >= stretch["last"], following["first"])
+        return F.sequence(stretch["first"], F.least(stretch["last"], handover))
+
+    return F.sort_array(F.array_distinct(F.flatten(F.transform(stretches, positions))))
 
 
 def _hits(scanned: DataFrame, items: DataFrame) -> DataFrame:
-    """For each `row` with a shared window, its `hit_words` and `item_ids`."""
-    doc, item = F.col("doc"), F.col("item")
-    matches = scanned.select("row", F.explode("fingerprints").alias("doc")).join(
-        items, [doc[field] == item[field] for field in ("span", "hash", "gram")]
+    """For each `row` with a shared window, its `hit_words` and `item_ids`.
+
+    A hit meets the few ways in which windows lie around its fingerprint, and not the items
+    themselves. So a phrase that many items and many documents have makes no pairs of them.
+    """
+    windows, n_before, n_after = _windows(items), F.col("n_before"), F.col("n_after")
+    reaches = windows.select("span", "hash", n_before, n_after).distinct()
+    holders = windows.groupBy(_extended()).agg(F.sort_array(F.collect_set("item_id")).alias("ids"))
+    stretch = F.struct(
+        (F.col("at") - n_before).alias("first"),
+        (F.col("at") + F.size("gram") + n_after - 1).alias("last"),
+    )
+    extended = (
+        scanned.select("row", F.inline("fingerprints"))
+        .join(reaches, ["span", "hash"])
+        .where((F.size("before") >= n_before) & (F.size("after") >= n_after))
+        .select("row", stretch.alias("stretch"), _extended())
     )
-    extended = matches.withColumns(
-        {
-            "start": doc["at"] - _common_start(F.reverse(doc["before"]), F.reverse(item["before"])),
-            "end": doc["at"] + F.size(doc["gram"]) + _common_start(doc["after"], item["after"]),
-        }
-    ).where(F.col("end") - F.col("start") >= F.col("window"))
-    covered = F.flatten(F.collect_set(F.sequence("start", F.col("end") - 1)))
-    return extended.groupBy("row").agg(
-        F.sort_array(F.array_distinct(covered)).alias("hit_words"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+    confirmed = skewed_join(extended, holders, "words")
+    shared = confirmed.groupBy("row").agg(
+        F.sort_array(F.collect_set("stretch")).alias("stretches"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("ids")))).alias("item_ids"),
     )
+    return shared.select("row", _covered(F.col("stretches")).alias("hit_words"), "item_ids")
 
 
 def find_contamination(
@@ -149,9 +177,9 @@ def find_contamination(
     texts are read once and never shuffled, and the benchmark may have any size.
     """
     items = scratch_table(_item_fingerprints(benchmark, window))
-    spans = {window, *items.agg(F.collect_set("item.span")).first()[0]}
+    spans = {window, *items.agg(F.collect_set("span")).first()[0]}
     schemes = [scheme for scheme in _schemes(window) if scheme.span in spans]
-    found = _fingerprinted(schemes, bloom.seen_once(items.select("item.hash")))
+    found = _fingerprinted(schemes, bloom.seen_once(items.select("hash")))
     scanned = scratch_table(
         documents.select(identity().alias("identity"), found).select(
             F.monotonically_increasing_id().alias("row"), "identity", "found.*"

@@ -70,6 +70,22 @@ def test_odd_rows_on_both_sides(spark):
     assert_like_brute_force(spark, odd_rows(), [*items, (5, prose(904, 13)), (6, "οδος")])
 
 
+def test_a_phrase_in_every_item_and_every_document_makes_no_pairs(spark):
+    # One word short of a window. Pairing its holders would take 400 million comparisons.
+    phrase, n_rows = prose(1, 12), 20_000
+    items = table_of(spark, ITEMS, [(n, f"{phrase} item{n}") for n in range(n_rows)])
+    rows = [(n, f"{phrase} document{n}") for n in range(n_rows)]
+    found = find_contamination(documents_of(spark, [*rows, (-1, f"so {phrase} item7")]), items)
+    assert values(found.where("n_hit > 0"), "doc_id", "n_hit", "item_ids") == [(-1, 13, [7])]
+
+
+def test_a_long_text_that_repeats_a_window_of_many_items(spark):
+    passage, n_items, n_repeats = prose(1, 15), 300, 4_000
+    items = table_of(spark, ITEMS, [(n, f"{passage} item{n}") for n in range(n_items)])
+    found = find_contamination(documents_of(spark, [(1, f"{passage} x " * n_repeats)]), items)
+    assert values(found, "n_hit", "item_ids") == [(15 * n_repeats, list(range(n_items)))]
+
+
 def test_empty_tables(spark):
     assert_like_brute_force(spark, odd_rows(), [])
     assert_like_brute_force(spark, [], [(1, prose(1, 20))])
