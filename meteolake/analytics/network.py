@@ -11,7 +11,7 @@ from meteolake.operators.cleaning import drop_empty_records
 from meteolake.operators.merge import newest
 from meteolake.operators.provinces import label_provinces
 from meteolake.operators.rollups import attach_province
-from meteolake.operators.sequences import has_hot_key, with_previous
+from meteolake.operators.sequences import has_hot_key, with_place, with_previous
 from meteolake.runtime import checkpoint
 from meteolake.schemas import ARRIVAL, BASES, DAILY, DIAS, TableSpec, columns_of
 
@@ -45,23 +45,21 @@ def station_versions(station_lines: DataFrame) -> DataFrame:
     """Each station's successive attributes, valid from the inventory that first showed them.
 
     Lines are reduced to one per station and inventory before a station's rows are put in order.
+    A station that is in very many inventories is ordered by several tasks.
     """
-    in_order = Window.partitionBy("id").orderBy("valid_from")
-    attributes = F.struct(*BASES.measures)
-    lines = curate.usable_stations(station_lines).withColumn(
-        "valid_from", F.col(f"{ARRIVAL}.landed_at")
+    split_keys = has_hot_key(station_lines, ["indicativo"])
+    lines = curate.usable_stations(station_lines).withColumns(
+        {"valid_from": F.col(f"{ARRIVAL}.landed_at"), "attributes": F.struct(*BASES.measures)}
     )
-    return (
-        newest(lines, ["id", "valid_from"])
-        .withColumn("is_change", ~attributes.eqNullSafe(F.lag(attributes).over(in_order)))
-        .where("is_change")
-        .select(
-            "id",
-            F.row_number().over(in_order).alias("version_no"),
-            "valid_from",
-            F.lead("valid_from").over(in_order).alias("valid_to"),
-            *BASES.measures,
-        )
+    entries = newest(lines, ["id", "valid_from"]).select("id", "valid_from", "attributes")
+    linked = with_previous(entries, ["id"], "valid_from", ["attributes"], split_keys)
+    changes = linked.where(~F.col("attributes").eqNullSafe(F.col("previous.attributes")))
+    return with_place(changes.drop("previous"), ["id"], "valid_from", split_keys).select(
+        "id",
+        F.col("place").cast("int").alias("version_no"),
+        "valid_from",
+        F.col("next").alias("valid_to"),
+        "attributes.*",
     )
 
 

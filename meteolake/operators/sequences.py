@@ -1,4 +1,4 @@
-"""Rows in order: runs of consecutive days, and each row's predecessor under a hot key."""
+"""Rows in order: runs of consecutive days, and each row's neighbours and place under a hot key."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteolake.operators.merge import first_rows
-from meteolake.runtime import task_count
+from meteolake.runtime import checkpoint, task_count
 
 HOT_KEY_ROWS = 1_000_000
 _PROBE_BUCKETS = 4096
@@ -45,6 +45,13 @@ def has_hot_key(rows: DataFrame, key: Sequence[str], limit: int = HOT_KEY_ROWS)
     return (excess or 0) > limit
 
 
+def _in_ranges(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
+    """Add `_range`, which numbers stretches of about equal size in the order of the rows."""
+    n_ranges = _RANGES_PER_TASK * task_count(rows.sparkSession)
+    ranged = rows.repartitionByRange(n_ranges, *key, order)
+    return ranged.withColumn("_range", F.spark_partition_id())
+
+
 def with_previous(
     rows: DataFrame, key: Sequence[str], order: str, values: Sequence[str], split_keys: bool
 ) -> DataFrame:
@@ -63,11 +70,36 @@ def with_previous(
     across = Window.partitionBy(*key, "_inner_range").orderBy(order)
     is_inner = previous.isNotNull() & F.lead(order).over(inside).isNotNull()
     return (
-        first_rows(rows, [*key, order], [order])
-        .repartitionByRange(_RANGES_PER_TASK * task_count(rows.sparkSession), *key, order)
-        .withColumn("_range", F.spark_partition_id())
+        _in_ranges(first_rows(rows, [*key, order], [order]), key, order)
         .withColumn("previous", F.lag(current).over(inside))
         .withColumn("_inner_range", F.when(is_inner, F.col("_range")))
         .withColumn("previous", F.coalesce(previous, F.lag(current).over(across)))
         .drop("_range", "_inner_range")
     )
+
+
+def with_place(rows: DataFrame, key: Sequence[str], order: str, split_keys: bool) -> DataFrame:
+    """Add each row's `place` among its key's, from 1, and the `next` row's `order` or null.
+
+    Rows must differ in key or order and have no null there. With `split_keys` they are numbered
+    inside ranges, and only the size and first value of each range meet.
+    """
+    if not split_keys:
+        in_order = Window.partitionBy(*key).orderBy(order)
+        place, following = F.row_number().over(in_order), F.lead(order).over(in_order)
+        return rows.withColumns({"place": place, "next": following})
+    ranged, stretch = checkpoint(_in_ranges(rows, key, order)), [*key, "_range"]
+    across = Window.partitionBy(*key).orderBy("_range")
+    sizes = ranged.groupBy(*stretch).agg(F.count("*").alias("_size"), F.min(order).alias(order))
+    borders = sizes.select(
+        *stretch,
+        (F.sum("_size").over(across) - F.col("_size")).alias("_before"),
+        F.lead(order).over(across).alias("_beyond"),
+    )
+    place, following = F.col("_before") + F.col("place"), F.coalesce("next", "_beyond")
+    return (
+        with_place(ranged, stretch, order, split_keys=False)
+        .join(borders, stretch)
+        .withColumns({"place": place, "next": following})
+        .drop("_range", "_before", "_beyond")
+    )

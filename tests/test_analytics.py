@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from meteolake.analytics import homogeneity, levels, models, neighbours
 from meteolake.operators.components import connected_components
-from meteolake.operators.sequences import has_hot_key, with_previous
+from meteolake.operators.sequences import has_hot_key, with_place, with_previous
 from meteolake.queries.registry import all_queries
 from meteolake.queries.workspace import Workspace
 from meteolake.schemas import BASES, MESES
@@ -99,6 +99,19 @@ def test_each_row_gets_its_predecessor_also_when_a_key_is_split(spark, small_pie
     assert has_hot_key(table, ["key"], limit=400) and not has_hot_key(table, ["key"], limit=600)
 
 
+@pytest.mark.parametrize("split_keys", [False, True])
+def test_each_row_gets_its_place_also_when_a_key_is_split(spark, small_pieces, split_keys):
+    sizes = {"alone": 1, "hot": 500, "small": 7}
+    expected = [
+        (key, 3 * place, place, 3 * place + 3 if place < size else None)
+        for key, size in sizes.items()
+        for place in range(1, size + 1)
+    ]
+    table = table_of(spark, "key string, at int", reversed(expected)).repartition(3)
+    placed = with_place(table, ["key"], "at", split_keys)
+    assert tuples(placed, "key", "at", "place", "next") == expected
+
+
 def test_levels_match_a_direct_fit_with_chains_and_separate_groups(spark, small_pieces):
     random = np.random.default_rng(1)
     spans = [(start, start + 4) for start in range(0, 60, 3)]

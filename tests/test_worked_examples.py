@@ -136,7 +136,9 @@ def test_outages_cross_years_and_run_to_the_last_report_of_any_station(spark):
     ]
 
 
-def test_a_station_gets_a_version_for_each_change_and_for_a_return(spark):
+@pytest.mark.parametrize("is_hot", [False, True])
+def test_a_station_gets_a_version_for_each_change_and_for_a_return(spark, monkeypatch, is_hot):
+    monkeypatch.setattr(network, "has_hot_key", lambda *_: is_hot)
     names = [(1, None), (2, "overruled"), (2, None), (3, ""), (4, None)]
     lines = [
         {"landed_at": utc(f"2024-0{n}-01"), "indicativo": "A", "provincia": "28", "nombre": name}
