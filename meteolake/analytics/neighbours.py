@@ -7,6 +7,7 @@ one position, and places then meet only in the cells of a grid.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,11 +43,11 @@ def _side(level: Column) -> Column:
     return geo.FINEST_CELL_KM * F.pow(2.0, level)
 
 
-def _on_every_level(rows: DataFrame) -> DataFrame:
+def _on_levels(rows: DataFrame, levels: Iterable[int] = range(geo.GRID_LEVELS)) -> DataFrame:
     """Each row in its `cell` on each `level`. Cells double in size until one holds the globe."""
-    levels = rows.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(_TOP_LEVEL))))
+    repeated = rows.withColumn("level", F.explode(F.lit(sorted(levels)).cast("array<int>")))
     cell = geo.cell_of(F.col("point"), _side(F.col("level")))
-    return levels.withColumns({"cell": cell, "net": F.col("place.net")})
+    return repeated.withColumns({"cell": cell, "net": F.col("place.net")})
 
 
 def _search_radii(places: DataFrame, k: int) -> DataFrame:
@@ -61,7 +62,7 @@ def _search_radii(places: DataFrame, k: int) -> DataFrame:
     distances = F.transform("pool", lambda other: geo.distance_km(F.col("place"), other))
     whole_globe = F.lit(math.pi * geo.EARTH_RADIUS_KM)
     radii = (
-        first_rows(_on_every_level(places), ["net", "level", "cell"], ["place"], k + 1)
+        first_rows(_on_levels(places), ["net", "level", "cell"], ["place"], k + 1)
         .groupBy("net", "level", "cell", parent)
         .agg(F.collect_list("place").alias("members"))
         .groupBy("net", "level", "parent")
@@ -82,19 +83,23 @@ def _within_radius(searches: DataFrame, places: DataFrame) -> DataFrame:
     """For each search's `place`, the `ids` and `distance_km` of the places within its `radius`.
 
     A search looks at the level whose cells just span its circle. Only remote places look at large
-    cells, so repeating their searches for every salt costs little.
+    cells, so repeating their searches for every salt costs little. Places are offered only on the
+    levels at which some search looks.
     """
     radius, level = F.col("radius"), F.col("level")
     spanning = F.ceil(F.log2(2 * radius / geo.FINEST_CELL_KM)).cast("int")
     n_salts = F.pow(2.0, F.greatest(level - _LAST_UNSALTED_LEVEL, F.lit(0))).cast("int")
-    wanted = (
+    searches = checkpoint(
         searches.withColumn("level", F.least(F.greatest(spanning, F.lit(0)), F.lit(_TOP_LEVEL)))
-        .withColumns({"side": _side(level), "net": F.col("place.net")})
+    )
+    (levels,) = searches.agg(F.collect_set(level)).first()
+    wanted = (
+        searches.withColumns({"side": _side(level), "net": F.col("place.net")})
         .withColumn("cell", F.explode(geo.cells_around(F.col("point"), radius, F.col("side"))))
         .withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     )
     offered = (
-        _on_every_level(places)
+        _on_levels(places, levels)
         .withColumn("salt", F.pmod(F.hash("place"), n_salts))
         .select(F.col("place").alias("other"), "ids", "net", "level", "cell", "salt")
     )
