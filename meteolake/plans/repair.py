@@ -15,7 +15,7 @@ from meteolake.operators import curate
 from meteolake.operators.merge import PRECEDENCE, oldest
 from meteolake.plans.refresh import refresh_forecast_rollups
 from meteolake.runtime import cached, checkpoint, scratch_table
-from meteolake.schemas import ARRIVAL, FORECASTS, PREDICCION, columns_of
+from meteolake.schemas import ARRIVAL, FORECASTS, PREDICCION
 from meteolake.sources import bulletins, uploads
 from meteolake.sources.captures import FORECAST_DOCS
 from meteolake.sources.lake import Lake, declared_columns
@@ -23,7 +23,7 @@ from meteolake.sources.warehouse import Warehouse
 
 # `prediccion` with the source of each row. Jobs that know only its usual columns can read it too.
 TRACED_FORECASTS = replace(
-    PREDICCION, types={**PREDICCION.types, **columns_of("origin string, doc_id bigint")}
+    PREDICCION, types={**PREDICCION.types, **PREDICCION.provenance}, provenance={}
 )
 
 _SOURCE = r"\APREDICCION/elaborado=[^/]*/provincia=[^/]*/([^/]*)\.xml\.gz\z"

@@ -7,7 +7,7 @@ which a forecast was issued, `anio`, `semana` and `lunes` an ISO year, week and
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,6 +32,7 @@ class TableSpec:
     `partition_by` gives an expression over key columns, so a key lives in one partition and a
     merge touches only the partitions of its batch. With `keeps_arrival`, each row remembers the
     line that it came from, which lets streams merge lines that arrive out of order.
+    `provenance` has the columns that only some loads store. Rewriting a file keeps them.
     """
 
     name: str
@@ -39,6 +40,7 @@ class TableSpec:
     types: Mapping[str, str]
     partition_by: Callable[[], Column] | None = None
     keeps_arrival: bool = False
+    provenance: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -143,6 +145,7 @@ PREDICCION = TableSpec(
     types=columns_of("elaborado timestamp, fecha date, municipio string") | _FORECAST_MEASURES,
     partition_by=_week,
     keeps_arrival=True,
+    provenance=columns_of("origin string, doc_id bigint"),
 )
 
 MUN_PREDICCION = TableSpec(

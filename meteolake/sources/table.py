@@ -189,7 +189,7 @@ class Table:
         """Rewrite the partitions that many small batches have split. No row changes."""
         base = self.snapshot()
         split = {name for name, writes in base.writes.items() if len(_ids(writes)) > max_writes}
-        written = self._write(self._scan(base.writes, split))
+        written = self._write(self._scan(base.writes, split, traced=True))
         self._commit(base, {**base.writes, **written.writes})
         return written
 
@@ -276,7 +276,8 @@ class Table:
             contested.setdefault(name, []).append(f"{write}/{file}")
         if not contested:
             return base.writes
-        survivors = self._write(unseen_rows(keys, self._scan(contested), self.spec.key))
+        stored = self._scan(contested, traced=True)
+        survivors = self._write(unseen_rows(keys, stored, self.spec.key))
         kept = {n: self._except(n, own, contested.get(n, ())) for n, own in base.writes.items()}
         return _combined({name: own for name, own in kept.items() if own}, survivors.writes)
 
@@ -301,9 +302,11 @@ class Table:
             for write, slash, file in (entry.partition("/") for entry in entries)
         ]
 
-    def _scan(self, writes: Writes, partitions: Collection[str] | None = None) -> DataFrame:
-        """Stored rows, each with the path of its file inside the data folder."""
-        schema = ddl_of(self.spec.stored_types)
+    def _scan(
+        self, writes: Writes, partitions: Collection[str] | None = None, traced: bool = False
+    ) -> DataFrame:
+        """Stored rows with their file's path in the data folder, and their provenance if traced."""
+        schema = ddl_of({**self.spec.stored_types, **(self.spec.provenance if traced else {})})
         if paths := self._paths(writes, partitions):
             rows = self.spark.read.schema(schema).parquet(*paths)
             return rows.withColumn(_FILE, F.substring_index("_metadata.file_path", "/", -3))
@@ -317,11 +320,12 @@ class Table:
         # Rebalancing splits a large partition over many tasks and gathers the small ones. It goes
         # by value, so that a task that is run again sends each row to the same place.
         balance_by = [_PARTITION] if self.spec.partition_by else self.spec.key or self.spec.columns
+        provenance = [name for name in self.spec.provenance if name in rows.columns]
         (
             rows.withColumn(_PARTITION, self._partition())
             .hint("rebalance", *balance_by)
             .observe(observation, F.count("*").alias("n_rows"), *observe)
-            .select(*self.spec.stored_types, _PARTITION)
+            .select(*self.spec.stored_types, *provenance, _PARTITION)
             .sortWithinPartitions(_PARTITION, *self.spec.key)
             .write.partitionBy(_PARTITION)
             .parquet(folder.path)

@@ -167,3 +167,14 @@ def test_any_series_of_merges_behaves_like_a_dictionary(spark, tmp_path_factory,
         (table.upsert if replaces else table.insert_new)(table_of(spark, READINGS, rows.items()))
         expected = expected | rows if replaces else rows | expected
     assert tuples(table.read()) == sorted(expected.items())
+
+
+def test_rewritten_files_keep_the_provenance_that_another_load_stored(warehouse, batch):
+    source = columns_of("source string")
+    plain = warehouse.table(replace(READINGS, provenance=source))
+    traced = warehouse.table(replace(READINGS, types={**READINGS.types, **source}))
+    traced.upsert(batch((B, 1), (C, 2)).withColumn("source", F.lit("archive")))
+    plain.upsert(batch((C, 3)))
+    assert plain.compact(max_writes=1).n_rows == 2
+    assert tuples(traced.read()) == [(B, 1, "archive"), (C, 3, None)]
+    assert tuples(plain.read()) == [(B, 1), (C, 3)]
