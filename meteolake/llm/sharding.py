@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteolake.llm.documents import unused_name
+from meteolake.operators.sequences import HOT_KEY_ROWS, has_hot_key, with_place
+from meteolake.runtime import scratch_table
 
 _BUCKETS_PER_SHARD = 2048
 
@@ -35,27 +37,46 @@ def rendezvous_shard(key: str, weights: Mapping[int, float]) -> Column:
     return F.array_max(F.array(*(bid(*entry) for entry in weights.items())))["shard"]
 
 
+def _slots_by_bucket(placed: DataFrame, bucket: str, order: Sequence[str]) -> DataFrame:
+    """Number the rows inside their buckets, whose sizes, a fixed number per shard, give offsets."""
+    first = unused_name(placed, "first_slot")
+    before = F.sum("count").over(Window.partitionBy("shard").orderBy(bucket)) - F.col("count")
+    firsts = placed.groupBy("shard", bucket).count().select("shard", bucket, before.alias(first))
+    in_bucket = F.row_number().over(Window.partitionBy("shard", bucket).orderBy(*order))
+    numbered = placed.join(firsts, ["shard", bucket]).select(placed["*"], first)
+    return numbered.withColumn("slot", F.col(first) + in_bucket - 1).drop(first)
+
+
+def _slots_by_range(placed: DataFrame, bucket: str, order: Sequence[str]) -> DataFrame:
+    """The same slots, from ranges that may end between equal rows. This stores the rows twice."""
+    rank = F.struct(F.struct(bucket, *order), F.monotonically_increasing_id()).alias("rank")
+    ranked = scratch_table(placed.select("shard", rank, F.struct("*").alias("given")))
+    numbered = with_place(ranked, ["shard"], "rank", split_keys=True)
+    row = F.col("given").withField("slot", F.col("place") - 1)
+    return numbered.select(row.alias("row")).select("row.*")
+
+
 def assign_shards(
-    rows: DataFrame, weights: Mapping[int, float], key: str = "doc_id", then_by: Sequence[str] = ()
+    rows: DataFrame,
+    weights: Mapping[int, float],
+    key: str = "doc_id",
+    then_by: Sequence[str] = (),
+    hot_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Add each row's `shard` and its `slot` there, which counts from 0 without gaps.
 
     Slots follow a hash of `key` and `then_by`, so a shard is shuffled for training, and alike on
-    every run. Rows that are equal in those columns take neighbouring slots. Name columns in
-    `then_by` if one key has many rows: they then spread over tasks like all others.
+    every run. Rows that are equal in those columns take neighbouring slots, in any order.
 
-    No task numbers a whole shard. Rows are numbered inside hash buckets, and the buckets' sizes,
-    of which there is a fixed number per shard, give the offsets. `rows` is read twice.
+    No task numbers a whole shard, only hash buckets of it. If more than about `hot_rows` rows are
+    equal, their bucket is split too, with the same result. `rows` is read up to three times.
     """
-    bucket, first = unused_name(rows, "bucket"), unused_name(rows, "first_slot")
+    bucket, order = unused_name(rows, "bucket"), [key, *then_by]
     placed = rows.withColumns(
         {
             "shard": rendezvous_shard(key, weights),
-            bucket: F.pmod(F.xxhash64(key, *then_by), F.lit(_BUCKETS_PER_SHARD)),
+            bucket: F.pmod(F.xxhash64(*order), F.lit(_BUCKETS_PER_SHARD)),
         }
     )
-    before = F.sum("count").over(Window.partitionBy("shard").orderBy(bucket)) - F.col("count")
-    firsts = placed.groupBy("shard", bucket).count().select("shard", bucket, before.alias(first))
-    in_bucket = F.row_number().over(Window.partitionBy("shard", bucket).orderBy(key, *then_by))
-    numbered = placed.join(firsts, ["shard", bucket]).select(placed["*"], first)
-    return numbered.withColumn("slot", F.col(first) + in_bucket - 1).drop(bucket, first)
+    number = _slots_by_range if has_hot_key(rows, order, hot_rows) else _slots_by_bucket
+    return number(placed, bucket, order).drop(bucket)

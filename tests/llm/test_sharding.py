@@ -2,6 +2,7 @@ import zlib
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from meteolake.llm import queries
 from meteolake.llm.sharding import assign_shards, equal_weights, rendezvous_shard
@@ -63,3 +64,15 @@ def test_query(spark, corpus_dir, corpus):
     assert all(b in (a, 8) and a < 8 for a, b in values(placed, "shard", "grown_shard"))
     assert_gapless(placed)
     assert "Python" not in plan_of(placed)
+
+
+def test_a_key_with_a_third_of_the_rows_is_split_without_changing_a_slot(spark, configured):
+    configured({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    configured({"spark.sql.shuffle.partitions": 32})
+    rows = [(n if n % 3 else None, "") for n in range(6_000)]
+    documents, weights = documents_of(spark, rows), equal_weights(4)
+    whole, split = (assign_shards(documents, weights, hot_rows=limit) for limit in (5_000, 1_000))
+    assert split.dtypes == whole.dtypes
+    assert values(split, *split.columns) == values(whole, *whole.columns)
+    per_task = split.groupBy(F.spark_partition_id()).agg(F.size(F.collect_list("slot")).alias("n"))
+    assert max(values(per_task, "n")) < (1_200,)
