@@ -3,7 +3,7 @@
 A filter is an array of 64-bit slots, and a hash sets four bits of one slot. Its size follows the
 number of hashes up to `max_bytes`, which bounds what is collected and broadcast. A fuller filter
 lets more false suspects through but never hides a hash, so callers that confirm their suspects get
-the same result at any size.
+the same result at any size. One that is sure to fill up is not built, and has every bit set.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 MAX_FILTER_BYTES = 2**26
 _MIN_FILTER_BYTES = 2**20
 _BYTES_PER_HASH = 2
+# With this many hashes in each slot, 99 of 100 others would be false suspects.
+_HASHES_PER_FULL_SLOT = 128
 _SEGMENT_SLOTS = 2**11
 _SEGMENTS = "segment int, slots binary, once binary, twice binary"
 
@@ -67,7 +69,10 @@ class _FilterPair:
 
 
 def _filter(hashes: DataFrame, which: str, max_bytes: int) -> Broadcast[np.ndarray]:
-    n_slots = min(max(hashes.count() * _BYTES_PER_HASH, _MIN_FILTER_BYTES), max_bytes) // 8
+    n_hashes, broadcast = hashes.count(), hashes.sparkSession.sparkContext.broadcast
+    n_slots = min(max(n_hashes * _BYTES_PER_HASH, _MIN_FILTER_BYTES), max_bytes) // 8
+    if n_hashes > _HASHES_PER_FULL_SLOT * n_slots:
+        return broadcast(~np.zeros(1, np.uint64))
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = _FilterPair(n_slots)
@@ -87,7 +92,7 @@ def _filter(hashes: DataFrame, which: str, max_bytes: int) -> Broadcast[np.ndarr
     bloom_filter = np.zeros(n_slots, np.uint64)
     for slots, bits in merged.select("slots", which).collect():
         bloom_filter[np.frombuffer(slots, np.int32)] = np.frombuffer(bits, np.uint64)
-    return hashes.sparkSession.sparkContext.broadcast(bloom_filter)
+    return broadcast(bloom_filter)
 
 
 def seen_once(hashes: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> Broadcast[np.ndarray]:

@@ -17,6 +17,12 @@ def test_the_second_filter_holds_repeats_within_and_across_partitions(spark):
     assert suspected[:500].all() and suspected[500:].mean() < 0.02
 
 
+def test_a_filter_that_would_fill_up_suspects_everything(spark):
+    hashes = np.random.default_rng(1).integers(-(2**63), 2**63, 20_000)
+    twice = bloom.seen_twice(table_of(spark, "hash long", zip(hashes.tolist())), max_bytes=800)
+    assert len(twice.value) == 1 and bloom.may_contain(twice.value, hashes).all()
+
+
 @pytest.mark.parametrize("limits", [{}, {"max_filter_bytes": 8, "max_broadcast_keys": 0}])
 @pytest.mark.parametrize("keep, keeper", [("first", None), ("last", 4)])
 def test_only_the_keeper_keeps_a_shared_line(spark, keep, keeper, limits):
