@@ -4,8 +4,8 @@
 2. The forest's tries are cut at their shortest prefix into subtries, which Spark groups.
 3. Subtries with the same least node form a neighbourhood. A text is sent there once, not once for
    each tree, and only if it shares a subtrie at all.
-4. A crowded neighbourhood sheds the texts that provably have no link in it, and is cut into tiles
-   of bounded size, which spread over the cluster.
+4. In a crowded neighbourhood, `crowds` settles the texts that provably have no link and those that
+   are provably all linked. The other pairs are cut into bounded tiles, spread over the cluster.
 5. A task searches a tile's tries and verifies its candidates (`Forest.links`). It returns link
    counts and a spanning forest, so pairs never become rows.
 """
@@ -21,18 +21,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meteolake.llm import crowds
 from meteolake.llm.documents import as_bytes, from_texts, identity, unused_name, whole_text
 from meteolake.llm.forest import Forest, shingle_sets
-from meteolake.llm.words import offsets_of
 from meteolake.operators.components import connected_components
 from meteolake.operators.joins import skewed_join
-from meteolake.runtime import scratch_table
+from meteolake.runtime import no_rows, scratch_table
 
 BLOCK_BYTES = 2**21
 # What a text costs a tile at least, which bounds the number of texts in one.
 _MIN_LOAD_BYTES = 2**12
 # From this many blocks on, counting a neighbourhood's shingles is cheaper than tiling all of it.
 _CROWD_BLOCKS = 16
+_LINKED = "node long, root long, n_links long"
 
 
 def _signed(documents: DataFrame, forest: Forest, block_bytes: int) -> DataFrame:
@@ -70,47 +71,61 @@ def _neighbourhoods(nodes: DataFrame) -> DataFrame:
     return members.join(nodes.select("node", "identity", "load", "copies"), "node")
 
 
-def _with_block_counts(members: DataFrame, block_bytes: int) -> DataFrame:
-    sizes = members.groupBy("leader").agg(F.ceil(F.sum("load") / block_bytes).alias("n_blocks"))
-    return skewed_join(members, sizes, "leader")
-
-
-def _loners(texts: DataFrame, forest: Forest) -> DataFrame:
-    """Each `node` that has too many shingles of its own to be linked to any other of these."""
-
-    def shingled(batch: pa.Array) -> pa.Array:
-        sets = shingle_sets(as_bytes(batch), forest.shingle_words)
-        offsets = offsets_of(list(map(len, sets)))
-        return pa.ListArray.from_arrays(offsets, np.hstack(sets).view(np.int64))
+def _settle_crowds(
+    texts: DataFrame, members: DataFrame, forest: Forest, block_bytes: int
+) -> tuple[DataFrame, DataFrame]:
+    """The members that may have links, each with its `clique` if any, and the links in cliques."""
+    sizes = members.groupBy("leader").agg(F.sum("load"), F.count("*"))
+    sizes = sizes.toDF("leader", "load", "crowd_size")
+    crowded = sizes.where(F.col("load") > _CROWD_BLOCKS * block_bytes).drop("load")
+    if crowded.isEmpty():
+        no_clique = F.lit(None).cast("long")
+        return members.withColumn("clique", no_clique), no_rows(members.sparkSession, _LINKED)
+    counted = skewed_join(members, crowded, "leader", how="left")
+    is_crowded = F.col("crowd_size").isNotNull()
+    largest = F.max(F.struct("crowd_size", F.col("leader").alias("crowd"))).alias("largest")
+    homes = counted.where(is_crowded).groupBy("node", "identity", "copies").agg(largest)
+    crowd = texts.join(homes, "identity").dropDuplicates(["node"])
+    shingles = crowds.shingle_set(forest.shingle_words).alias("set")
+    sets = scratch_table(crowd.select("node", "copies", "largest.*", shingles))
+    loners = crowds.loners(sets, forest.threshold).toDF("loner")
+    cliques = scratch_table(crowds.cliques(sets, forest.threshold))
+    kept = counted.join(loners, is_crowded & (F.col("node") == F.col("loner")), "anti")
+    kept = kept.join(cliques.select("node", F.col("root").alias("clique")), "node", "left")
+    return scratch_table(kept.drop("crowd_size")), cliques
 
-    sets = texts.select("node", from_texts(shingled, "array<long>").alias("set"))
-    holder = F.struct("node", F.size("set").alias("size")).alias("holder")
-    shingles = sets.select(holder, "set").select("holder", F.explode("set").alias("shingle"))
-    holders = shingles.groupBy("shingle").agg(F.min("holder").alias("one"), F.count("*").alias("n"))
-    own = holders.where(F.col("n") == 1).groupBy("one.node", "one.size").count()
-    return own.where((F.col("size") - F.col("count")) / F.col("size") < forest.threshold)
 
+def _in_blocks(members: DataFrame, block_bytes: int) -> DataFrame:
+    """The members with their `block`, which must meet the first `n_met` of its neighbourhood.
 
-def _thinned(texts: DataFrame, members: DataFrame, forest: Forest, block_bytes: int) -> DataFrame:
-    """The members, less those that only a common passage has brought into a crowd."""
-    largest = members.groupBy("leader").agg(F.sum("load").alias("load")).agg(F.max("load"))
-    if (largest.first()[0] or 0) <= _CROWD_BLOCKS * block_bytes:
-        return members
-    counted = _with_block_counts(members, block_bytes)
-    is_crowded = F.col("n_blocks") > _CROWD_BLOCKS
-    crowd = texts.join(counted.where(is_crowded).select("node", "identity").distinct(), "identity")
-    loners = _loners(crowd, forest).select(F.col("node").alias("loner"))
-    kept = counted.join(loners, is_crowded & (F.col("node") == F.col("loner")), "anti")
-    return scratch_table(kept.drop("n_blocks"))
+    The largest clique, if it fills a block, takes the last blocks. Those need not meet each other.
+    """
+    loads = members.groupBy("leader", "clique").agg(F.sum("load").alias("load"))
+    is_large = F.col("clique").isNotNull() & (F.col("load") > block_bytes)
+    core = F.max(F.when(is_large, F.struct("load", "clique")))
+    core_load = F.coalesce(core["load"], F.lit(0))
+    layouts = loads.groupBy("leader").agg(
+        core["clique"].alias("core"),
+        F.ceil(core_load / block_bytes).alias("n_core"),
+        F.ceil((F.sum("load") - core_load) / block_bytes).alias("n_rim"),
+    )
+    in_core, n_core, n_rim = F.col("clique") == F.col("core"), F.col("n_core"), F.col("n_rim")
+    draw = F.xxhash64("identity")
+    return skewed_join(members, layouts.where(n_rim > 0), "leader").withColumns(
+        {
+            "block": F.when(in_core, n_rim + F.pmod(draw, n_core)).otherwise(F.pmod(draw, n_rim)),
+            "n_met": F.when(in_core, n_rim).otherwise(n_rim + n_core),
+        }
+    )
 
 
 def _tiles(texts: DataFrame, members: DataFrame, block_bytes: int) -> DataFrame:
-    """The `members` of each block of a neighbourhood together with those of each other block."""
-    placed = _with_block_counts(members, block_bytes).join(texts, "identity")
-    block = F.pmod(F.xxhash64("identity"), F.col("n_blocks"))
-    dealt = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+    """The `members` of each block of a neighbourhood together with those of each block it meets."""
+    placed, block = _in_blocks(members, block_bytes).join(texts, "identity"), F.col("block")
+    dealt = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_met") - 1)))
     sides = (block <= F.col("other")).alias("left"), (block >= F.col("other")).alias("right")
-    member = F.struct(block, "node", "copies", "trees", *sides, "text")
+    clique = F.coalesce("clique", "node").alias("clique")
+    member = F.struct(block, "node", "copies", clique, "trees", *sides, "text")
     tiles = dealt.groupBy("leader", F.least(block, "other"), F.greatest(block, "other"))
     return tiles.agg(F.sort_array(F.collect_set(member)).alias("members")).select("members")
 
@@ -129,12 +144,13 @@ def _search(forest: Forest, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
     for batch in batches:
         found = []
         for tile in batch.column(0):
-            node, copies, trees, left, right = (
+            node, copies, clique, trees, left, right = (
                 tile.values.field(name).to_numpy(zero_copy_only=False)
-                for name in ("node", "copies", "trees", "left", "right")
+                for name in ("node", "copies", "clique", "trees", "left", "right")
             )
             sets = shingle_sets(as_bytes(tile.values.field("text")), forest.shingle_words)
             links = forest.links(sets, np.flatnonzero(left), np.flatnonzero(right), trees)
+            links = links[clique[links[:, 0]] != clique[links[:, 1]]]
             n_links = np.bincount(links.ravel(), copies[links[:, ::-1]].ravel(), len(node))
             columns = np.array([node, _least_connected(node, links), n_links.astype(np.int64)])
             found.append(columns[:, n_links > 0])
@@ -151,17 +167,17 @@ def jaccard_join(
     document; of several texts under that id, a hash picks one. Copies and repeated rows are linked
     to each other. See `shingle_sets` for short texts; null and empty ones form one class.
 
-    Every link is verified exactly. Nothing is capped, so counting the links among `n` different
-    but similar texts takes time in `n ** 2`, shared among tiles of about twice `block_bytes`.
+    Every link is verified exactly, and nothing is capped. Copies and close variants of one text
+    take linear time. Each looser variant is compared with its whole group, and that work is shared
+    among tiles of about twice `block_bytes`.
     """
     signed = scratch_table(_signed(documents, forest, block_bytes))
     nodes = scratch_table(_nodes(signed))
     texts = documents.select(identity().alias("identity"), whole_text().alias("text"))
-    members = _thinned(texts, scratch_table(_neighbourhoods(nodes)), forest, block_bytes)
-    tiles = _tiles(texts, members, block_bytes)
-    found = scratch_table(
-        tiles.mapInArrow(partial(_search, forest), "node long, root long, n_links long")
-    )
+    members = scratch_table(_neighbourhoods(nodes))
+    members, settled = _settle_crowds(texts, members, forest, block_bytes)
+    searched = _tiles(texts, members, block_bytes).mapInArrow(partial(_search, forest), _LINKED)
+    found = scratch_table(searched).union(settled)
     components = connected_components(found.select("node", "root").toDF("a", "b"))
     linked = found.groupBy("node").agg(F.sum("n_links").alias("n_links")).join(components, "node")
     labelled = scratch_table(

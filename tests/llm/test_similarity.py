@@ -92,6 +92,25 @@ def test_texts_that_share_only_a_passage_are_not_tiled(spark, monkeypatch):
     assert max(values(tiled[0].groupBy("leader").count(), "count")) <= (32,)
 
 
+def test_close_variants_are_counted_without_meeting_each_other(spark, monkeypatch):
+    text = prose(7, 200)
+    rows = [(n, f"{text} variant{n}") for n in range(120)] + [(0, f"{text} variant0")] * 2
+    rows += [(200, edited(text, 1, 4)), (201, edited(text, 2, 9)), (202, text.upper())]
+    made, tiles = [], similarity._tiles
+    monkeypatch.setattr(similarity, "_tiles", lambda *args: made.append(tiles(*args)) or made[0])
+    joined = jaccard_join(documents_of(spark, rows), block_bytes=2**12)
+    assert values(joined, "doc_id", "class_id", "n_links") == brute_force(rows)
+    assert made[0].count() < 10 * len(rows)
+
+
+def test_links_between_two_cliques_are_kept(spark):
+    words = prose(8, 130).split()
+    texts = [" ".join(words[start : start + 100]) for start in (0, 9, 30)]
+    rows = [(n, f"{texts[n % 3]} variant{n} {'and ' * (n % 4)}") for n in range(150)]
+    joined = jaccard_join(documents_of(spark, rows), block_bytes=2**13)
+    assert values(joined, "doc_id", "class_id", "n_links") == brute_force(rows)
+
+
 def test_one_row_of_each_class_stays(spark):
     words = prose(3, 60).split()
     kept = [(1, " ".join(words[:49])), (3, " ".join(words[11:])), (None, ""), (1, prose(4, 9))]
