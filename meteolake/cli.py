@@ -145,9 +145,9 @@ def _sql(spark: SparkSession, args: Arguments) -> None:
 
 
 def _publish(spark: SparkSession, args: Arguments) -> None:
-    """Merge the curated tables into a JDBC database, and replace the serving relations there."""
+    """Merge the curated tables' changes into a JDBC database, and replace its serving relations."""
     warehouse, database = Warehouse(spark, args.warehouse), Database(args.url)
-    publish.merge_curated(database, {d.table: warehouse.read(d.table) for d in RAW_DATASETS})
+    publish.publish_changes(warehouse, database, args.full)
     for name, rows in refresh.serving_relations(warehouse, args.as_of).items():
         database.publish(rows, name, "replace", schemas.CODE_LENGTHS)
 
@@ -207,7 +207,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=jobs)
     stream.add_argument("--batch-bytes", type=int, default=BATCH_BYTES)
     command(_sql, "warehouse", dated, printing).add_argument("statement")
-    command(_publish, "warehouse url", dated)
+    command(_publish, "warehouse url", dated).add_argument(
+        "--full", action="store_true", help="send all curated rows, not only those of new files"
+    )
     query = command(_query, "captures", printing)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
     query.add_argument("--set", action="append", default=[], help="such as as_of=2024-03-31")

@@ -3,11 +3,14 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from meteolake.plans.publish import merge_curated
-from meteolake.schemas import BASES, CODE_LENGTHS, DIAS, PREDICCION, columns_of, ddl_of
+from meteolake.functions.rows import arrival
+from meteolake.plans.publish import merge_curated, publish_changes
+from meteolake.schemas import ARRIVAL, BASES, CODE_LENGTHS, DIAS, PREDICCION, columns_of, ddl_of
 from meteolake.sources.csv import export_csv, load_csv
-from meteolake.sources.jdbc import configured_database
+from meteolake.sources.jdbc import Database, configured_database
+from meteolake.sources.warehouse import Warehouse
 from tests.odd_captures import NAMES
 from tests.support import assert_same_rows, table_of, tuples, utc
 
@@ -73,3 +76,45 @@ def test_merges_go_by_key_and_are_refused_whole(spark):
         merge(dias=[("B", day, 3), ("unlisted", day, 4)])
     assert tuples(database.read(spark, "dias"), "base", "dir") == [("A", None), ("B", 2)]
     assert tuples(database.read(spark, "prediccion"), "prob_precipitacion") == [(5,), (7,)]
+
+
+def store_days(warehouse, directions_by_year):
+    days = [("A", date(year, 1, 1), direction) for year, direction in directions_by_year.items()]
+    first = F.lit(1).cast("long")
+    arrived = arrival(F.lit(utc("2024-01-01")), first, first)
+    warehouse.table(BASES).upsert(table_of(warehouse.spark, BASES, [("A", "01")]))
+    warehouse.table(DIAS).upsert(table_of(warehouse.spark, DIAS, days).withColumn(ARRIVAL, arrived))
+
+
+def test_a_publication_sends_only_new_files(spark, warehouse):
+    database = configured_database(spark)
+    store_days(warehouse, {2023: 1, 2024: 2})
+    assert publish_changes(warehouse, database) == ["bases", "dias"]
+    assert publish_changes(warehouse, database) == []
+
+    # A value changed in the database alone shows whether its row is sent again.
+    database.merge(table_of(spark, DIAS, [("A", date(2023, 1, 1), 9)]), DIAS)
+    store_days(warehouse, {2024: 3})
+    assert publish_changes(warehouse, database) == ["dias"]
+    assert tuples(database.read(spark, "dias"), "dir") == [(3,), (9,)]
+    publish_changes(warehouse, database, full=True)
+    assert tuples(database.read(spark, "dias"), "dir") == [(1,), (3,)]
+
+
+def test_a_stop_or_a_rebuilt_warehouse_loses_no_change(spark, warehouse, tmp_path, monkeypatch):
+    database, rebuilt = configured_database(spark), Warehouse(spark, f"{tmp_path}/rebuilt")
+    store_days(warehouse, {2024: 1})
+    publish_changes(warehouse, database)
+    store_days(rebuilt, {2024: 2})
+    merge = Database.merge
+
+    def merge_all_but_days(self, rows, spec, **options):
+        if spec is DIAS:
+            raise ConnectionError
+        merge(self, rows, spec, **options)
+
+    with monkeypatch.context() as patched, pytest.raises(ConnectionError):
+        patched.setattr(Database, "merge", merge_all_but_days)
+        publish_changes(rebuilt, database)
+    publish_changes(rebuilt, database)
+    assert tuples(database.read(spark, "dias"), "dir") == [(2,)]
