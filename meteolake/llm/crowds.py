@@ -38,10 +38,12 @@ def shingle_set(shingle_words: int) -> Column:
 
 def loners(sets: DataFrame, threshold: float) -> DataFrame:
     """Each `node` that has too many shingles of its own to be linked to any other of these."""
-    holder = F.struct("node", F.size("set").alias("size")).alias("holder")
-    shingles = sets.select(holder, "set").select("holder", F.explode("set").alias("shingle"))
-    holders = shingles.groupBy("shingle").agg(F.min("holder").alias("one"), F.count("*").alias("n"))
-    own = holders.where(F.col("n") == 1).groupBy("one.node", "one.size").count()
+    sized = sets.select("node", F.size("set").alias("size"), "set")
+    shingles = sized.select("node", "size", F.explode("set").alias("shingle"))
+    # Separate minima serve for a single holder. The minimum of a struct would make Spark sort.
+    holder = F.min("node").alias("node"), F.min("size").alias("size")
+    holders = shingles.groupBy("shingle").agg(*holder, F.count("*").alias("n"))
+    own = holders.where(F.col("n") == 1).groupBy("node", "size").count()
     return own.where((F.col("size") - F.col("count")) / F.col("size") < threshold).select("node")
 
 
