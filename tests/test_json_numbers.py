@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from meteolake.functions import json
+from meteolake.functions.numbers import plain_number
 from tests.support import table_of, tuples
 
 
@@ -18,3 +19,11 @@ def test_all_other_numbers_keep_their_spelling_too(spark):
     numbers = ["-0", "-0.0", "0.0005", "1.50", "12345678.0", "1e3", "1E+3", "7", "9" * 30]
     lines = table_of(spark, "line string", [(f'{{"b":1,"a" : {n} }}',) for n in numbers])
     assert tuples(lines.select(json.parse_object(F.col("line"))["a"])) == sorted(zip(numbers))
+
+
+def test_numbers_in_their_shortest_form_are_not_rewritten(spark, monkeypatch):
+    monkeypatch.setattr("meteolake.functions.numbers._SIGNIFICANT_PARTS", "()()().+")
+    shortest, longer = ["0", "-0.5", "10", "1013.02"], ["-0", "0.0", "08", "+1", "1.50", " 7"]
+    texts = table_of(spark, "text string", zip(shortest + longer))
+    unchanged = texts.where(plain_number(F.col("text")) == F.col("text"))
+    assert tuples(unchanged) == sorted(zip(shortest))
