@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from meteolake.functions.rows import fingerprint
+from meteolake.operators.merge import compare_with_stored
 from meteolake.plans import load
 from meteolake.schemas import BASES, DAILY, TableSpec, columns_of
 from meteolake.sources import table as tables
@@ -52,3 +53,11 @@ def test_a_load_does_not_shuffle_its_lines_to_meet_the_stations(spark, warehouse
 def test_a_fingerprint_knows_where_the_nulls_are(spark):
     values = [(n, a, b) for n, (a, b) in enumerate([(1, None), (None, 1), (None, None), (0, 0)])]
     assert table_of(spark, NUMBERS, values).select(fingerprint("ab")).distinct().count() == 4
+
+
+def test_stored_rows_are_compared_by_fingerprint_whatever_the_width_of_the_batch(spark):
+    stored = spark.range(2).selectExpr("id", "id AS a")
+    batch = table_of(spark, "id bigint, a int", [(0, 0), (1, None), (2, 2)])
+    compared = compare_with_stored(batch, stored, ["id"])
+    assert "xxhash64" in plan_of(compared)
+    assert tuples(compared, "id", "status") == [(0, "unchanged"), (1, "updated"), (2, "inserted")]
