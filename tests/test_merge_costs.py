@@ -10,6 +10,7 @@ from meteolake.plans import load
 from meteolake.schemas import BASES, DAILY, TableSpec, columns_of
 from meteolake.sources import table as tables
 from meteolake.sources.table import Table
+from meteolake.streaming.history import merge_history_lines
 from tests.support import lines_of, plan_of, table_of, tuples
 
 NUMBERS = TableSpec("numbers", ("id",), columns_of("id bigint, a bigint, b bigint"))
@@ -61,3 +62,9 @@ def test_stored_rows_are_compared_by_fingerprint_whatever_the_width_of_the_batch
     compared = compare_with_stored(batch, stored, ["id"])
     assert "xxhash64" in plan_of(compared)
     assert tuples(compared, "id", "status") == [(0, "unchanged"), (1, "updated"), (2, "inserted")]
+
+
+def test_a_streamed_batch_is_not_shuffled_to_meet_the_stations(spark, warehouse, written_plans):
+    warehouse.table(BASES).upsert(table_of(spark, BASES, [("A", "01")]))
+    merge_history_lines(warehouse, DAILY, lines_of(spark, DAILY, [LINE]))
+    assert "SortMergeJoin" not in "".join(written_plans)
