@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from meteolake.sources import splits
 from meteolake.sources.captures import FORECAST_RECORDS, Captures
+from meteolake.streaming.inbox import drain, read_inbox
 
 SPLIT_BYTES = 2**15
 
@@ -31,3 +32,10 @@ def test_captures_are_read_in_small_splits_and_the_session_stays_as_it_is(spark,
     shares = rows_per_task(rows)
     assert sum(shares) == 10_000 and max(shares) < 2_500
     assert rows.sparkSession is spark and spark.conf.getAll == settings
+
+
+def test_a_stream_reads_its_batches_in_small_splits(spark, folder, tmp_path_factory):
+    shares, stream = [], read_inbox(spark, FORECAST_RECORDS, folder)
+    job = stream.writeStream.foreachBatch(lambda batch, _: shares.extend(rows_per_task(batch)))
+    drain(job, str(tmp_path_factory.mktemp("progress")))
+    assert sum(shares) == 10_000 and max(shares) < 2_500
