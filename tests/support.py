@@ -66,6 +66,12 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def longest_method(rows):
+    """The bytes of the longest method generated for a plan. The JVM compiles none over 8,000."""
+    stages = rows._jdf.queryExecution().debug().codegenToSeq()
+    return max(stages.apply(n)._3().maxMethodCodeSize() for n in range(stages.size()))
+
+
 def utc(text):
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
 

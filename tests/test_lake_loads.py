@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from meteolake.plans import update
-from meteolake.schemas import BASES, DAILY, DIAS
+from meteolake.schemas import ARRIVAL, BASES, DAILY, DIAS, MONTHLY
 from meteolake.sources.lake import Lake
-from tests.support import table_of, tuples
+from tests.support import longest_method, plan_of, table_of, tuples
 from tests.test_lake import put
 
 
@@ -29,3 +29,21 @@ def test_a_load_reads_each_line_of_a_lake_once(spark, lake, warehouse, monkeypat
     _, report = update.load_changes(warehouse, lake, [DAILY], date(2024, 3, 31))
     assert tuples(warehouse.read(DIAS), "tmax") == [(1,)] and report.n_quarantined == 1
     assert n_read.value == 2
+
+
+def test_wide_records_are_read_by_code_that_the_jvm_compiles(lake, configured):
+    configured({"spark.sql.codegen.hugeMethodLimit": 65535, "spark.sql.adaptive.enabled": False})
+    line = '{"hr": 1, "HR": 2, "e": 3, "e": null, "Source_Id": 7, "position": 5}'
+    put(lake, "MES/base=A/year=2024/data.json.gz", line)
+    lines = lake.lines(MONTHLY)
+    assert longest_method(lines) <= 8_000
+    assert tuples(lines.select("hr", "e", "glo", f"{ARRIVAL}.*")) == [("2", None, None, None, 7, 5)]
+
+
+def test_a_path_is_taken_apart_once_for_its_file_and_not_for_each_line(lake):
+    for n in range(10):
+        put(lake, f"DIA/base={n}/year=2024/data.json.gz", "{}\n{}")
+    rows = lake.read(DAILY)
+    for_lines, for_files = plan_of(rows).split("MapInArrow")
+    assert "/year=" in for_files and "/year=" not in for_lines
+    assert tuples(rows, "base", "file_year") == [(str(n // 2), 2024) for n in range(20)]

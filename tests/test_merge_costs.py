@@ -3,11 +3,13 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from meteolake.functions.rows import fingerprint
+from meteolake.operators.changes import History, touched_weeks
 from meteolake.operators.merge import compare_with_stored
 from meteolake.plans import load
-from meteolake.schemas import BASES, DAILY, TableSpec, columns_of
+from meteolake.schemas import BASES, DAILY, DIAS, MESES, TableSpec, columns_of
 from meteolake.sources import table as tables
 from meteolake.sources.table import Table
 from meteolake.streaming.history import merge_history_lines
@@ -68,3 +70,18 @@ def test_a_streamed_batch_is_not_shuffled_to_meet_the_stations(spark, warehouse,
     warehouse.table(BASES).upsert(table_of(spark, BASES, [("A", "01")]))
     merge_history_lines(warehouse, DAILY, lines_of(spark, DAILY, [LINE]))
     assert "SortMergeJoin" not in "".join(written_plans)
+
+
+def test_touched_weeks_are_found_without_shuffling_the_rows_of_stations(spark, configured):
+    configured({"spark.sql.autoBroadcastJoinThreshold": -1})
+    stations = F.broadcast(table_of(spark, BASES, [("A", "01"), ("B", "01")]))
+    same, swapped, added = (date(2024, 1, n) for n in (1, 8, 15))
+
+    def history(*rows):
+        days = table_of(spark, DIAS, [("A", same, 1), *rows])
+        return History(days, table_of(spark, MESES, [("A", same, 1)]), stations)
+
+    old = history(("A", swapped, 1), ("B", swapped, 2))
+    touched = touched_weeks(old, history(("A", swapped, 2), ("B", swapped, 1), ("A", added, None)))
+    assert "hashpartitioning(base" not in plan_of(touched)
+    assert tuples(touched) == [("01", swapped), ("01", added)]
